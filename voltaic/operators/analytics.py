@@ -17,9 +17,6 @@ from voltaic.operators.joins import bounded_broadcast
 from voltaic.operators.ranking import rank_desc
 from voltaic.operators.staging import category_sums, country_dim, leaf_rows, source_dim
 
-MONTH_INDEX = F.col("year") * 12 + F.col("month") - 1
-
-
 def _month_index(period: str = "period"):
     return F.year(period) * 12 + F.month(period) - 1
 

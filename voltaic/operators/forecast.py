@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_T = F.year("year_month") * 12 + F.month("year_month") - 1
 
 
 def forecast_demand(demand: DataFrame, horizon: int = 12, window: int = 36,
@@ -23,7 +22,8 @@ def forecast_demand(demand: DataFrame, horizon: int = 12, window: int = 36,
     Output: country_code, forecast_month, horizon (1..h), forecast_twh,
     n_history (months used) and trend_twh_per_month.
     """
-    hist = demand.select("country_code", _T.alias("t"), F.col(value).alias("y")).where(F.col("y").isNotNull())
+    t = F.year("year_month") * 12 + F.month("year_month") - 1
+    hist = demand.select("country_code", t.alias("t"), F.col(value).alias("y")).where(F.col("y").isNotNull())
     last = hist.groupBy("country_code").agg(F.max("t").alias("t_last"))
     recent = hist.join(last, "country_code").where(F.col("t") > F.col("t_last") - window)
     fit = recent.groupBy("country_code", "t_last").agg(

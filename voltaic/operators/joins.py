@@ -45,11 +45,12 @@ def salted_join(big: DataFrame, per_group: DataFrame, keys: list[str], how: str
     bucket.  ``how`` may be inner, left, left_semi or left_anti.
     """
     n = buckets if buckets is not None else salt_buckets(big)
+    extra = [] if how in ("left_semi", "left_anti") else [c for c in per_group.columns if c not in keys]
     if n <= 1:
-        return big.join(per_group, keys, how)
+        return big.join(per_group, keys, how).select(*big.columns, *extra)
     salted = big.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int"))
     spread = per_group.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return salted.join(spread, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(spread, [*keys, _SALT], how).select(*big.columns, *extra)
 
 
 def with_group_sum(df: DataFrame, keys: list[str], value: str, alias: str,

@@ -46,7 +46,7 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """
     latest = latest_per_key(batch, keys)
     kept = salted_join(stored, latest.select(*keys), keys, "left_anti")
-    return kept.unionByName(latest.select(*stored.columns))
+    return kept.unionByName(latest.select(*stored.columns)).select(*stored.columns)
 
 
 def latest_raw_values(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -16,17 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import analytics, marts, quality, reports, staging, validation
-from voltaic.operators.clustering import country_mix_clusters
-from voltaic.operators.forecast import forecast_demand
-from voltaic.operators.neighbours import mix_similarity_neighbours
+from voltaic.operators import clustering, forecast, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
 from voltaic.operators.upsert import latest_raw_values
 from voltaic.plans import ingest
 from voltaic.plans.storage import table_folder, write_partitioned, write_table
 from voltaic.schemas import FEEDS, RAW_COLUMNS, RAW_TABLES
 from voltaic.sources import payloads as payload_source
-from voltaic.sources.tables import (load_dimensions, read_countries, read_energy_sources, read_payloads,
-                                    read_raw, read_table)
+from voltaic.sources import tables
+from voltaic.sources.tables import read_countries, read_energy_sources, read_payloads, read_raw, read_table
 from voltaic.streaming import freshness, ingest_stream, production
 
 STAGE_NAMES = {"generation": "stage_generation", "capacity": "stage_capacity", "demand": "stage_demand",
@@ -161,10 +159,10 @@ def latest_raw_values(spark, data_dir):
     return reduce_latest(Inputs(spark, data_dir).raw("generation"))
 
 
-def load_dimensions_job(spark, data_dir):
+def load_dimensions(spark, data_dir):
     """Both dimensions read with declared types, keys checked."""
     i = Inputs(spark, data_dir)
-    return load_dimensions(i.countries, i.sources)
+    return tables.load_dimensions(i.countries, i.sources)
 
 
 # -- marts (each replaces its stored table) ---------------------------------
@@ -317,21 +315,21 @@ def missing_months(spark, data_dir):
     return analytics.missing_months(Inputs(spark, data_dir).share())
 
 
-def country_mix_clusters_job(spark, data_dir, k: int = 3):
+def country_mix_clusters(spark, data_dir, k: int = 3):
     """Countries grouped into ``k`` clusters by normalised generation mix."""
     i = Inputs(spark, data_dir)
-    return country_mix_clusters(i.source_sums(), i.sources, k=k)
+    return clustering.country_mix_clusters(i.source_sums(), i.sources, k=k)
 
 
 def demand_forecast(spark, data_dir, horizon: int = 12):
     """Monthly demand forecast per country for the next ``horizon`` months."""
-    return forecast_demand(Inputs(spark, data_dir).mart("demand_summary"), horizon=horizon)
+    return forecast.forecast_demand(Inputs(spark, data_dir).mart("demand_summary"), horizon=horizon)
 
 
-def mix_similarity_neighbours_job(spark, data_dir, k: int = 3):
+def mix_similarity_neighbours(spark, data_dir, k: int = 3):
     """The ``k`` countries with the most similar all-time generation mix, per country."""
     i = Inputs(spark, data_dir)
-    return mix_similarity_neighbours(i.source_sums(), k=k)
+    return neighbours.mix_similarity_neighbours(i.source_sums(), k=k)
 
 
 # -- quality -------------------------------------------------------------------
@@ -442,8 +440,8 @@ def batch_validation(spark, data_dir):
 
 def schema_validation(spark, data_dir):
     """Each raw table against the declared record schema."""
-    tables = {t: read_table(spark, data_dir, t) for t in RAW_TABLES}
-    return validation.schema_validation(spark, tables)
+    raw = {t: read_table(spark, data_dir, t) for t in RAW_TABLES}
+    return validation.schema_validation(spark, raw)
 
 
 # -- ingestion -------------------------------------------------------------------
