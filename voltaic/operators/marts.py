@@ -17,6 +17,7 @@ from voltaic.functions.dates import month_start
 from voltaic.functions.rounding import dec3, round3, round_dec
 from voltaic.operators.ranking import rank_desc
 from voltaic.operators.staging import COUNTRY_COLS, category_sums, country_dim
+from voltaic.session import materialize
 
 MART_KEY = ["country_code", "year_month"]
 
@@ -56,6 +57,7 @@ def country_ranking(production: DataFrame) -> DataFrame:
         F.round(F.round("_mean_share", 3), 2).cast("double").alias("avg_renewable_share_pct"),
         round_dec("_mean_production", 2).alias("avg_monthly_production_gwh"),
         "total_production_gwh", "total_renewable_gwh")
+    stats = materialize(stats)
     ranked = rank_desc(stats, "avg_renewable_share_pct", "rank_renewable_share")
     ranked = rank_desc(ranked, "total_renewable_gwh", "rank_total_renewable")
     return ranked.select(*COUNTRY_COLS, "avg_renewable_share_pct", "avg_monthly_production_gwh",

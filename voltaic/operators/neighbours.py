@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.session import materialize
+
 _EPS = 1e-9
 
 
@@ -34,14 +36,14 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int = 64) ->
     Ties are broken by ``neighbour_code`` ascending; position 1 is the most
     similar.  Countries with a zero vector are left out.
     """
-    codes = sorted(r[0] for r in sums.select("series_name").distinct().collect())
-    per_source = sums.groupBy("country_code", "series_name").agg(F.sum("value").alias("v"))
+    per_source = materialize(sums.groupBy("country_code", "series_name").agg(F.sum("value").alias("v")))
+    codes = sorted(r[0] for r in per_source.select("series_name").distinct().collect())
     wide = per_source.groupBy("country_code").pivot("series_name", codes).agg(F.first("v"))
     raw = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double") for c in codes])
     vec = wide.select("country_code", raw.alias("x"))
     norm = F.sqrt(_dot(F.col("x"), F.col("x")))
-    unit = (vec.withColumn("_n", norm).where(F.col("_n") > 0)
-            .select("country_code", F.transform("x", lambda v: v / F.col("_n")).alias("u")))
+    unit = materialize(vec.withColumn("_n", norm).where(F.col("_n") > 0)
+                       .select("country_code", F.transform("x", lambda v: v / F.col("_n")).alias("u")))
     # Projection direction: the normalised mean of the unit vectors plus a
     # tilt, so that identical mixes still spread when the mean is degenerate.
     dim = len(codes)
@@ -49,7 +51,7 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int = 64) ->
     p = [float(mean[f"m{i}"] or 0.0) + (i + 1) * 1e-3 for i in range(dim)]
     length = sum(v * v for v in p) ** 0.5 or 1.0
     p = [v / length for v in p]
-    proj = unit.withColumn("t", _dot(F.col("u"), F.array(*[F.lit(v) for v in p])))
+    proj = materialize(unit.withColumn("t", _dot(F.col("u"), F.array(*[F.lit(v) for v in p]))))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(proj.approxQuantile("t", probs, 0.001))) if probs else []
     arr = F.array(*[F.lit(b) for b in bounds]) if bounds else None

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.session import materialize
+
 _CNT = "_rank_count"
 _BEFORE = "_rank_before"
 _BUCKET = "_rank_bucket"
@@ -27,6 +29,10 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, partition_by: list[str]
     ``partition_by`` is empty.
     """
     parts = list(partition_by or [])
+    if not parts:
+        # The bucket bounds need one pass over the data before the ranks can
+        # be planned; materialise the input so that pass is not repeated.
+        df = materialize(df)
     counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias(_CNT))
     order = F.col(value).desc_nulls_last()
     if parts:

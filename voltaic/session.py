@@ -61,3 +61,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         value = os.path.join(output_dir(spark), "_checkpoints")
     sc.setCheckpointDir(value)
     return sc.getCheckpointDir() or value
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage).
+
+    Used where a small intermediate result feeds several actions, so the
+    upstream plan runs once instead of once per action.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
