@@ -110,12 +110,25 @@ def test_latest_kpis_on_empty_input(example, spark):
 
 
 def test_rounding_helpers(spark):
+    # Measures are decimal quantities: 0.5005 is a tie and rounds away from zero,
+    # while shares follow the scale-round-unscale rule on the double (1.005 -> 1.0).
     row = spark.range(1).select(
         round_dec(F.lit(1.23456), 4).alias("a"), round_dec(F.lit(1.2346), 2).alias("b"),
         round_dec(F.lit(2.4996), 0).alias("c"), dec3(F.lit(0.5005)).cast("string").alias("d"),
         round_half_away(F.lit(1.005), 2).alias("e"), round_half_away(F.lit(0.285), 2).alias("f"),
         round_half_away(F.lit(-2.5), 0).alias("g")).first()
-    assert tuple(row) == (1.235, 1.24, 3.0, "0.500", 1.0, 0.28, -3.0)
+    assert tuple(row) == (1.235, 1.24, 3.0, "0.501", 1.0, 0.28, -3.0)
+
+
+def test_exact_sums_do_not_depend_on_row_order(spark):
+    from voltaic.functions.rounding import from_nano, nano_round3, to_nano
+    values = [0.1991, 1.7769, 0.0155, 2.0001, 0.1, 0.2, 0.3] * 50
+    outs = set()
+    for parts in (1, 3, 7, 16):
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(parts)
+        r = df.agg(from_nano(F.sum(to_nano("v"))).alias("s"), nano_round3(F.sum(to_nano("v"))).alias("d")).first()
+        outs.add((r.s, r.d))
+    assert len(outs) == 1
 
 
 def test_labels_round_half_even_on_exact_binary_values(spark):

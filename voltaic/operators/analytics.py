@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.dates import month_start
+from voltaic.functions.rounding import from_nano, to_nano
 from voltaic.operators.joins import bounded_broadcast
 from voltaic.operators.ranking import rank_desc
 from voltaic.operators.staging import category_sums, country_dim, leaf_rows, source_dim
@@ -29,7 +30,7 @@ def source_month_sums(raw: DataFrame, countries: DataFrame, energy_sources: Data
     """
     kept = leaf_rows(raw).join(source_dim(energy_sources), "series_name")
     sums = kept.groupBy("country_code", "series_name", "category", "year", "month").agg(
-        F.sum("value").alias("value"))
+        from_nano(F.sum(to_nano("value"))).alias("value"))
     listed = bounded_broadcast(countries.select(F.col("code").alias("country_code")))
     return sums.join(listed, "country_code", "left_semi").withColumn("period", month_start())
 
@@ -41,8 +42,8 @@ def rolling_renewable_share(share: DataFrame, months: int = 12) -> DataFrame:
     out = idx.select(
         "country_code", "period",
         F.count(F.lit(1)).over(w).alias("months_in_window"),
-        F.coalesce(F.sum("renewable_twh").over(w), F.lit(0.0)).alias("renewable_12m"),
-        F.sum("total_twh").over(w).alias("total_12m"))
+        F.coalesce(from_nano(F.sum(to_nano("renewable_twh")).over(w)), F.lit(0.0)).alias("renewable_12m"),
+        from_nano(F.sum(to_nano("total_twh")).over(w)).alias("total_12m"))
     return out.withColumn("share_12m_pct", F.when(
         F.col("total_12m") > 0, F.col("renewable_12m") / F.col("total_12m") * F.lit(100.0)))
 
@@ -64,14 +65,15 @@ def yoy_generation_change(sums: DataFrame) -> DataFrame:
 
 def top_sources_by_country_year(sums: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` largest sources per country and calendar year, with their share of the year."""
-    yearly = sums.groupBy("country_code", "year", "series_name").agg(F.sum("value").alias("generation_twh"))
+    yearly = sums.groupBy("country_code", "year", "series_name").agg(
+        from_nano(F.sum(to_nano("value"))).alias("generation_twh"))
     grp = Window.partitionBy("country_code", "year")
     ordered = grp.orderBy(F.col("generation_twh").desc(), F.col("series_name").asc())
     out = yearly.select(
         "country_code", F.col("year").cast("int").alias("year"),
         F.row_number().over(ordered).cast("int").alias("position"),
         F.col("series_name").alias("source_series"), "generation_twh",
-        F.sum("generation_twh").over(grp).alias("_year_total"))
+        from_nano(F.sum(to_nano("generation_twh")).over(grp)).alias("_year_total"))
     return out.where(F.col("position") <= top).select(
         "country_code", "year", "position", "source_series", "generation_twh",
         F.when(F.col("_year_total") > 0, F.col("generation_twh") / F.col("_year_total") * F.lit(100.0))
@@ -156,9 +158,9 @@ def revision_history(raw: DataFrame) -> DataFrame:
 def annual_source_mix(sums: DataFrame) -> DataFrame:
     """Annual generation per country and category, with each category's share of the year."""
     yearly = sums.groupBy("country_code", "year", "category").agg(
-        F.sum("value").alias("generation_twh"),
+        from_nano(F.sum(to_nano("value"))).alias("generation_twh"),
         F.count_distinct("month").alias("months_reported"))
-    total = F.sum("generation_twh").over(Window.partitionBy("country_code", "year"))
+    total = from_nano(F.sum(to_nano("generation_twh")).over(Window.partitionBy("country_code", "year")))
     out = yearly.withColumn("_total", total)
     return out.select(
         "country_code", F.col("year").cast("int").alias("year"), "category", "generation_twh",
@@ -172,8 +174,7 @@ def region_monthly_mix(raw: DataFrame, countries: DataFrame, energy_sources: Dat
     with_region = per_country.join(country_dim(countries).select("country_code", "region"), "country_code")
     g = with_region.groupBy("region", "year", "month").agg(
         F.count(F.lit(1)).alias("n_countries"),
-        F.sum("_sum_renewable").alias("renewable_twh"), F.sum("_sum_fossil").alias("fossil_twh"),
-        F.sum("_sum_nuclear").alias("nuclear_twh"), F.sum("_sum_total").alias("total_twh"))
+        *[from_nano(F.sum(f"_nano_{c}")).alias(f"{c}_twh") for c in ("renewable", "fossil", "nuclear", "total")])
     share = F.when(F.col("total_twh") > 0,
                    F.coalesce(F.col("renewable_twh"), F.lit(0.0)) / F.col("total_twh") * F.lit(100.0))
     return g.select("region", month_start().alias("period"), "n_countries", "renewable_twh",

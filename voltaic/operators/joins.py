@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltaic.functions.rounding import from_nano, to_nano
+
 MAX_BROADCAST_ROWS_KEY = "voltaic.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 SALT_BUCKETS_KEY = "voltaic.skew.saltBuckets"
@@ -57,9 +59,9 @@ def with_group_sum(df: DataFrame, keys: list[str], value: str, alias: str,
                    buckets: int | None = None) -> DataFrame:
     """Add the sum of ``value`` over each group of ``keys`` to every row.
 
-    The sum is pre-aggregated (partial aggregation before the shuffle) and
-    joined back with salting, instead of a window whose hot partition would
+    The sum is exact (nano units), pre-aggregated (partial aggregation before
+    the shuffle) and joined back with salting, instead of a window whose hot partition would
     land in a single task.
     """
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(alias))
+    totals = df.groupBy(*keys).agg(from_nano(F.sum(to_nano(value))).alias(alias))
     return salted_join(df, totals, keys, "inner", buckets)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.co2 import DEFAULT_GRID_FACTOR, TONNES_PER_CAR, TONNES_PER_TREE, co2_avoided
 from voltaic.functions.dates import month_start
-from voltaic.functions.rounding import dec3, round3, round_dec
+from voltaic.functions.rounding import dec3, from_nano, nano_round3, round3, round_dec, to_nano
 from voltaic.operators.ranking import rank_desc
 from voltaic.operators.staging import COUNTRY_COLS, category_sums, country_dim
 from voltaic.session import materialize
@@ -49,13 +49,15 @@ def country_ranking(production: DataFrame) -> DataFrame:
     """
     stats = production.groupBy(*COUNTRY_COLS).agg(
         F.avg(F.col("renewable_share_pct").cast("decimal(20,2)")).alias("_mean_share"),
-        F.avg("total_production_gwh").alias("_mean_production"),
-        F.sum("total_production_gwh").alias("total_production_gwh"),
-        F.sum("total_renewable_gwh").alias("total_renewable_gwh"))
+        F.sum(to_nano("total_production_gwh")).alias("_nano_production"),
+        F.count("total_production_gwh").alias("_months"),
+        from_nano(F.sum(to_nano("total_production_gwh"))).alias("total_production_gwh"),
+        from_nano(F.sum(to_nano("total_renewable_gwh"))).alias("total_renewable_gwh"))
     stats = stats.select(
         *COUNTRY_COLS,
         F.round(F.round("_mean_share", 3), 2).cast("double").alias("avg_renewable_share_pct"),
-        round_dec("_mean_production", 2).alias("avg_monthly_production_gwh"),
+        F.round(nano_round3("_nano_production", "_months").cast("decimal(18,3)"), 2).cast("double")
+        .alias("avg_monthly_production_gwh"),
         "total_production_gwh", "total_renewable_gwh")
     stats = materialize(stats)
     ranked = rank_desc(stats, "avg_renewable_share_pct", "rank_renewable_share")
@@ -100,23 +102,23 @@ def _with_country(sums: DataFrame, countries: DataFrame, cols: list) -> DataFram
 
 def capacity_summary(raw: DataFrame, countries: DataFrame, energy_sources: DataFrame) -> DataFrame:
     """Monthly installed capacity per country: category sums and mean per source row."""
-    sums = category_sums(raw, energy_sources, ["renewable", "fossil"], means=["renewable", "total"])
+    sums = category_sums(raw, energy_sources, ["renewable", "fossil"])
     return _with_country(sums, countries, [
         F.col("_sum_renewable").alias("renewable_capacity_gw"),
         F.col("_sum_fossil").alias("fossil_capacity_gw"),
         F.col("_sum_total").alias("total_capacity_gw"),
-        round3("_avg_renewable").alias("avg_renewable_capacity_gw"),
-        round3("_avg_total").alias("avg_total_capacity_gw")])
+        nano_round3("_nano_renewable", "_cnt_renewable").alias("avg_renewable_capacity_gw"),
+        nano_round3("_nano_total", "_cnt_total").alias("avg_total_capacity_gw")])
 
 
 def emissions_summary(raw: DataFrame, countries: DataFrame, energy_sources: DataFrame) -> DataFrame:
     """Monthly power-sector emissions per country: fossil and total sums and means."""
-    sums = category_sums(raw, energy_sources, ["fossil"], means=["fossil", "total"])
+    sums = category_sums(raw, energy_sources, ["fossil"])
     return _with_country(sums, countries, [
         F.col("_sum_fossil").alias("fossil_emissions_mtco2"),
         F.col("_sum_total").alias("total_emissions_mtco2"),
-        round3("_avg_fossil").alias("avg_fossil_emissions_mtco2"),
-        round3("_avg_total").alias("avg_total_emissions_mtco2")])
+        nano_round3("_nano_fossil", "_cnt_fossil").alias("avg_fossil_emissions_mtco2"),
+        nano_round3("_nano_total", "_cnt_total").alias("avg_total_emissions_mtco2")])
 
 
 def _country_month(raw: DataFrame, aggs: list) -> DataFrame:
@@ -126,17 +128,17 @@ def _country_month(raw: DataFrame, aggs: list) -> DataFrame:
 def demand_summary(raw: DataFrame, countries: DataFrame, convert_units: bool = False) -> DataFrame:
     """Monthly demand per country: total and mean per row (TWh unless converted)."""
     k = 1000.0 if convert_units else 1.0
-    sums = _country_month(raw, [F.sum("value").alias("_sum"), F.avg("value").alias("_avg")])
+    sums = _country_month(raw, [F.sum(to_nano("value")).alias("_nano"), F.count(F.lit(1)).alias("_n")])
     return _with_country(sums, countries, [
-        (F.col("_sum") * F.lit(k)).alias("total_demand_gwh"),
-        round3(F.col("_avg") * F.lit(k)).alias("avg_monthly_demand_gwh")])
+        (from_nano("_nano") * F.lit(k)).alias("total_demand_gwh"),
+        (nano_round3("_nano", "_n") * F.lit(k)).alias("avg_monthly_demand_gwh")])
 
 
 def intensity_summary(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Monthly carbon intensity per country: mean, minimum and maximum."""
-    sums = _country_month(raw, [F.avg("value").alias("_avg"), F.min("value").alias("_min"),
-                                F.max("value").alias("_max")])
+    sums = _country_month(raw, [F.sum(to_nano("value")).alias("_nano"), F.count(F.lit(1)).alias("_n"),
+                                F.min("value").alias("_min"), F.max("value").alias("_max")])
     return _with_country(sums, countries, [
-        round3("_avg").alias("avg_intensity_gco2_per_kwh"),
+        nano_round3("_nano", "_n").alias("avg_intensity_gco2_per_kwh"),
         F.col("_min").alias("min_intensity_gco2_per_kwh"),
         F.col("_max").alias("max_intensity_gco2_per_kwh")])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.dates import month_start
 from voltaic.functions.keys import surrogate_id
-from voltaic.functions.rounding import round3, round_half_away
+from voltaic.functions.rounding import from_nano, nano_round3, round_half_away, to_nano
 from voltaic.operators.joins import bounded_broadcast, with_group_sum
 
 COUNTRY_COLS = ["country_code", "country_name", "region"]
@@ -115,18 +115,20 @@ def category_sums(raw: DataFrame, energy_sources: DataFrame, categories: list[st
                   keys: list[str] | None = None, means: list[str] | None = None) -> DataFrame:
     """Leaf rows of known series summed per key: one column per category plus the total.
 
-    The aggregation runs before any country join, so the shuffle carries one
+    For each category ``c`` (and ``total``): ``_nano_c`` (exact sum in nano
+    units), ``_cnt_c`` (rows) and ``_sum_c`` (the sum as a double).  The
+    aggregation runs before any country join, so the shuffle carries one
     partial row per key and map task, whatever the skew.  A category with no
     row gives null, not 0.
     """
     keys = keys or ["country_code", "year", "month"]
-    kept = leaf_rows(raw).join(source_dim(energy_sources), "series_name")
-    aggs = [F.sum(F.when(F.col("category") == c, F.col("value"))).alias(f"_sum_{c}") for c in categories]
-    aggs.append(F.sum("value").alias("_sum_total"))
-    for c in means or []:
-        col = F.col("value") if c == "total" else F.when(F.col("category") == c, F.col("value"))
-        aggs.append(F.avg(col).alias(f"_avg_{c}"))
-    return kept.groupBy(*keys).agg(*aggs)
+    kept = leaf_rows(raw).join(source_dim(energy_sources), "series_name").withColumn("_nano", to_nano("value"))
+    aggs = []
+    for c in [*categories, "total"]:
+        nano = F.col("_nano") if c == "total" else F.when(F.col("category") == c, F.col("_nano"))
+        aggs += [F.sum(nano).alias(f"_nano_{c}"), F.count(nano).alias(f"_cnt_{c}")]
+    sums = kept.groupBy(*keys).agg(*aggs)
+    return sums.select("*", *[from_nano(f"_nano_{c}").alias(f"_sum_{c}") for c in [*categories, "total"]])
 
 
 def share_from_sums(sums: DataFrame, countries: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def share_from_sums(sums: DataFrame, countries: DataFrame) -> DataFrame:
     total.  It is 0 when the total is not positive and null when there is
     no renewable row.
     """
-    d_ren, d_tot = round3("_sum_renewable"), round3("_sum_total")
+    d_ren, d_tot = nano_round3("_nano_renewable"), nano_round3("_nano_total")
     share = (F.when(F.col("_sum_total") > 0,
                     F.when(F.col("_sum_renewable").isNull() | (d_tot == 0), F.lit(None).cast("double"))
                     .otherwise(round_half_away(d_ren / d_tot * F.lit(100.0), 2)))

@@ -8,12 +8,13 @@ WITH kept AS (
 ),
 gsum AS (
     SELECT country_code, series_name, category, year, month, make_date(year, month, 1) AS period,
-           sum(value) AS value
+           CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS value
     FROM kept GROUP BY country_code, series_name, category, year, month
 ),
-y AS (SELECT country_code, year, category, sum(value) AS generation_twh, count(DISTINCT month) AS months_reported
+y AS (SELECT country_code, year, category, CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS generation_twh,
+             count(DISTINCT month) AS months_reported
       FROM gsum GROUP BY ALL),
-t AS (SELECT *, sum(generation_twh) OVER (PARTITION BY country_code, year) AS tot FROM y)
+t AS (SELECT *, CAST(sum(CAST(round(generation_twh * 1e9) AS BIGINT)) OVER (PARTITION BY country_code, year) AS DOUBLE) / 1e9 AS tot FROM y)
 SELECT country_code, CAST(year AS INTEGER) AS year, category, generation_twh, months_reported,
        CASE WHEN tot > 0 THEN generation_twh / tot * 100 END AS share_pct
 FROM t

@@ -8,18 +8,19 @@ WITH kept AS (
 ),
 sums AS (
     SELECT country_code, country_name, region, year, month,
-           sum(CASE WHEN category = 'renewable' THEN value END) AS renewable_twh,
-           sum(CASE WHEN category = 'fossil' THEN value END) AS fossil_twh,
-           sum(CASE WHEN category = 'nuclear' THEN value END) AS nuclear_twh,
-           sum(value) AS total_twh
+           sum(CASE WHEN category = 'renewable' THEN CAST(round(value * 1e9) AS BIGINT) END) AS rn,
+           sum(CASE WHEN category = 'fossil' THEN CAST(round(value * 1e9) AS BIGINT) END) AS fn,
+           sum(CASE WHEN category = 'nuclear' THEN CAST(round(value * 1e9) AS BIGINT) END) AS nn,
+           sum(CAST(round(value * 1e9) AS BIGINT)) AS tn
     FROM kept GROUP BY country_code, country_name, region, year, month
 ),
 share AS (
     SELECT country_code, country_name, region, make_date(year, month, 1) AS period,
-           renewable_twh, fossil_twh, nuclear_twh, total_twh,
-           CASE WHEN total_twh > 0 THEN
-                CASE WHEN renewable_twh IS NULL OR round(total_twh * 1000) / 1000 = 0 THEN NULL
-                     ELSE round((round(renewable_twh * 1000) / 1000) / (round(total_twh * 1000) / 1000) * 100 * 100) / 100
+           CAST(rn AS DOUBLE) / 1e9 AS renewable_twh, CAST(fn AS DOUBLE) / 1e9 AS fossil_twh,
+           CAST(nn AS DOUBLE) / 1e9 AS nuclear_twh, CAST(tn AS DOUBLE) / 1e9 AS total_twh,
+           CASE WHEN tn > 0 THEN
+                CASE WHEN rn IS NULL OR round(CAST(tn AS DOUBLE) / 1e6) / 1000 = 0 THEN NULL
+                     ELSE round((round(CAST(rn AS DOUBLE) / 1e6) / 1000) / (round(CAST(tn AS DOUBLE) / 1e6) / 1000) * 100 * 100) / 100
                 END
                 ELSE 0.0 END AS renewable_share_pct
     FROM sums
@@ -28,10 +29,10 @@ prod AS (
     SELECT country_code, country_name, region, period AS year_month,
            renewable_twh AS total_renewable_gwh, fossil_twh AS total_fossil_gwh,
            nuclear_twh AS total_nuclear_gwh, total_twh AS total_production_gwh,
-           round(renewable_twh * 1000) / 1000 AS avg_monthly_renewable_twh,
-           round(fossil_twh * 1000) / 1000 AS avg_monthly_fossil_twh,
-           round(total_twh * 1000) / 1000 AS avg_monthly_total_twh,
-           CAST(round(CAST(round(renewable_share_pct * 1000) / 1000 AS DECIMAL(18,3)), 2) AS DOUBLE) AS renewable_share_pct
+           round(round(renewable_twh * 1e9) / 1e6) / 1000 AS avg_monthly_renewable_twh,
+           round(round(fossil_twh * 1e9) / 1e6) / 1000 AS avg_monthly_fossil_twh,
+           round(round(total_twh * 1e9) / 1e6) / 1000 AS avg_monthly_total_twh,
+           CAST(round(CAST(round(round(renewable_share_pct * 1e9) / 1e6) / 1000 AS DECIMAL(18,3)), 2) AS DOUBLE) AS renewable_share_pct
     FROM share
 ),
 b AS (SELECT country_code, max(renewable_share_pct) AS best FROM prod WHERE renewable_share_pct IS NOT NULL GROUP BY ALL)

@@ -8,7 +8,7 @@ WITH kept AS (
 ),
 gsum AS (
     SELECT country_code, series_name, category, year, month, make_date(year, month, 1) AS period,
-           sum(value) AS value
+           CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS value
     FROM kept GROUP BY country_code, series_name, category, year, month
 ),
 kept_cap AS (
@@ -20,7 +20,8 @@ kept_cap AS (
     WHERE r.is_aggregate_series = false AND r.value IS NOT NULL
 ),
 csum AS (
-    SELECT country_code, series_name, make_date(year, month, 1) AS period, sum(value) AS capacity_gw
+    SELECT country_code, series_name, make_date(year, month, 1) AS period,
+           CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS capacity_gw
     FROM kept_cap GROUP BY country_code, series_name, year, month
 )
 SELECT g.country_code, g.series_name AS source_series, g.period, g.value AS generation_twh, c.capacity_gw,

@@ -7,9 +7,10 @@ WITH kept AS (
     WHERE r.is_aggregate_series = false AND r.value IS NOT NULL
 )
 SELECT country_code, country_name, region, make_date(year, month, 1) AS year_month,
-       sum(CASE WHEN category = 'renewable' THEN value END) AS renewable_capacity_gw,
-       sum(CASE WHEN category = 'fossil' THEN value END) AS fossil_capacity_gw,
-       sum(value) AS total_capacity_gw,
-       round(avg(CASE WHEN category = 'renewable' THEN value END) * 1000) / 1000 AS avg_renewable_capacity_gw,
-       round(avg(value) * 1000) / 1000 AS avg_total_capacity_gw
+       CAST(sum(CASE WHEN category = 'renewable' THEN CAST(round(value * 1e9) AS BIGINT) END) AS DOUBLE) / 1e9 AS renewable_capacity_gw,
+       CAST(sum(CASE WHEN category = 'fossil' THEN CAST(round(value * 1e9) AS BIGINT) END) AS DOUBLE) / 1e9 AS fossil_capacity_gw,
+       CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS total_capacity_gw,
+       round(CAST(sum(CASE WHEN category = 'renewable' THEN CAST(round(value * 1e9) AS BIGINT) END) AS DOUBLE)
+             / (1e6 * count(CASE WHEN category = 'renewable' THEN 1 END))) / 1000 AS avg_renewable_capacity_gw,
+       round(CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / (1e6 * count(*))) / 1000 AS avg_total_capacity_gw
 FROM kept GROUP BY country_code, country_name, region, year, month

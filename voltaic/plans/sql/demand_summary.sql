@@ -6,5 +6,6 @@ WITH kept AS (
     WHERE r.value IS NOT NULL
 )
 SELECT country_code, country_name, region, make_date(year, month, 1) AS year_month,
-       sum(value) AS total_demand_gwh, round(avg(value) * 1000) / 1000 AS avg_monthly_demand_gwh
+       CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS total_demand_gwh,
+       round(CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / (1e6 * count(*))) / 1000 AS avg_monthly_demand_gwh
 FROM kept GROUP BY country_code, country_name, region, year, month

@@ -8,18 +8,19 @@ WITH kept AS (
 ),
 sums AS (
     SELECT country_code, country_name, region, year, month,
-           sum(CASE WHEN category = 'renewable' THEN value END) AS renewable_twh,
-           sum(CASE WHEN category = 'fossil' THEN value END) AS fossil_twh,
-           sum(CASE WHEN category = 'nuclear' THEN value END) AS nuclear_twh,
-           sum(value) AS total_twh
+           sum(CASE WHEN category = 'renewable' THEN CAST(round(value * 1e9) AS BIGINT) END) AS rn,
+           sum(CASE WHEN category = 'fossil' THEN CAST(round(value * 1e9) AS BIGINT) END) AS fn,
+           sum(CASE WHEN category = 'nuclear' THEN CAST(round(value * 1e9) AS BIGINT) END) AS nn,
+           sum(CAST(round(value * 1e9) AS BIGINT)) AS tn
     FROM kept GROUP BY country_code, country_name, region, year, month
 ),
 share AS (
     SELECT country_code, country_name, region, make_date(year, month, 1) AS period,
-           renewable_twh, fossil_twh, nuclear_twh, total_twh,
-           CASE WHEN total_twh > 0 THEN
-                CASE WHEN renewable_twh IS NULL OR round(total_twh * 1000) / 1000 = 0 THEN NULL
-                     ELSE round((round(renewable_twh * 1000) / 1000) / (round(total_twh * 1000) / 1000) * 100 * 100) / 100
+           CAST(rn AS DOUBLE) / 1e9 AS renewable_twh, CAST(fn AS DOUBLE) / 1e9 AS fossil_twh,
+           CAST(nn AS DOUBLE) / 1e9 AS nuclear_twh, CAST(tn AS DOUBLE) / 1e9 AS total_twh,
+           CASE WHEN tn > 0 THEN
+                CASE WHEN rn IS NULL OR round(CAST(tn AS DOUBLE) / 1e6) / 1000 = 0 THEN NULL
+                     ELSE round((round(CAST(rn AS DOUBLE) / 1e6) / 1000) / (round(CAST(tn AS DOUBLE) / 1e6) / 1000) * 100 * 100) / 100
                 END
                 ELSE 0.0 END AS renewable_share_pct
     FROM sums
@@ -39,8 +40,11 @@ kept_i AS (
     JOIN countries c ON r.country_code = c.code
     WHERE r.value IS NOT NULL
 ),
-e AS (SELECT country_code, make_date(year, month, 1) AS year_month, sum(value) AS total_emissions FROM kept_e GROUP BY country_code, year, month),
-i AS (SELECT country_code, make_date(year, month, 1) AS year_month, round(avg(value) * 1000) / 1000 AS reported FROM kept_i GROUP BY country_code, year, month),
+e AS (SELECT country_code, make_date(year, month, 1) AS year_month,
+             CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS total_emissions FROM kept_e GROUP BY country_code, year, month),
+i AS (SELECT country_code, make_date(year, month, 1) AS year_month,
+             round(CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / (1e6 * count(*))) / 1000 AS reported
+      FROM kept_i GROUP BY country_code, year, month),
 j AS (
     SELECT e.country_code, e.year_month,
            CASE WHEN s.total_twh > 0 THEN e.total_emissions / s.total_twh * 1000 END AS implied_gco2_per_kwh,

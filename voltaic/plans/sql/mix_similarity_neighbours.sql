@@ -8,10 +8,10 @@ WITH kept AS (
 ),
 gsum AS (
     SELECT country_code, series_name, category, year, month, make_date(year, month, 1) AS period,
-           sum(value) AS value
+           CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS value
     FROM kept GROUP BY country_code, series_name, category, year, month
 ),
-v AS (SELECT country_code, series_name, sum(value) AS v FROM gsum GROUP BY ALL),
+v AS (SELECT country_code, series_name, CAST(sum(CAST(round(value * 1e9) AS BIGINT)) AS DOUBLE) / 1e9 AS v FROM gsum GROUP BY ALL),
 nrm AS (SELECT country_code, sqrt(sum(v * v)) AS n FROM v GROUP BY ALL HAVING sqrt(sum(v * v)) > 0),
 u AS (SELECT v.country_code, v.series_name, v.v / nrm.n AS u FROM v JOIN nrm USING (country_code)),
 pairs AS (

@@ -6,7 +6,7 @@ WITH kept AS (
     JOIN countries c ON r.country_code = c.code
     WHERE r.is_aggregate_series = false AND r.value IS NOT NULL
 ),
-tot AS (SELECT *, sum(value) OVER (PARTITION BY country_code, year, month) AS s FROM kept)
+tot AS (SELECT *, CAST(sum(CAST(round(value * 1e9) AS BIGINT)) OVER (PARTITION BY country_code, year, month) AS DOUBLE) / 1e9 AS s FROM kept)
 SELECT regexp_replace(md5(country_code || series_name || CAST(year AS VARCHAR) || CAST(month AS VARCHAR)), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\1-\2-\3-\4-\5') AS id,
        country_code, country_name, region, series_name AS source_series, source_name, category,
        make_date(year, month, 1) AS period, value AS emissions_mtco2,
