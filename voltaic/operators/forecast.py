@@ -1,9 +1,11 @@
 """Monthly demand forecast per country: seasonal level plus linear trend.
 
 For each country the model uses its last ``window`` months of history:
-the trend is the least-squares slope of demand over the month index, and
 the level for a calendar month is the mean of that month's values in the
-window, moved along the trend to the forecast month.  Everything is a
+window, and the trend is the least-squares slope of the deviations from
+those monthly means (a within-month estimate, so seasonality does not bias
+it); the level is moved along the trend to the forecast month.  A calendar
+month with no history in the window gets no forecast row.  Everything is a
 grouped aggregation (sums of t, y, t*y, t*t), so the fit is distributed
 and partial aggregation keeps it cheap whatever the history size.
 """
@@ -25,23 +27,25 @@ def forecast_demand(demand: DataFrame, horizon: int = 12, window: int = 36,
     t = F.year("year_month") * 12 + F.month("year_month") - 1
     hist = demand.select("country_code", t.alias("t"), F.col(value).alias("y")).where(F.col("y").isNotNull())
     last = hist.groupBy("country_code").agg(F.max("t").alias("t_last"))
-    recent = hist.join(last, "country_code").where(F.col("t") > F.col("t_last") - window)
-    fit = recent.groupBy("country_code", "t_last").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"))
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    fit = fit.select("country_code", "t_last", F.col("n").alias("n_history"),
-                     F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom)
-                     .otherwise(F.lit(0.0)).alias("slope"),
-                     (F.col("sy") / F.col("n")).alias("mean_y"), (F.col("st") / F.col("n")).alias("mean_t"))
-    seasonal = recent.groupBy("country_code", (F.col("t") % 12).alias("moy")).agg(
+    recent = (hist.join(last, "country_code").where(F.col("t") > F.col("t_last") - window)
+              .withColumn("moy", F.col("t") % 12))
+    seasonal = recent.groupBy("country_code", "moy").agg(
         F.avg("y").alias("season_y"), F.avg("t").alias("season_t"))
+    # Within-month slope: deviations from each calendar month's own means, so
+    # the seasonal swing does not leak into the trend.
+    dev = recent.join(seasonal, ["country_code", "moy"]).select(
+        "country_code", "t_last", "y", (F.col("t") - F.col("season_t")).alias("dt"),
+        (F.col("y") - F.col("season_y")).alias("dy"))
+    fit = dev.groupBy("country_code", "t_last").agg(
+        F.count(F.lit(1)).alias("n_history"), F.sum(F.col("dt") * F.col("dy")).alias("sxy"),
+        F.sum(F.col("dt") * F.col("dt")).alias("sxx"))
+    fit = fit.select("country_code", "t_last", "n_history",
+                     F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)).alias("slope"))
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     steps = steps.withColumn("t_target", F.col("t_last") + F.col("horizon")).withColumn(
         "moy", F.col("t_target") % 12)
-    out = steps.join(seasonal, ["country_code", "moy"], "left")
-    level = F.coalesce(F.col("season_y") + F.col("slope") * (F.col("t_target") - F.col("season_t")),
-                       F.col("mean_y") + F.col("slope") * (F.col("t_target") - F.col("mean_t")))
+    out = steps.join(seasonal, ["country_code", "moy"])
+    level = F.col("season_y") + F.col("slope") * (F.col("t_target") - F.col("season_t"))
     month = F.make_date((F.col("t_target") / 12).cast("int"), (F.col("t_target") % 12 + 1).cast("int"), F.lit(1))
     return out.select("country_code", month.alias("forecast_month"), F.col("horizon").cast("int").alias("horizon"),
                       level.alias("forecast_twh"), "n_history", F.col("slope").alias("trend_twh_per_month"))
