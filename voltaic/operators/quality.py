@@ -79,15 +79,18 @@ def check_code_format(tables: dict[str, DataFrame]) -> DataFrame:
 def check_repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Keys held by two or more rows, with distinct values and exact copies.
 
-    ``exact_copies`` = rows minus distinct whole rows (nulls equal).
+    ``exact_copies`` = rows minus distinct whole rows (nulls equal).  Whole
+    rows are grouped first, so copies collapse map-side before the per-key
+    counts, which then see one row per distinct whole row.
     """
     frames = []
     for name, df in tables.items():
         spec = feed_for_table(name)
-        g = df.groupBy(*spec.key).agg(
-            F.count(F.lit(1)).alias("n_rows"),
+        whole = df.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        g = whole.groupBy(*spec.key).agg(
+            F.sum("_copies").alias("n_rows"),
             F.count_distinct("value").alias("n_distinct_values"),
-            F.count_distinct(F.struct(*RAW_COLUMNS)).alias("_distinct_rows"))
+            F.count(F.lit(1)).alias("_distinct_rows"))
         g = g.where(F.col("n_rows") > 1)
         if not spec.by_source:
             g = g.withColumn("series_name", F.lit(None).cast("string"))

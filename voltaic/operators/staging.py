@@ -55,6 +55,23 @@ def _share(measure: str, total: str) -> F.Column:
             .otherwise(F.lit(0.0)))
 
 
+def stage_rows(raw: DataFrame, countries: DataFrame, energy_sources: DataFrame | None = None) -> DataFrame:
+    """The rows a staging operator keeps, with id, dimension attributes and period, but no share.
+
+    For checks that only need which rows survive (ids, categories, coverage,
+    freshness), so they do not pay for the share's group totals.  Pass
+    ``energy_sources`` for source-level feeds.
+    """
+    if energy_sources is None:
+        return _by_country(raw, countries).select(
+            surrogate_id("country_code", "year", "month").alias("id"), *COUNTRY_COLS,
+            month_start().alias("period"), "value", "is_aggregate_series", "fetched_at")
+    return _by_source(raw, countries, energy_sources).select(
+        surrogate_id("country_code", "series_name", "year", "month").alias("id"), *COUNTRY_COLS,
+        F.col("series_name").alias("source_series"), "source_name", "category",
+        month_start().alias("period"), "value", "is_aggregate_series", "fetched_at")
+
+
 def _stage_with_share(raw, countries, energy_sources, measure: str, share: str) -> DataFrame:
     joined = _by_source(raw, countries, energy_sources)
     withtot = with_group_sum(joined, ["country_code", "year", "month"], "value", "_month_total")

@@ -72,6 +72,11 @@ class Inputs:
             return staging.stage_demand(self.raw(feed), self.countries)
         return staging.stage_carbon_intensity(self.raw(feed), self.countries)
 
+    def kept(self, feed: str) -> DataFrame:
+        """Rows the staging of ``feed`` keeps, without share columns."""
+        spec = FEEDS[feed]
+        return staging.stage_rows(self.raw(feed), self.countries, self.sources if spec.by_source else None)
+
     def share(self) -> DataFrame:
         return staging.renewable_share(self.raw("generation"), self.countries, self.sources)
 
@@ -302,9 +307,9 @@ def monthly_share_rank(spark, data_dir):
 def feed_coverage_matrix(spark, data_dir):
     """Which staged feeds hold each country and month."""
     i = Inputs(spark, data_dir)
-    staged = {"generation": i.stage("generation"), "capacity": i.stage("capacity"),
-              "demand": i.stage("demand"), "emissions": i.stage("emissions"),
-              "intensity": i.stage("carbon_intensity")}
+    staged = {"generation": i.kept("generation"), "capacity": i.kept("capacity"),
+              "demand": i.kept("demand"), "emissions": i.kept("emissions"),
+              "intensity": i.kept("carbon_intensity")}
     return analytics.feed_coverage_matrix(staged).select(
         "country_code", "period", "has_generation", "has_capacity", "has_demand", "has_emissions",
         "has_intensity", "n_feeds")
@@ -346,7 +351,7 @@ def check_repeated_keys(spark, data_dir):
 
 def check_unique_ids(spark, data_dir):
     """Staged generation ids held by more than one row."""
-    return quality.check_unique_ids(Inputs(spark, data_dir).stage("generation"))
+    return quality.check_unique_ids(Inputs(spark, data_dir).kept("generation"))
 
 
 def check_orphans(spark, data_dir):
@@ -368,9 +373,9 @@ def check_code_format(spark, data_dir):
 def check_accepted_values(spark, data_dir):
     """Categories and flags outside their allowed values, per staged dataset."""
     i = Inputs(spark, data_dir)
-    return quality.check_accepted_values({"stage_generation": i.stage("generation"),
-                                          "stage_capacity": i.stage("capacity"),
-                                          "stage_emissions": i.stage("emissions")})
+    return quality.check_accepted_values({"stage_generation": i.kept("generation"),
+                                          "stage_capacity": i.kept("capacity").drop("is_aggregate_series"),
+                                          "stage_emissions": i.kept("emissions")})
 
 
 def check_total_covers_subtotals(spark, data_dir):
@@ -385,7 +390,7 @@ def check_freshness(spark, data_dir, as_of=None):
     """
     i = Inputs(spark, data_dir)
     as_of = as_of or i.load_date()
-    staged = {STAGE_NAMES[f]: (i.stage(f).select("country_code", "period"), FEEDS[f].freshness_months)
+    staged = {STAGE_NAMES[f]: (i.kept(f).select("country_code", "period"), FEEDS[f].freshness_months)
               for f in FEEDS}
     return quality.check_freshness(staged, as_of)
 
