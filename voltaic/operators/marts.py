@@ -22,19 +22,21 @@ from voltaic.session import materialize
 MART_KEY = ["country_code", "year_month"]
 
 
-def production_summary(share: DataFrame) -> DataFrame:
+def production_summary(share: DataFrame, convert_units: bool = False) -> DataFrame:
     """Monthly production per country by category, from ``renewable_share`` rows.
 
     ``renewable_share`` already holds one row per country and month, so the
     mart is a projection: sums pass through, means are that row's values
-    fixed to three decimals, and the share is rounded to two.
+    fixed to three decimals, and the share is rounded to two.  The
+    ``*_gwh`` totals hold TWh unless ``convert_units`` multiplies them by 1,000.
     """
+    k = F.lit(1000.0 if convert_units else 1.0)
     return share.select(
         *COUNTRY_COLS, F.trunc("period", "month").alias("year_month"),
-        F.col("renewable_twh").alias("total_renewable_gwh"),
-        F.col("fossil_twh").alias("total_fossil_gwh"),
-        F.col("nuclear_twh").alias("total_nuclear_gwh"),
-        F.col("total_twh").alias("total_production_gwh"),
+        (F.col("renewable_twh") * k).alias("total_renewable_gwh"),
+        (F.col("fossil_twh") * k).alias("total_fossil_gwh"),
+        (F.col("nuclear_twh") * k).alias("total_nuclear_gwh"),
+        (F.col("total_twh") * k).alias("total_production_gwh"),
         round3("renewable_twh").alias("avg_monthly_renewable_twh"),
         round3("fossil_twh").alias("avg_monthly_fossil_twh"),
         round3("total_twh").alias("avg_monthly_total_twh"),

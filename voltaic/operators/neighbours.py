@@ -31,11 +31,15 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int = 64) -> DataFrame:
+def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int | None = None,
+                              bucket_rows: int = 2000, max_buckets: int = 1024) -> DataFrame:
     """For each country, the ``k`` other countries with the most similar mix.
 
     Ties are broken by ``neighbour_code`` ascending; position 1 is the most
-    similar.  Countries with a zero vector are left out.
+    similar.  Countries with a zero vector are left out.  Without
+    ``buckets``, the projection is cut into about one bucket per
+    ``bucket_rows`` countries (at most ``max_buckets``), so the pairs formed
+    grow linearly with the number of countries.
     """
     per_source = materialize(sums.groupBy("country_code", "series_name").agg(
         from_nano(F.sum(to_nano("value"))).alias("v")))
@@ -54,6 +58,9 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int = 64) ->
     length = sum(v * v for v in p) ** 0.5 or 1.0
     p = [v / length for v in p]
     proj = materialize(unit.withColumn("t", _dot(F.col("u"), F.array(*[F.lit(v) for v in p]))))
+    if buckets is None:
+        n = proj.count()
+        buckets = int(min(max_buckets, max(8, -(-n // bucket_rows))))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(proj.approxQuantile("t", probs, 0.001))) if probs else []
     arr = F.array(*[F.lit(b) for b in bounds]) if bounds else None

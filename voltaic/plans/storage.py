@@ -46,8 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> None:
-    """Replace the Parquet folder at ``path`` with ``df``, partitioned by ``partition_by``."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    """Replace the Parquet folder at ``path`` with ``df``, partitioned by ``partition_by``.
+
+    The rebalance hint lets adaptive execution split a hot partition value
+    over several tasks and merge small ones, so each folder gets files of a
+    sensible size instead of one file per task and value.
+    """
+    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
@@ -68,5 +73,5 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]
     kept = affected.join(latest.select(*keys), keys, "left_anti")
     checkpoint_dir(spark)
     merged = kept.unionByName(latest).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
