@@ -26,12 +26,29 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
+# Size checks already made in this application, keyed by plan and input files.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _at_most(df: DataFrame, limit: int) -> bool:
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, limit)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(limit + 1).count() <= limit
+    return _CHECKED[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The count stops at ``max_rows + 1``; its answer is kept for the same
+    plan over the same input files, so a job that joins the same dimension
+    several times checks it once.  Rewritten inputs have new file names and
+    are checked again.
+    """
     limit = max_rows if max_rows is not None else _conf_int(
         df, MAX_BROADCAST_ROWS_KEY, DEFAULT_MAX_BROADCAST_ROWS)
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if _at_most(df, limit) else df
 
 
 def salt_buckets(df: DataFrame) -> int:

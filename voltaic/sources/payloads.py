@@ -24,6 +24,23 @@ def _specs(feeds) -> list[FeedSpec]:
     return [f if isinstance(f, FeedSpec) else FEEDS[f] for f in feeds]
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread responses over all cores when the scan yields fewer tasks than cores.
+
+    Parsing is CPU-bound per body and a few large bodies can sit in a
+    handful of row groups; a large landed table already has many splits
+    and is left as it is, so it never pays for this shuffle.
+    """
+    if payloads.isStreaming:
+        return payloads
+    target = payloads.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = payloads.rdd.getNumPartitions()
+    except Exception:
+        return payloads
+    return payloads.repartition(target, "payload_id") if current < target else payloads
+
+
 def parse_records(payloads: DataFrame) -> DataFrame:
     """One row per element of each body's ``data`` array, with its 0-based position.
 
@@ -31,8 +48,8 @@ def parse_records(payloads: DataFrame) -> DataFrame:
     is not valid JSON fails the job (FAILFAST), rather than reading as empty.
     """
     body = F.from_json("body", BODY_SCHEMA, {"mode": "FAILFAST"})
-    return payloads.select("payload_id", "feed", "fetched_at", "status",
-                           F.posexplode(body["data"]).alias("position", "rec"))
+    return spread(payloads).select("payload_id", "feed", "fetched_at", "status",
+                                   F.posexplode(body["data"]).alias("position", "rec"))
 
 
 def _measure_key(specs: list[FeedSpec]) -> Column:
