@@ -61,9 +61,10 @@ def country_ranking(production: DataFrame) -> DataFrame:
         F.round(nano_round3("_nano_production", "_months").cast("decimal(18,3)"), 2).cast("double")
         .alias("avg_monthly_production_gwh"),
         "total_production_gwh", "total_renewable_gwh")
+    # One row per country: checkpoint it once, and both ranks read from there.
     stats = materialize(stats)
-    ranked = rank_desc(stats, "avg_renewable_share_pct", "rank_renewable_share")
-    ranked = rank_desc(ranked, "total_renewable_gwh", "rank_total_renewable")
+    ranked = rank_desc(stats, "avg_renewable_share_pct", "rank_renewable_share", materialize_input=False)
+    ranked = rank_desc(ranked, "total_renewable_gwh", "rank_total_renewable", materialize_input=False)
     return ranked.select(*COUNTRY_COLS, "avg_renewable_share_pct", "avg_monthly_production_gwh",
                          "total_production_gwh", "total_renewable_gwh",
                          "rank_renewable_share", "rank_total_renewable")

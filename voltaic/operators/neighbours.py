@@ -48,8 +48,8 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int | None =
     raw = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double") for c in codes])
     vec = wide.select("country_code", raw.alias("x"))
     norm = F.sqrt(_dot(F.col("x"), F.col("x")))
-    unit = materialize(vec.withColumn("_n", norm).where(F.col("_n") > 0)
-                       .select("country_code", F.transform("x", lambda v: v / F.col("_n")).alias("u")))
+    unit = (vec.withColumn("_n", norm).where(F.col("_n") > 0)
+            .select("country_code", F.transform("x", lambda v: v / F.col("_n")).alias("u")))
     # Projection direction: the normalised mean of the unit vectors plus a
     # tilt, so that identical mixes still spread when the mean is degenerate.
     dim = len(codes)
@@ -57,6 +57,7 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int | None =
     p = [float(mean[f"m{i}"] or 0.0) + (i + 1) * 1e-3 for i in range(dim)]
     length = sum(v * v for v in p) ** 0.5 or 1.0
     p = [v / length for v in p]
+    # The projected vectors feed several joins below: checkpoint them once.
     proj = materialize(unit.withColumn("t", _dot(F.col("u"), F.array(*[F.lit(v) for v in p]))))
     if buckets is None:
         n = proj.count()

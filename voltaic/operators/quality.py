@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.operators.joins import bounded_broadcast
-from voltaic.schemas import FEEDS, RAW_COLUMNS, feed_for_table
+from voltaic.schemas import RAW_COLUMNS, feed_for_table
 
 # A code is three capital ASCII letters; \z anchors at the very end, so a
 # trailing newline fails too.
@@ -292,5 +292,3 @@ def evaluate_suite(tables: dict[str, DataFrame], suite: dict[str, list[Rule]],
     return _union([evaluate_rules(name, tables[name], rules, parents, as_of)
                    for name, rules in suite.items() if name in tables])
 
-
-RAW_FEED_NAMES = {spec.table: spec for spec in FEEDS.values()}

@@ -21,15 +21,16 @@ _BUCKET = "_rank_bucket"
 
 
 def rank_desc(df: DataFrame, value: str, rank_col: str, partition_by: list[str] | None = None,
-              buckets: int | None = None) -> DataFrame:
+              buckets: int | None = None, materialize_input: bool = True) -> DataFrame:
     """Add ``rank_col`` = 1 + rows (in the same partition) with a strictly greater ``value``.
 
     Nulls rank after all values and tie with each other, as ``rank()`` over a
     descending, nulls-last order would give.  ``value`` must be numeric when
-    ``partition_by`` is empty.
+    ``partition_by`` is empty.  Pass ``materialize_input=False`` when
+    ``df`` is already cheap to recompute (for example read from a checkpoint).
     """
     parts = list(partition_by or [])
-    if not parts:
+    if not parts and materialize_input:
         # The bucket bounds need one pass over the data before the ranks can
         # be planned; materialise the input so that pass is not repeated.
         df = materialize(df)

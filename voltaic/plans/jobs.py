@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from voltaic.operators import analytics, marts, quality, reports, staging, validation
 from voltaic.operators import clustering, forecast, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
-from voltaic.operators.upsert import latest_raw_values
 from voltaic.plans import ingest
 from voltaic.plans.storage import table_folder, write_partitioned, write_table
 from voltaic.schemas import FEEDS, RAW_COLUMNS, RAW_TABLES

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from voltaic.operators.upsert import latest_per_key
-from voltaic.session import checkpoint_dir, output_dir
+from voltaic.session import materialize, output_dir
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -60,8 +60,8 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]
     """Upsert ``batch`` into the partitioned Parquet table at ``path``.
 
     Only partitions holding a batch key are read and rewritten.  The merged
-    rows are checkpointed to the shared checkpoint folder first, which cuts
-    the lineage to the files about to be replaced.
+    rows are first written to the shared checkpoint folder, which cuts the
+    lineage to the files about to be replaced.
     """
     latest = latest_per_key(batch, keys, order)
     if not path_exists(spark, path):
@@ -71,7 +71,6 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]
     touched = latest.select(partition_by).distinct()
     affected = stored.join(F.broadcast(touched), partition_by, "left_semi")
     kept = affected.join(latest.select(*keys), keys, "left_anti")
-    checkpoint_dir(spark)
-    merged = kept.unionByName(latest).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(latest))
     (merged.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,10 +65,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage).
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a small intermediate result feeds several actions, so the
-    upstream plan runs once instead of once per action.
+    Cuts the lineage where a small intermediate result feeds several
+    actions, so the upstream plan runs once instead of once per action (and
+    once, not twice, as an uncached ``checkpoint()`` would).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"voltaic-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
