@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows in Spark and DuckDB.
+"""Each query with DuckDB SQL gives the same rows in Spark and in DuckDB.
 
 Runs on the sf0.01 tables and on the odd tables (nulls, repeated rows and
 repeated keys).
@@ -15,7 +15,7 @@ SQL = oracle_queries()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_duckdb_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, data_dir)
     rows = df.collect()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.operators.joins import bounded_broadcast
+from voltaic.session import materialize
 from voltaic.schemas import RAW_COLUMNS, feed_for_table
 
 # A code is three capital ASCII letters; \z anchors at the very end, so a
@@ -228,12 +229,16 @@ def _missing(rule: Rule, cols: set[str]) -> bool:
 
 
 def evaluate_rules(dataset: str, df: DataFrame, rules: list[Rule],
-                   parents: dict[str, DataFrame] | None = None, as_of=None) -> DataFrame:
+                   parents: dict[str, DataFrame] | None = None, as_of=None,
+                   materialize_input: bool = True) -> DataFrame:
     """Evaluate declared rules on one table: ``dataset, check, column_name, failures, status``.
 
     Row-level rules share one aggregation; uniqueness, relationship and
-    freshness rules aggregate on their own.  A rule naming a column the
-    table lacks reports ``missing_column`` with null failures.
+    freshness rules aggregate on their own.  When several aggregations read
+    the table, it is first written once to the checkpoint folder so that
+    its plan (staging joins, shares) is not recomputed per rule.  A rule
+    naming a column the table lacks reports ``missing_column`` with null
+    failures.
     """
     spark = df.sparkSession
     cols = set(df.columns)
@@ -246,6 +251,12 @@ def evaluate_rules(dataset: str, df: DataFrame, rules: list[Rule],
             other_rules.append(r)
         else:
             row_rules.append(r)
+    if materialize_input and len(other_rules) + (1 if row_rules else 0) > 1:
+        needed = sorted({c for r in row_rules + other_rules
+                         for c in ([r.column] if r.column else []) + r.params.get("columns", [])
+                         + ([r.params["other"]] if "other" in r.params else [])
+                         + (["year", "month"] if r.check == "from_period" else [])})
+        df = materialize(df.select(*needed)) if needed else df
     frames = []
     if row_rules:
         agg = df.agg(*[F.count_if(_row_condition(r)).alias(f"c{i}") for i, r in enumerate(row_rules)])
