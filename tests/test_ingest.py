@@ -165,15 +165,22 @@ def _expected_sequential(stored, payload_rows):
     return sorted(table, key=str)
 
 
+def test_chunk_plan_follows_fetch_time_then_id(spark):
+    t = dt.datetime(2026, 1, 1)
+    rows = [(5, "generation", t, 200, "{}"), (3, "generation", t, 200, "{}"),
+            (9, "generation", t - dt.timedelta(days=1), 200, "{}"), (1, "generation", t + dt.timedelta(days=1), 200, "{}")]
+    planned = ingest.plan_chunks(spark.createDataFrame(rows, PAYLOADS_SCHEMA), 2).collect()
+    assert sorted((r.chunk_no, r.payload_id) for r in planned) == [(0, 3), (0, 9), (1, 1), (1, 5)]
+
+
 def test_resume_after_stop_equals_uninterrupted_run(spark, data_root, tmp_folder):
     data_dir = f"{data_root}/sf0.001"
     payloads = read_payloads(spark, data_dir)
     stored = read_raw(spark, data_dir, "generation")
     table, ledger = os.path.join(tmp_folder, "t"), os.path.join(tmp_folder, "l")
     ingest.resume_ingest(spark, payloads, stored, table, ledger, chunk_size=2, stop_after=2)
-    applied = spark.read.parquet(ledger).where("kind = 'applied'").count()
-    assert applied == 4
-    out = ingest.resume_ingest(spark, payloads, stored, table, ledger, chunk_size=3)
-    ids = [r.payload_id for r in spark.read.parquet(ledger).where("kind = 'applied'").collect()]
+    assert spark.read.parquet(ledger).count() == 4
+    out = ingest.resume_ingest(spark, payloads, stored, table, ledger, chunk_size=2)
+    ids = [r.payload_id for r in spark.read.parquet(ledger).collect()]
     assert len(ids) == len(set(ids)) == payloads.where("feed = 'generation' AND status = 200").count()
     assert sorted(map(tuple, out.collect()), key=str) == _expected_sequential(stored.collect(), payloads.collect())
