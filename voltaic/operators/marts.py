@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltaic.functions.co2 import DEFAULT_GRID_FACTOR, TONNES_PER_CAR, TONNES_PER_TREE, co2_avoided
 from voltaic.functions.dates import month_start
 from voltaic.functions.rounding import dec3, from_nano, nano_round3, round3, round_dec, to_nano
-from voltaic.operators.ranking import rank_desc
+from voltaic.operators.ranking import attach_rank, rank_table
 from voltaic.operators.staging import COUNTRY_COLS, category_sums, country_dim
 from voltaic.session import materialize
 
@@ -61,10 +61,12 @@ def country_ranking(production: DataFrame) -> DataFrame:
         F.round(nano_round3("_nano_production", "_months").cast("decimal(18,3)"), 2).cast("double")
         .alias("avg_monthly_production_gwh"),
         "total_production_gwh", "total_renewable_gwh")
-    # One row per country: checkpoint it once, and both ranks read from there.
+    # One row per country: checkpoint it once; both rank tables read from there.
     stats = materialize(stats)
-    ranked = rank_desc(stats, "avg_renewable_share_pct", "rank_renewable_share", materialize_input=False)
-    ranked = rank_desc(ranked, "total_renewable_gwh", "rank_total_renewable", materialize_input=False)
+    share_ranks = rank_table(stats, "avg_renewable_share_pct", "rank_renewable_share")
+    total_ranks = rank_table(stats, "total_renewable_gwh", "rank_total_renewable")
+    ranked = attach_rank(attach_rank(stats, share_ranks, "avg_renewable_share_pct", "rank_renewable_share"),
+                         total_ranks, "total_renewable_gwh", "rank_total_renewable")
     return ranked.select(*COUNTRY_COLS, "avg_renewable_share_pct", "avg_monthly_production_gwh",
                          "total_production_gwh", "total_renewable_gwh",
                          "rank_renewable_share", "rank_total_renewable")

@@ -61,7 +61,7 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int | None =
     proj = materialize(unit.withColumn("t", _dot(F.col("u"), F.array(*[F.lit(v) for v in p]))))
     if buckets is None:
         n = proj.count()
-        buckets = int(min(max_buckets, max(8, -(-n // bucket_rows))))
+        buckets = 1 if n <= bucket_rows else int(min(max_buckets, -(-n // bucket_rows)))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(proj.approxQuantile("t", probs, 0.001))) if probs else []
     arr = F.array(*[F.lit(b) for b in bounds]) if bounds else None

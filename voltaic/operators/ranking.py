@@ -15,25 +15,26 @@ from pyspark.sql import functions as F
 
 from voltaic.session import materialize
 
+# Up to this many rows one bucket (one task) ranks them all; beyond it the
+# values are cut at approximate quantiles.
+SINGLE_BUCKET_ROWS_KEY = "voltaic.rank.singleBucketRows"
+DEFAULT_SINGLE_BUCKET_ROWS = 200_000
 _CNT = "_rank_count"
 _BEFORE = "_rank_before"
 _BUCKET = "_rank_bucket"
 
 
-def rank_desc(df: DataFrame, value: str, rank_col: str, partition_by: list[str] | None = None,
-              buckets: int | None = None, materialize_input: bool = True) -> DataFrame:
-    """Add ``rank_col`` = 1 + rows (in the same partition) with a strictly greater ``value``.
+def rank_table(df: DataFrame, value: str, rank_col: str, partition_by: list[str] | None = None,
+               buckets: int | None = None) -> DataFrame:
+    """One row per (partition, distinct ``value``): ``rank_col`` = 1 + rows with a greater value.
 
     Nulls rank after all values and tie with each other, as ``rank()`` over a
     descending, nulls-last order would give.  ``value`` must be numeric when
-    ``partition_by`` is empty.  Pass ``materialize_input=False`` when
-    ``df`` is already cheap to recompute (for example read from a checkpoint).
+    ``partition_by`` is empty.  ``df`` should be cheap to recompute (for
+    example read from a checkpoint): without partitions it is read twice,
+    once for the bucket bounds.
     """
     parts = list(partition_by or [])
-    if not parts and materialize_input:
-        # The bucket bounds need one pass over the data before the ranks can
-        # be planned; materialise the input so that pass is not repeated.
-        df = materialize(df)
     counts = df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias(_CNT))
     order = F.col(value).desc_nulls_last()
     if parts:
@@ -41,7 +42,11 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, partition_by: list[str]
              .rowsBetween(Window.unboundedPreceding, -1))
         ranks = counts.withColumn(_BEFORE, F.coalesce(F.sum(_CNT).over(w), F.lit(0)))
     else:
-        n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        limit = int(df.sparkSession.conf.get(SINGLE_BUCKET_ROWS_KEY, str(DEFAULT_SINGLE_BUCKET_ROWS)))
+        if buckets is None and df.limit(limit + 1).count() <= limit:
+            n = 1
+        else:
+            n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         probs = [i / n for i in range(1, n)]
         bounds = sorted(set(counts.where(F.col(value).isNotNull())
                             .approxQuantile(value, probs, 0.001))) if probs else []
@@ -62,10 +67,31 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, partition_by: list[str]
         ranks = (bucketed.withColumn("_local", F.coalesce(F.sum(_CNT).over(local), F.lit(0)))
                  .join(F.broadcast(offsets.select(_BUCKET, "_offset")), _BUCKET)
                  .withColumn(_BEFORE, F.col("_offset") + F.col("_local")))
+    return ranks.select(*parts, value, (F.col(_BEFORE) + 1).cast("long").alias(rank_col))
+
+
+def attach_rank(df: DataFrame, ranks: DataFrame, value: str, rank_col: str,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Join a ``rank_table`` back to the rows it was computed from (nulls match nulls)."""
+    parts = list(partition_by or [])
     aliases = [f"_rank_p{i}" for i in range(len(parts))]
     ranks = ranks.select(*[F.col(p).alias(a) for p, a in zip(parts, aliases)],
-                         F.col(value).alias("_rank_v"),
-                         (F.col(_BEFORE) + 1).cast("long").alias(rank_col))
+                         F.col(value).alias("_rank_v"), rank_col)
     cond = [F.col(p) == F.col(a) for p, a in zip(parts, aliases)]
     cond.append(F.col(value).eqNullSafe(F.col("_rank_v")))
     return df.join(ranks, cond, "inner").drop(*aliases, "_rank_v")
+
+
+def rank_desc(df: DataFrame, value: str, rank_col: str, partition_by: list[str] | None = None,
+              buckets: int | None = None, materialize_input: bool = True) -> DataFrame:
+    """Add ``rank_col`` = 1 + rows (in the same partition) with a strictly greater ``value``.
+
+    Nulls rank after all values and tie with each other.  Without partition
+    columns the input is first materialised (unless ``materialize_input`` is
+    false because it is already cheap to recompute), since the bucket
+    bounds need a pass over it before the ranks can be planned.
+    """
+    if not partition_by and materialize_input:
+        df = materialize(df)
+    return attach_rank(df, rank_table(df, value, rank_col, partition_by, buckets), value, rank_col,
+                       partition_by)
