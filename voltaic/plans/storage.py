@@ -1,6 +1,6 @@
 """Table sinks: whole-table replacement and partition-level merges.
 
-Marts are replaced whole with ``saveAsTable`` in the session catalog.  Raw
+Marts are replaced whole as Parquet folders under the output folder.  Raw
 feed tables are Parquet folders partitioned by ``year``; an upsert rewrites
 only the years its batch touches (dynamic partition overwrite).  Because
 ``year`` is part of every key, a row never moves between partitions.
@@ -19,12 +19,23 @@ from voltaic.session import materialize, output_dir
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Replace the stored table ``name`` with ``df``; return it, also as a temporary view.
+
+    Tables are Parquet folders under the output folder (``tables/<name>``),
+    replaced by path, so a new session can replace a table an earlier one
+    wrote without a shared catalog.
+    """
+    spark = df.sparkSession
+    path = table_folder(spark, "tables", name)
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.parquet(path)
+    stored = spark.read.parquet(path)
+    if partition_by:
+        stored = stored.select(*df.columns)
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
