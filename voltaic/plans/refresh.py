@@ -42,11 +42,14 @@ def refresh(spark: SparkSession, data_dir: str, as_of=None, folder: str | None =
     inputs = Inputs(spark, data_dir, raw_paths=raw_paths)
     views = {STAGE_NAMES[f]: create_view(inputs.stage(f), STAGE_NAMES[f]) for f in FEEDS}
     views["renewable_share"] = create_view(inputs.share(), "renewable_share")
-    stored = {"production_summary": write_table(inputs.production(), "production_summary")}
-    stored["country_ranking"] = write_table(marts.country_ranking(stored["production_summary"]), "country_ranking")
-    stored["co2_savings"] = write_table(marts.co2_savings(stored["production_summary"]), "co2_savings")
+    marts_dir = os.path.join(folder, "tables")
+    stored = {"production_summary": write_table(inputs.production(), "production_summary", folder=marts_dir)}
+    stored["country_ranking"] = write_table(marts.country_ranking(stored["production_summary"]),
+                                            "country_ranking", folder=marts_dir)
+    stored["co2_savings"] = write_table(marts.co2_savings(stored["production_summary"]), "co2_savings",
+                                        folder=marts_dir)
     for name in MART_NAMES[3:]:
-        stored[name] = write_table(inputs.mart(name), name)
+        stored[name] = write_table(inputs.mart(name), name, folder=marts_dir)
     as_of = as_of or inputs.load_date()
     tables = {**views, **stored}
     parents = {"countries": countries, "energy_sources": sources}

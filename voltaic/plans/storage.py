@@ -18,15 +18,16 @@ from voltaic.operators.upsert import latest_per_key
 from voltaic.session import materialize, output_dir
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                folder: str | None = None) -> DataFrame:
     """Replace the stored table ``name`` with ``df``; return it, also as a temporary view.
 
-    Tables are Parquet folders under the output folder (``tables/<name>``),
-    replaced by path, so a new session can replace a table an earlier one
-    wrote without a shared catalog.
+    Tables are Parquet folders under ``folder`` (default: ``tables`` under
+    the output folder), replaced by path, so a new session can replace a
+    table an earlier one wrote without a shared catalog.
     """
     spark = df.sparkSession
-    path = table_folder(spark, "tables", name)
+    path = os.path.join(folder, name) if folder else table_folder(spark, "tables", name)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
