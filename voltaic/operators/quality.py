@@ -298,8 +298,18 @@ def evaluate_rules(dataset: str, df: DataFrame, rules: list[Rule],
 
 
 def evaluate_suite(tables: dict[str, DataFrame], suite: dict[str, list[Rule]],
-                   parents: dict[str, DataFrame] | None = None, as_of=None) -> DataFrame:
-    """Evaluate a rule set over many tables into one report."""
-    return _union([evaluate_rules(name, tables[name], rules, parents, as_of)
+                   parents: dict[str, DataFrame] | None = None, as_of=None,
+                   materialize_tables: set[str] | None = None) -> DataFrame:
+    """Evaluate a rule set over many tables into one report.
+
+    Only the tables named in ``materialize_tables`` are written once before
+    their rules run; pass the row-level pipelines there and leave out plain
+    scans and small aggregates, which are cheaper to read again.
+    """
+    keep = materialize_tables or set()
+    # Each table's report is a few rows: store it, so the final union stays a
+    # small plan instead of one tree holding every table's pipeline.
+    return _union([materialize(evaluate_rules(name, tables[name], rules, parents, as_of,
+                                              materialize_input=name in keep))
                    for name, rules in suite.items() if name in tables])
 

@@ -418,14 +418,15 @@ def model_test_report(spark, data_dir, as_of=None):
     """The declared test suite over the staged feeds and marts: failures per test."""
     i = Inputs(spark, data_dir)
     parents = {"countries": i.countries, "energy_sources": i.sources}
-    return quality.evaluate_suite(_model_tables(i), MODEL_TESTS, parents, as_of or i.load_date())
+    return quality.evaluate_suite(_model_tables(i), MODEL_TESTS, parents, as_of or i.load_date(),
+                                  materialize_tables=set(STAGE_NAMES.values()))
 
 
 def contract_report(spark, data_dir):
     """The eighteen column contracts over raw, staged and mart tables."""
     i = Inputs(spark, data_dir)
     tables = {**i.raw_tables(), **_model_tables(i)}
-    return quality.evaluate_suite(tables, CONTRACTS)
+    return quality.evaluate_suite(tables, CONTRACTS, materialize_tables=set(STAGE_NAMES.values()))
 
 
 def record_validation(spark, data_dir):

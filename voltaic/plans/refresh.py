@@ -20,6 +20,7 @@ from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
 from voltaic.plans.ingest import ingest_feed
 from voltaic.plans.storage import create_view, table_folder, write_partitioned, write_table
 from voltaic.schemas import FEEDS
+from voltaic.session import materialize
 from voltaic.sources.tables import load_dimensions, read_countries, read_energy_sources, read_payloads, read_raw
 
 MART_NAMES = ["production_summary", "country_ranking", "co2_savings", "capacity_summary",
@@ -42,6 +43,8 @@ def refresh(spark: SparkSession, data_dir: str, as_of=None, folder: str | None =
     inputs = Inputs(spark, data_dir, raw_paths=raw_paths)
     views = {STAGE_NAMES[f]: create_view(inputs.stage(f), STAGE_NAMES[f]) for f in FEEDS}
     views["renewable_share"] = create_view(inputs.share(), "renewable_share")
+    # Both check suites read the staged views: write each once for them.
+    checked = {name: materialize(df) for name, df in views.items()}
     marts_dir = os.path.join(folder, "tables")
     stored = {"production_summary": write_table(inputs.production(), "production_summary", folder=marts_dir)}
     stored["country_ranking"] = write_table(marts.country_ranking(stored["production_summary"]),
@@ -51,7 +54,7 @@ def refresh(spark: SparkSession, data_dir: str, as_of=None, folder: str | None =
     for name in MART_NAMES[3:]:
         stored[name] = write_table(inputs.mart(name), name, folder=marts_dir)
     as_of = as_of or inputs.load_date()
-    tables = {**views, **stored}
+    tables = {**checked, **stored}
     parents = {"countries": countries, "energy_sources": sources}
     model = quality.evaluate_suite(tables, MODEL_TESTS, parents, as_of)
     contracts = quality.evaluate_suite({**inputs.raw_tables(), **tables}, CONTRACTS)
