@@ -68,3 +68,14 @@ def test_ingest_stream_keeps_latest_response_per_key(spark, data_root, tmp_folde
     want = [tuple(r) for r in stored.collect() if (r.country_code, r.series_name, r.year, r.month) not in chosen]
     want += [r[1:] for r in chosen.values()]
     assert rows(out.select(*RAW_COLUMNS)) == sorted(want, key=str)
+
+
+def test_continuous_freshness_stream_starts_and_stops(spark, data_root, tmp_folder):
+    from voltaic.sources.tables import table_path
+    from voltaic.streaming.freshness import start_freshness_stream
+    query = start_freshness_stream(spark, table_path(f"{data_root}/sf0.001", "feed_payloads"), tmp_folder)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(os.path.join(tmp_folder, "freshness")).count() > 0

@@ -21,6 +21,15 @@ def freshness_updates(payload_stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"))
 
 
+def start_freshness_stream(spark: SparkSession, payloads_path: str, folder: str,
+                           max_files_per_trigger: int | None = None):
+    """Start the stream continuously; the table under ``folder``/freshness stays current."""
+    stream = read_stream(spark, payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
+    return merge_sink(freshness_updates(stream), os.path.join(folder, "freshness"),
+                      os.path.join(folder, "checkpoint"), ["feed", "country_code"], "feed",
+                      order=["last_seen"], available_now=False)
+
+
 def run_freshness_stream(spark: SparkSession, payloads_path: str, folder: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Process the available responses, then return the freshness table."""

@@ -31,6 +31,18 @@ def latest_record_updates(payload_stream: DataFrame, feed: str = "generation") -
     ).select(*RAW_COLUMNS)
 
 
+def start_ingest_stream(spark: SparkSession, payloads_path: str, stored: DataFrame, folder: str,
+                        feed: str = "generation", max_files_per_trigger: int | None = None):
+    """Start the continuous upsert; the raw table under ``folder``/table stays current."""
+    spec = FEEDS[feed]
+    table = os.path.join(folder, "table")
+    if not path_exists(spark, table):
+        write_partitioned(stored.select(*RAW_COLUMNS), table)
+    stream = read_stream(spark, payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
+    return merge_sink(latest_record_updates(stream, feed), table, os.path.join(folder, "checkpoint"),
+                      spec.key, "year", order=["fetched_at", "value"], available_now=False)
+
+
 def run_ingest_stream(spark: SparkSession, payloads_path: str, stored: DataFrame, folder: str,
                       feed: str = "generation", max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the available responses into the raw table kept in ``folder``; return the table.
