@@ -108,6 +108,25 @@ def capacity_factor(generation_sums: DataFrame, capacity_sums: DataFrame) -> Dat
         F.col("generation_twh") * F.lit(1e6) / (F.col("capacity_gw") * F.col("hours")) * F.lit(100.0)))
 
 
+def implied_emission_factors(generation_sums: DataFrame, emissions_sums: DataFrame,
+                             grid_factor: float = 0.45) -> DataFrame:
+    """Emissions over generation per country, source and month, in tonnes CO2 per MWh.
+
+    MtCO2 per TWh equals tonnes per MWh.  ``factor_vs_grid`` compares the
+    source's own factor with the flat grid factor the CO2 marts assume;
+    both are null when generation is not positive.
+    """
+    g = generation_sums.select("country_code", F.col("series_name").alias("source_series"), "category",
+                               "period", F.col("value").alias("generation_twh"))
+    e = emissions_sums.select("country_code", F.col("series_name").alias("source_series"), "period",
+                              F.col("value").alias("emissions_mtco2"))
+    out = g.join(e, ["country_code", "source_series", "period"])
+    factor = F.when(F.col("generation_twh") > 0, F.col("emissions_mtco2") / F.col("generation_twh"))
+    return out.select("country_code", "source_series", "category", "period", "generation_twh",
+                      "emissions_mtco2", factor.alias("tco2_per_mwh"),
+                      (factor / F.lit(float(grid_factor))).alias("factor_vs_grid"))
+
+
 def implied_intensity_gap(emissions: DataFrame, share: DataFrame, intensity: DataFrame) -> DataFrame:
     """Reported carbon intensity against emissions over generation, per country and month."""
     e = emissions.select("country_code", "year_month", "total_emissions_mtco2")

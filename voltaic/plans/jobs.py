@@ -261,6 +261,12 @@ def implied_intensity_gap(spark, data_dir):
     return analytics.implied_intensity_gap(i.mart("emissions_summary"), i.share(), i.mart("intensity_summary"))
 
 
+def implied_emission_factors(spark, data_dir):
+    """Emissions over generation per country, source and month (tCO2/MWh)."""
+    i = Inputs(spark, data_dir)
+    return analytics.implied_emission_factors(i.source_sums("generation"), i.source_sums("emissions"))
+
+
 def demand_generation_balance(spark, data_dir):
     """Demand minus generation per country and month."""
     i = Inputs(spark, data_dir)
