@@ -114,3 +114,13 @@ def test_schema_validation_statuses(spark):
     assert out["value"] == ("double", 1, "pass")
     assert out["fetched_at"][2] == "pass"
     assert "extra" not in out
+
+
+def test_freshness_clock_from_session_setting(spark, data_root):
+    from voltaic.plans import jobs
+    spark.conf.set("voltaic.freshness.asOf", "2000-01-31")
+    try:
+        out = jobs.check_freshness(spark, f"{data_root}/sf0.001").collect()
+    finally:
+        spark.conf.unset("voltaic.freshness.asOf")
+    assert all(r.latest_period is None or r.latest_period <= dt.date(2000, 1, 31) for r in out)

@@ -107,7 +107,10 @@ class Inputs:
         raise KeyError(name)
 
     def load_date(self) -> dt.date:
-        """Date of the latest fetch in the raw generation table: the data's own clock."""
+        """The freshness clock: ``voltaic.freshness.asOf`` when set, else the latest raw generation fetch date."""
+        configured = self.spark.conf.get("voltaic.freshness.asOf", None)
+        if configured:
+            return dt.date.fromisoformat(configured)
         value = self.raw("generation").agg(F.max("fetched_at")).first()[0]
         return value.date() if value is not None else dt.date.today()
 
