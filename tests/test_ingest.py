@@ -184,3 +184,23 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, data_root, tmp_folder
     ids = [r.payload_id for r in spark.read.parquet(ledger).collect()]
     assert len(ids) == len(set(ids)) == payloads.where("feed = 'generation' AND status = 200").count()
     assert sorted(map(tuple, out.collect()), key=str) == _expected_sequential(stored.collect(), payloads.collect())
+
+
+def test_schema_evolution_adds_new_fields_as_columns(spark):
+    # Made-up response whose records carry an extra "unit" key.
+    p = _payloads(spark, ['{"data": [{"entity": "A", "entity_code": "AAA", "date": "2024-01", "series": "Solar",'
+                          ' "generation_twh": 1.0, "unit": "TWh"}]}'])
+    stored = spark.createDataFrame([("BBB", "B", 2024, 1, "Wind", 2.0, False, dt.datetime(2025, 1, 1))],
+                                   "country_code string, country_name string, year int, month int, "
+                                   "series_name string, value double, is_aggregate_series boolean, "
+                                   "fetched_at timestamp_ntz")
+    out = ingest.evolve_append(stored, p)
+    assert out.columns == [*RAW_COLUMNS, "unit"]
+    assert sorted((r.country_code, r.unit) for r in out.collect()) == [("AAA", "TWh"), ("BBB", None)]
+
+
+def test_command_line_lists_every_job():
+    from voltaic.__main__ import available
+    names = available()
+    assert {"country_ranking", "ingest_generation", "refresh_all", "implied_emission_factors"} <= set(names)
+    assert "Inputs" not in names
