@@ -164,3 +164,14 @@ def test_upsert_ties_prefer_greatest_value_null_lowest(spark):
     batch = spark.createDataFrame([("A", None, t), ("A", 5.0, t), ("A", -7.0, t)],
                                   "k string, value double, fetched_at timestamp_ntz")
     assert [r.value for r in upsert(stored, batch, ["k"]).collect()] == [5.0]
+
+
+def test_ntz_micros_ignores_the_session_zone(spark):
+    from voltaic.functions.dates import ntz_micros
+    t = dt.datetime(2026, 3, 8, 2, 30, 0, 123456)  # inside a DST gap in some zones
+    df = spark.createDataFrame([(t,)], "t timestamp_ntz")
+    want = int((t - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000 + 123456
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert df.select(ntz_micros("t")).first()[0] == want
+    spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -13,6 +13,15 @@ def month_start(year="year", month="month") -> Column:
     return F.make_date(y, m, F.lit(1))
 
 
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without zone, independent of the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01")).cast("long")
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return (days * 86_400_000_000 + seconds.cast("long") * 1_000_000
+            + F.date_format(c, "SSSSSS").cast("long"))
+
+
 def year_month_parts(date_text) -> tuple[Column, Column]:
     """Year and month from the first two '-'-separated parts of a date text.
 
