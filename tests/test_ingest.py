@@ -204,3 +204,12 @@ def test_command_line_lists_every_job():
     names = available()
     assert {"country_ranking", "ingest_generation", "refresh_all", "implied_emission_factors"} <= set(names)
     assert "Inputs" not in names
+
+
+def test_spread_only_when_fewer_splits_than_cores(spark):
+    from voltaic.sources.payloads import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = _payloads(spark, ['{"data": []}'] * 3).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = _payloads(spark, ['{"data": []}'] * 3).repartition(cores + 2)
+    assert spread(many).rdd.getNumPartitions() == cores + 2
