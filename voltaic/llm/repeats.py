@@ -150,7 +150,10 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], cut(text, F.col(found)).alias(out))
 
 
-@F.arrow_udf("string")
-def kept_text(kept: pa.Array) -> pa.Array:
+def kept_text(kept: Column) -> Column:
     """The bytes left as text, without the halves of characters that a cut went through."""
-    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+    @F.arrow_udf("string")
+    def decode(kept: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+
+    return decode(kept)
