@@ -33,7 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 400 bytes and more that occur more than once."""
-    cut = cut_repeats(docs, min_bytes=400).withColumn("text", kept_text("cut.kept")).drop("cut")
+    cut = cut_repeats(docs, min_bytes=400).withColumn("text", kept_text(F.col("cut.kept"))).drop("cut")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
