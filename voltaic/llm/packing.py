@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataF
         encode = encoder(tokenizer).encode
         for batch in batches:
             row = 0
-            for texts in text_bytes.runs(batch["text"]):
+            for texts in text_bytes.runs(batch["text"], 4 << 20):
                 rows = []
                 for ids in encode(texts):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -34,7 +34,7 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def runs(column: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+def runs(column: pa.Array, most: int = 1 << 20) -> Iterator[pa.Array]:
     """Slices of a column of texts with at most ``most`` bytes each, or a single text."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, first = np.cumsum(sizes), 0

@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         encode, writer, path = encoder(tokenizer).encode, None, f"{folder}/{uuid.uuid4().hex}.zst"
         for batch in batches:
             row = 0
-            for texts in text_bytes.runs(batch["text"]):
+            for texts in text_bytes.runs(batch["text"], 4 << 20):
                 for ids in encode(texts):
                     writer = writer or FrameWriter(path)
                     writer.add(batch["doc_id"][row].as_py(), np.append(ids, np.uint32(end_id)))
