@@ -119,3 +119,29 @@ def test_approx_distinct_keys_close_to_exact(spark, data_root):
         F.count_distinct(F.struct("series_name", "year", "month")).alias("n")).collect()}
     bad = [c for c in exact if abs(got[c] - exact[c]) > 0.05 * exact[c]]
     assert len(bad) <= max(1, int(0.05 * len(exact)))
+
+
+def test_forecast_covers_every_month_from_the_whole_history(spark):
+    """March was reported only long ago and June never; both still get a forecast."""
+    import datetime as dt
+
+    from voltaic.operators.forecast import forecast_demand
+
+    rows = [("AAA", dt.date(2015, 3, 1), 5.0)] + [("AAA", dt.date(year, month, 1), 10.0)
+                                                  for year in (2020, 2021, 2022, 2023) for month in range(1, 13) if month not in (3, 6)]
+    demand = spark.createDataFrame(rows, "country_code string, year_month date, total_demand_gwh double")
+    found = {r.forecast_month.month: r for r in forecast_demand(demand).collect()}
+    assert sorted(found) == list(range(1, 13)) and found[1].n_history == 41
+    assert abs(found[3].forecast_twh - 5.0) < 1e-9 and 9.9 < found[6].forecast_twh <= 10.0
+
+
+def test_all_time_sums_have_no_upper_limit(spark):
+    """Two months of ten billion TWh each, past what 64-bit nano units hold."""
+    import datetime as dt
+
+    from voltaic.operators.marts import country_ranking
+
+    rows = [("AAA", "A", "R", dt.date(2020, month, 1), 1e10, 1e10, 50.0) for month in (1, 2)]
+    production = spark.createDataFrame(rows, "country_code string, country_name string, region string, year_month date, "
+                                             "total_production_gwh double, total_renewable_gwh double, renewable_share_pct double")
+    assert country_ranking(production).first().total_production_gwh == 2e10

@@ -2,13 +2,13 @@
 
 import datetime as dt
 import json
-import os
 
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from voltaic.plans import ingest
+from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import FEEDS, PAYLOADS_SCHEMA, RAW_COLUMNS
 from voltaic.sources.payloads import flatten_payload_records, normalise_records
 from voltaic.sources.tables import read_payloads, read_raw
@@ -173,17 +173,34 @@ def test_chunk_plan_follows_fetch_time_then_id(spark):
     assert sorted((r.chunk_no, r.payload_id) for r in planned) == [(0, 3), (0, 9), (1, 1), (1, 5)]
 
 
-def test_resume_after_stop_equals_uninterrupted_run(spark, data_root, tmp_folder):
+@pytest.mark.parametrize("stop", ["between", "before the commit", "after the commit"])
+def test_resume_after_stop_equals_uninterrupted_run(spark, data_root, tmp_folder, monkeypatch, stop):
+    """Responses that land after the first call are picked up too."""
     data_dir = f"{data_root}/sf0.001"
-    payloads = read_payloads(spark, data_dir)
-    stored = read_raw(spark, data_dir, "generation")
-    table, ledger = os.path.join(tmp_folder, "t"), os.path.join(tmp_folder, "l")
-    ingest.resume_ingest(spark, payloads, stored, table, ledger, chunk_size=2, stop_after=2)
-    assert spark.read.parquet(ledger).count() == 4
-    out = ingest.resume_ingest(spark, payloads, stored, table, ledger, chunk_size=2)
-    ids = [r.payload_id for r in spark.read.parquet(ledger).collect()]
+    payloads, stored = read_payloads(spark, data_dir), read_raw(spark, data_dir, "generation")
+    first = payloads.where("payload_id % 3 <> 0")
+    publish = VersionedTable._publish
+
+    def stopped(self, record):
+        if record["number"] == 2:
+            if stop == "after the commit":
+                publish(self, record)
+            raise KeyboardInterrupt
+        publish(self, record)
+
+    if stop == "between":
+        ingest.resume_ingest(spark, first, stored, tmp_folder, chunk_size=2, stop_after=2)
+    else:
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(VersionedTable, "_publish", stopped)
+            ingest.resume_ingest(spark, first, stored, tmp_folder, chunk_size=2)
+    assert VersionedTable(spark, tmp_folder).applied().count() == (2 if stop == "before the commit" else 4)
+    ingest.resume_ingest(spark, first, stored, tmp_folder, chunk_size=4)
+    out = ingest.resume_ingest(spark, payloads, stored, tmp_folder)
+    ids = [r.payload_id for r in VersionedTable(spark, tmp_folder).applied().collect()]
     assert len(ids) == len(set(ids)) == payloads.where("feed = 'generation' AND status = 200").count()
-    assert sorted(map(tuple, out.collect()), key=str) == _expected_sequential(stored.collect(), payloads.collect())
+    between = _expected_sequential(stored.collect(), first.collect())
+    assert sorted(map(tuple, out.collect()), key=str) == _expected_sequential(between, payloads.where("payload_id % 3 = 0").collect())
 
 
 def test_schema_evolution_adds_new_fields_as_columns(spark):

@@ -75,7 +75,7 @@ def test_evaluator_reports_missing_columns_and_failures(spark):
            for r in evaluate_rules("t", df, rules, {"p": parent}).collect()}
     assert out[("not_null", "country_code")] == (1, "fail")
     assert out[("at_least", "v")] == (1, "fail")
-    assert out[("unique", "country_code")] == (2, "fail")
+    assert out[("unique", "country_code")] == (1, "fail")
     assert out[("relationship", "country_code")] == (2, "fail")
     assert out[("not_null", "nope")] == (None, "missing_column")
     assert out[("row_count", None)] == (0, "pass")

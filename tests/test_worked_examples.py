@@ -11,20 +11,20 @@ from voltaic.operators.upsert import upsert
 from voltaic.schemas import RAW_SCHEMA
 
 # Invented dimension rows and raw rows for the example.
-COUNTRIES = [("DEU", "Germany", "Western Europe"), ("FRA", "France", "Western Europe"),
-             ("NLD", "Netherlands", "Western Europe"), ("DNK", "Denmark", "Northern Europe"),
-             ("NOR", "Norway", "Northern Europe"), ("ESP", "Spain", "Southern Europe")]
-SOURCES = [("Bioenergy", "renewable"), ("Hydro", "renewable"), ("Other Renewables", "renewable"),
-           ("Solar", "renewable"), ("Wind", "renewable"), ("Coal", "fossil"), ("Gas", "fossil"),
-           ("Other Fossil", "fossil"), ("Nuclear", "nuclear")]
+COUNTRIES = [("DAV", "Davenia", "Low Coast"), ("FEN", "Fenmark", "Low Coast"),
+             ("NAL", "Nalland", "Low Coast"), ("DOR", "Dorrin", "High Coast"),
+             ("NYR", "Nyrholm", "High Coast"), ("ELM", "Elmora", "Inland")]
+SOURCES = [("Straw", "renewable"), ("River", "renewable"), ("Other Green", "renewable"),
+           ("Sunlight", "renewable"), ("Wind", "renewable"), ("Lignite", "fossil"), ("Methane", "fossil"),
+           ("Other Burnt", "fossil"), ("Fission", "nuclear")]
 T0 = dt.datetime(2024, 3, 1, 12, 0)
 RAW = [
-    ("DEU", 1, "Solar", 3.0, False), ("DEU", 1, "Wind", 15.0, False), ("DEU", 1, "Coal", 12.0, False),
-    ("DEU", 1, "Hydro", 30.0, True), ("DEU", 1, "Gas", None, False), ("DEU", 1, "Other fossil", 1.0, False),
-    ("DEU", 2, "Wind", 10.0, False), ("DEU", 2, "Coal", 20.0, False), ("DNK", 1, "Wind", 2.0, False),
-    ("ESP", 2, "Solar", 0.0, False), ("FRA", 2, "Nuclear", 30.0, False), ("FRA", 2, "Hydro", 10.0, False),
-    ("FRA", 2, "Wind", 4.0, None), ("NLD", 2, "Gas", 5.0, False), ("NOR", 2, "Hydro", 12.0, False),
-    ("USA", 2, "Solar", 9.0, False),
+    ("DAV", 1, "Sunlight", 3.0, False), ("DAV", 1, "Wind", 15.0, False), ("DAV", 1, "Lignite", 12.0, False),
+    ("DAV", 1, "River", 30.0, True), ("DAV", 1, "Methane", None, False), ("DAV", 1, "Other burnt", 1.0, False),
+    ("DAV", 2, "Wind", 10.0, False), ("DAV", 2, "Lignite", 20.0, False), ("DOR", 1, "Wind", 2.0, False),
+    ("ELM", 2, "Sunlight", 0.0, False), ("FEN", 2, "Fission", 30.0, False), ("FEN", 2, "River", 10.0, False),
+    ("FEN", 2, "Wind", 4.0, None), ("NAL", 2, "Methane", 5.0, False), ("NYR", 2, "River", 12.0, False),
+    ("UMB", 2, "Sunlight", 9.0, False),
 ]
 
 
@@ -42,15 +42,15 @@ def test_stage_generation_keeps_eleven_rows_with_shares(example):
     rows = staging.stage_generation(raw, countries, sources).collect()
     assert len(rows) == 11
     shares = {(r.country_code, r.period.month, r.source_series): r.share_of_generation_pct for r in rows}
-    assert shares[("DEU", 1, "Solar")] == 10.0
-    assert shares[("DEU", 1, "Wind")] == 50.0
-    assert shares[("DEU", 1, "Coal")] == 40.0
-    assert shares[("DEU", 2, "Wind")] == 33.33
-    assert shares[("DEU", 2, "Coal")] == 66.67
-    assert shares[("ESP", 2, "Solar")] == 0.0
-    first = [r for r in rows if (r.country_code, r.period.month, r.source_series) == ("DEU", 1, "Solar")][0]
-    assert first.id == "04c25956-ed0f-f7b1-6d3b-9c5d25ebebe9"
-    assert first.country_name == "Germany" and first.category == "renewable"
+    assert shares[("DAV", 1, "Sunlight")] == 10.0
+    assert shares[("DAV", 1, "Wind")] == 50.0
+    assert shares[("DAV", 1, "Lignite")] == 40.0
+    assert shares[("DAV", 2, "Wind")] == 33.33
+    assert shares[("DAV", 2, "Lignite")] == 66.67
+    assert shares[("ELM", 2, "Sunlight")] == 0.0
+    first = [r for r in rows if (r.country_code, r.period.month, r.source_series) == ("DAV", 1, "Sunlight")][0]
+    assert first.id == "41f8d77d-777c-b02c-bbba-21200c1bbd74"
+    assert first.country_name == "Davenia" and first.category == "renewable"
 
 
 def test_production_and_co2_marts(example):
@@ -58,19 +58,19 @@ def test_production_and_co2_marts(example):
     prod = marts.production_summary(staging.renewable_share(raw, countries, sources))
     got = {(r.country_code, r.year_month.month): r for r in prod.collect()}
     expected = {  # renewable, fossil, nuclear, total, share
-        ("DEU", 1): (18, 12, None, 30, 60.0), ("DEU", 2): (10, 20, None, 30, 33.33),
-        ("DNK", 1): (2, None, None, 2, 100.0), ("ESP", 2): (0, None, None, 0, 0.0),
-        ("FRA", 2): (10, None, 30, 40, 25.0), ("NLD", 2): (None, 5, None, 5, None),
-        ("NOR", 2): (12, None, None, 12, 100.0)}
+        ("DAV", 1): (18, 12, None, 30, 60.0), ("DAV", 2): (10, 20, None, 30, 33.33),
+        ("DOR", 1): (2, None, None, 2, 100.0), ("ELM", 2): (0, None, None, 0, 0.0),
+        ("FEN", 2): (10, None, 30, 40, 25.0), ("NAL", 2): (None, 5, None, 5, None),
+        ("NYR", 2): (12, None, None, 12, 100.0)}
     assert set(got) == set(expected)
     for key, (ren, fos, nuc, tot, share) in expected.items():
         r = got[key]
         assert (r.total_renewable_gwh, r.total_fossil_gwh, r.total_nuclear_gwh, r.total_production_gwh,
                 r.renewable_share_pct) == (ren, fos, nuc, tot, share), key
     co2 = {(r.country_code, r.year_month.month): r for r in marts.co2_savings(prod).collect()}
-    expected_co2 = {("DEU", 1): (8.1, 2, 386), ("DEU", 2): (4.5, 1, 214), ("DNK", 1): (0.9, 0, 43),
-                    ("ESP", 2): (0.0, 0, 0), ("FRA", 2): (4.5, 1, 214), ("NLD", 2): (None, None, None),
-                    ("NOR", 2): (5.4, 1, 257)}
+    expected_co2 = {("DAV", 1): (8.1, 2, 386), ("DAV", 2): (4.5, 1, 214), ("DOR", 1): (0.9, 0, 43),
+                    ("ELM", 2): (0.0, 0, 0), ("FEN", 2): (4.5, 1, 214), ("NAL", 2): (None, None, None),
+                    ("NYR", 2): (5.4, 1, 257)}
     for key, (tons, cars, trees) in expected_co2.items():
         r = co2[key]
         assert r.co2_avoided_tons == pytest.approx(tons) if tons is not None else r.co2_avoided_tons is None
@@ -81,9 +81,9 @@ def test_country_ranking(example):
     raw, countries, sources = example
     prod = marts.production_summary(staging.renewable_share(raw, countries, sources))
     got = {r.country_code: r for r in marts.country_ranking(prod).collect()}
-    expected = {"DNK": (100.0, 2, 2, 2, 1, 4), "NOR": (100.0, 12, 12, 12, 1, 2),
-                "DEU": (46.67, 30, 60, 28, 3, 1), "FRA": (25.0, 40, 40, 10, 4, 3),
-                "ESP": (0.0, 0, 0, 0, 5, 5), "NLD": (None, 5, 5, None, 6, 6)}
+    expected = {"DOR": (100.0, 2, 2, 2, 1, 4), "NYR": (100.0, 12, 12, 12, 1, 2),
+                "DAV": (46.67, 30, 60, 28, 3, 1), "FEN": (25.0, 40, 40, 10, 4, 3),
+                "ELM": (0.0, 0, 0, 0, 5, 5), "NAL": (None, 5, 5, None, 6, 6)}
     for code, exp in expected.items():
         r = got[code]
         assert (r.avg_renewable_share_pct, r.avg_monthly_production_gwh, r.total_production_gwh,
@@ -141,9 +141,9 @@ def test_labels_round_half_even_on_exact_binary_values(spark):
 
 def test_surrogate_id_null_part_gives_null(spark):
     row = spark.range(1).select(
-        surrogate_id(F.lit("DEU"), F.lit("Solar"), F.lit(2024), F.lit(1)).alias("a"),
-        surrogate_id(F.lit("DEU"), F.lit(None).cast("string"), F.lit(2024), F.lit(1)).alias("b")).first()
-    assert row.a == "04c25956-ed0f-f7b1-6d3b-9c5d25ebebe9" and row.b is None
+        surrogate_id(F.lit("DAV"), F.lit("Sunlight"), F.lit(2024), F.lit(1)).alias("a"),
+        surrogate_id(F.lit("DAV"), F.lit(None).cast("string"), F.lit(2024), F.lit(1)).alias("b")).first()
+    assert row.a == "41f8d77d-777c-b02c-bbba-21200c1bbd74" and row.b is None
 
 
 def test_upsert_replaces_keys_and_is_idempotent(spark):

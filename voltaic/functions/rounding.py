@@ -4,7 +4,8 @@ Measures are sums of values with a few decimals, and floating-point sums
 depend on the order rows are added in: 1.9915 may come out as
 1.9914999999999998, which then rounds to 1.991 instead of 1.992.  Sums are
 therefore taken over fixed-point integers in nano units (``to_nano``), which
-is exact, order-independent and stays a fast ``long`` aggregation; they
+is exact and order-independent.  Sums within a country-month stay a fast
+``long`` aggregation; sums over a country's whole history use ``sum_nano``.  They
 are turned back into the nearest double only for output.
 
 ``F.round(x, n)`` on a double rounds the shortest decimal text of the value,
@@ -39,6 +40,11 @@ def to_nano(x) -> Column:
     return F.round(_col(x) * F.lit(NANO), 0).cast("long")
 
 
+def sum_nano(x) -> Column:
+    """Exact sum of a measure in nano units, wide enough for any number of rows."""
+    return F.sum(F.round(_col(x) * F.lit(NANO), 0).cast("decimal(28,0)"))
+
+
 def from_nano(n) -> Column:
     """Nano units back to the nearest double."""
     return _col(n).cast("double") / F.lit(NANO)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.co2 import DEFAULT_GRID_FACTOR, TONNES_PER_CAR, TONNES_PER_TREE, co2_avoided
 from voltaic.functions.dates import month_start
-from voltaic.functions.rounding import dec3, from_nano, nano_round3, round3, round_dec, to_nano
+from voltaic.functions.rounding import dec3, from_nano, nano_round3, round3, round_dec, sum_nano
 from voltaic.operators.ranking import attach_rank, rank_table
 from voltaic.operators.staging import COUNTRY_COLS, category_sums, country_dim
 from voltaic.session import materialize
@@ -51,10 +51,10 @@ def country_ranking(production: DataFrame) -> DataFrame:
     """
     stats = production.groupBy(*COUNTRY_COLS).agg(
         F.avg(F.col("renewable_share_pct").cast("decimal(20,2)")).alias("_mean_share"),
-        F.sum(to_nano("total_production_gwh")).alias("_nano_production"),
+        sum_nano("total_production_gwh").alias("_nano_production"),
         F.count("total_production_gwh").alias("_months"),
-        from_nano(F.sum(to_nano("total_production_gwh"))).alias("total_production_gwh"),
-        from_nano(F.sum(to_nano("total_renewable_gwh"))).alias("total_renewable_gwh"))
+        from_nano(sum_nano("total_production_gwh")).alias("total_production_gwh"),
+        from_nano(sum_nano("total_renewable_gwh")).alias("total_renewable_gwh"))
     stats = stats.select(
         *COUNTRY_COLS,
         F.round(F.round("_mean_share", 3), 2).cast("double").alias("avg_renewable_share_pct"),
@@ -133,7 +133,7 @@ def _country_month(raw: DataFrame, aggs: list) -> DataFrame:
 def demand_summary(raw: DataFrame, countries: DataFrame, convert_units: bool = False) -> DataFrame:
     """Monthly demand per country: total and mean per row (TWh unless converted)."""
     k = 1000.0 if convert_units else 1.0
-    sums = _country_month(raw, [F.sum(to_nano("value")).alias("_nano"), F.count(F.lit(1)).alias("_n")])
+    sums = _country_month(raw, [sum_nano("value").alias("_nano"), F.count(F.lit(1)).alias("_n")])
     return _with_country(sums, countries, [
         (from_nano("_nano") * F.lit(k)).alias("total_demand_gwh"),
         (nano_round3("_nano", "_n") * F.lit(k)).alias("avg_monthly_demand_gwh")])
@@ -141,7 +141,7 @@ def demand_summary(raw: DataFrame, countries: DataFrame, convert_units: bool = F
 
 def intensity_summary(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Monthly carbon intensity per country: mean, minimum and maximum."""
-    sums = _country_month(raw, [F.sum(to_nano("value")).alias("_nano"), F.count(F.lit(1)).alias("_n"),
+    sums = _country_month(raw, [sum_nano("value").alias("_nano"), F.count(F.lit(1)).alias("_n"),
                                 F.min("value").alias("_min"), F.max("value").alias("_max")])
     return _with_country(sums, countries, [
         nano_round3("_nano", "_n").alias("avg_intensity_gco2_per_kwh"),

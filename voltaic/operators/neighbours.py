@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.rounding import from_nano, to_nano
+from voltaic.functions.rounding import from_nano, sum_nano
 from voltaic.session import materialize
 
 _EPS = 1e-9
@@ -42,7 +42,7 @@ def mix_similarity_neighbours(sums: DataFrame, k: int = 3, buckets: int | None =
     grow linearly with the number of countries.
     """
     per_source = materialize(sums.groupBy("country_code", "series_name").agg(
-        from_nano(F.sum(to_nano("value"))).alias("v")))
+        from_nano(sum_nano("value")).alias("v")))
     codes = sorted(r[0] for r in per_source.select("series_name").distinct().collect())
     wide = per_source.groupBy("country_code").pivot("series_name", codes).agg(F.first("v"))
     raw = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double") for c in codes])

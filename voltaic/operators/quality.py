@@ -269,10 +269,10 @@ def evaluate_rules(dataset: str, df: DataFrame, rules: list[Rule],
             failures = df.agg(F.when(F.count(F.lit(1)) > 0, 0).otherwise(1).cast("long").alias("failures"))
         elif r.check == "unique":
             failures = (df.where(F.col(r.column).isNotNull()).groupBy(r.column).count()
-                        .where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("failures")))
+                        .where("count > 1").agg(F.count(F.lit(1)).alias("failures")))
         elif r.check == "unique_combination":
             failures = (df.groupBy(*r.params["columns"]).count().where("count > 1")
-                        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("failures")))
+                        .agg(F.count(F.lit(1)).alias("failures")))
         elif r.check == "relationship":
             parent = parents[r.params["parent"]].select(F.col(r.params["field"]).alias("_v")).distinct()
             values = (df.where(F.col(r.column).isNotNull()).groupBy(F.col(r.column).alias("_v"))

@@ -9,8 +9,8 @@ replace a stored table write it under the session's output folder (see
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,12 +112,14 @@ class Inputs:
         if configured:
             return dt.date.fromisoformat(configured)
         value = self.raw("generation").agg(F.max("fetched_at")).first()[0]
-        return value.date() if value is not None else dt.date.today()
+        if value is None:
+            raise ValueError("raw_monthly_generation is empty: set voltaic.freshness.asOf to the date to check against")
+        return value.date()
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a stateful job, under the output folder."""
-    return table_folder(spark, "runs", job, uuid.uuid4().hex)
+def _state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where a stateful job over ``data_dir`` keeps its state between calls."""
+    return table_folder(spark, "state", job, hashlib.md5(data_dir.rstrip("/").encode()).hexdigest())
 
 
 # -- staging -----------------------------------------------------------------
@@ -521,19 +523,18 @@ def schema_evolution_append(spark, data_dir):
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def resume_ingest_after_stop(spark, data_dir, state_dir=None, chunk_size: int = 8):
-    """Apply landed generation responses in arrival order with a durable ledger."""
+def resume_ingest_after_stop(spark, data_dir, state_dir=None, chunk_size: int = 500):
+    """Apply landed generation responses in arrival order, going on where an earlier call stopped."""
     i = Inputs(spark, data_dir)
-    folder = state_dir or _run_folder(spark, "resume_ingest")
-    return ingest.resume_ingest(spark, i.payloads, i.raw("generation"), os.path.join(folder, "table"),
-                                os.path.join(folder, "ledger"), chunk_size=chunk_size)
+    folder = state_dir or _state_folder(spark, "resume_ingest", data_dir)
+    return ingest.resume_ingest(spark, i.payloads, i.raw("generation"), folder, chunk_size=chunk_size)
 
 
 def streaming_production_summary(spark, data_dir, state_dir=None):
     """The production mart kept current from raw generation read as a stream."""
     from voltaic.sources.tables import table_path
     i = Inputs(spark, data_dir)
-    folder = state_dir or _run_folder(spark, "streaming_production_summary")
+    folder = state_dir or _state_folder(spark, "streaming_production_summary", data_dir)
     return production.run_production_stream(spark, table_path(data_dir, "raw_monthly_generation"),
                                             i.countries, i.sources, folder)
 
@@ -541,7 +542,7 @@ def streaming_production_summary(spark, data_dir, state_dir=None):
 def streaming_freshness_monitor(spark, data_dir, state_dir=None):
     """Latest month per feed and country, tracked as responses land."""
     from voltaic.sources.tables import table_path
-    folder = state_dir or _run_folder(spark, "streaming_freshness_monitor")
+    folder = state_dir or _state_folder(spark, "streaming_freshness_monitor", data_dir)
     return freshness.run_freshness_stream(spark, table_path(data_dir, "feed_payloads"), folder)
 
 
@@ -549,7 +550,7 @@ def streaming_ingest_generation(spark, data_dir, state_dir=None):
     """Generation records upserted continuously as responses land."""
     from voltaic.sources.tables import table_path
     i = Inputs(spark, data_dir)
-    folder = state_dir or _run_folder(spark, "streaming_ingest_generation")
+    folder = state_dir or _state_folder(spark, "streaming_ingest_generation", data_dir)
     return ingest_stream.run_ingest_stream(spark, table_path(data_dir, "feed_payloads"),
                                            i.raw("generation"), folder)
 
