@@ -156,6 +156,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     runs = scratch.save(frames.mapInArrow(_suffixes, "page long, at long, run long, open boolean"), "runs")
     template = runs.groupBy("run").agg(F.min("page").alias("one"), F.max("page").alias("other")).where("one <> other").select("run")
     covered = runs.where("open").join(template, "run").groupBy("page").agg(F.collect_set("at").alias("covered"))
+    covered = scratch.save(covered, "covered")  # its stored size lets Spark choose the join
+    scratch.drop("runs")
 
     @F.arrow_udf("string")
     def assemble(blocks: pa.Array, covered: pa.Array) -> pa.Array:
