@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from voltaic.plans import ingest
 from voltaic.plans.versions import VersionedTable
-from voltaic.schemas import FEEDS, PAYLOADS_SCHEMA, RAW_COLUMNS
+from voltaic.schemas import FEEDS, PAYLOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from voltaic.sources.payloads import flatten_payload_records, normalise_records
 from voltaic.sources.tables import read_payloads, read_raw
 
@@ -153,6 +153,37 @@ def test_quarantine_routes_bad_records_and_never_fails(spark):
     assert all(r.record and r.payload_id == 1 for r in bad.collect())
 
 
+def test_quarantine_takes_what_is_no_record(spark):
+    # Made-up responses: elements that are no object, a measure that is no number, and a body cut short.
+    good = '{"entity": "A", "entity_code": "AAA", "date": "2024-06", "series": "Solar", "generation_twh": 1.5}'
+    bodies = [f'{{"data": [{good}, 7, "text", {good.replace("1.5", chr(34) + "n/a" + chr(34))}]}}', '{"data": [{"entity_code": "AAA"']
+    merged, bad = ingest.quarantine_ingest(_payloads(spark, bodies), spark.createDataFrame([], RAW_SCHEMA))
+    assert [r.value for r in merged.collect()] == [1.5]
+    assert sorted((r.payload_id, r.position, *r.reasons) for r in bad.collect()) == [
+        (1, 1, "not_a_record"), (1, 2, "not_a_record"), (1, 3, "value_unparseable"), (2, -1, "not_a_record")]
+    assert bodies[1] in [r.record for r in bad.collect()]
+
+
+def test_evolving_columns_keep_clashing_keys(spark):
+    # Made-up record with keys named like raw columns, and two that differ in case only.
+    p = _payloads(spark, ['{"data": [{"entity": "A", "entity_code": "AAA", "date": "2024-01", "demand_twh": 1.0,'
+                          ' "value": "v", "year": 7, "unit": "a", "Unit": "b", "x.y": true}]}'], feed="demand")
+    row = ingest.evolve_append(spark.createDataFrame([], RAW_SCHEMA), p, "demand").first()
+    assert (row.value, row.year, row.value_, row.year_, row.Unit, row.unit_, row.x_y) == (1.0, 2024, "v", "7", "b", "a", "true")
+
+
+def test_ingest_job_keeps_earlier_rows(spark, tmp_folder, monkeypatch):
+    """A second call with other responses keeps what the first one merged."""
+    from voltaic.plans import jobs
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_folder}/raw_monthly_demand.parquet")
+    monkeypatch.setattr(jobs, "_state_folder", lambda *_: f"{tmp_folder}/state")
+    for month in (1, 2):  # made-up responses
+        body = f'{{"data": [{{"entity_code": "AAA", "date": "2024-0{month}", "demand_twh": {month}}}]}}'
+        _payloads(spark, [body], feed="demand").write.mode("overwrite").parquet(f"{tmp_folder}/feed_payloads.parquet")
+        out = jobs.ingest_demand(spark, tmp_folder)
+    assert sorted((r.month, r.value) for r in out.collect()) == [(1, 1.0), (2, 2.0)]
+
+
 def _expected_sequential(stored, payload_rows):
     """Apply responses one at a time in (fetched_at, payload_id) order."""
     table = [tuple(r) for r in stored]

@@ -8,6 +8,7 @@ import pyarrow as pa
 from compare import compare_rows
 from test_ingest import brute_records, latest, rank_value
 from voltaic.operators import marts, staging
+from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import RAW_COLUMNS
 from voltaic.sources.tables import read_countries, read_energy_sources, read_payloads, read_raw
 from voltaic.streaming.freshness import run_freshness_stream
@@ -78,4 +79,4 @@ def test_continuous_freshness_stream_starts_and_stops(spark, data_root, tmp_fold
         query.processAllAvailable()
     finally:
         query.stop()
-    assert spark.read.parquet(os.path.join(tmp_folder, "freshness")).count() > 0
+    assert VersionedTable(spark, os.path.join(tmp_folder, "freshness")).read().count() > 0

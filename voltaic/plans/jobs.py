@@ -20,6 +20,7 @@ from voltaic.operators import clustering, forecast, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
 from voltaic.plans import ingest
 from voltaic.plans.storage import table_folder, write_partitioned, write_table
+from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import FEEDS, RAW_COLUMNS, RAW_TABLES
 from voltaic.sources import payloads as payload_source
 from voltaic.sources import tables
@@ -476,12 +477,13 @@ def normalise_payload_records(spark, data_dir):
 def _ingest_job(feed):
     def job(spark, data_dir):
         i = Inputs(spark, data_dir)
-        merged = ingest.ingest_feed(i.payloads, i.raw(feed), feed)
-        path = table_folder(spark, "raw", FEEDS[feed].table)
-        write_partitioned(merged, path)
-        return spark.read.parquet(path).select(*RAW_COLUMNS)
+        table = VersionedTable(spark, _state_folder(spark, FEEDS[feed].table, data_dir))
+        if table.last_commit() is None:
+            table.create(i.raw(feed))
+        table.merge(payload_source.normalise_feed(i.payloads, feed), FEEDS[feed].key)
+        return table.read().select(*RAW_COLUMNS)
     job.__name__ = f"ingest_{feed}"
-    job.__doc__ = f"Upsert landed {feed} responses into the raw {feed} table and store it."
+    job.__doc__ = f"Upsert landed {feed} responses into the {feed} table kept from earlier calls; it starts as the raw one."
     return job
 
 
@@ -515,12 +517,14 @@ def quarantine_ingest(spark, data_dir):
 
 
 def schema_evolution_append(spark, data_dir):
-    """Upsert landed generation records keeping every extra field as a new column."""
-    i = Inputs(spark, data_dir)
-    out = ingest.evolve_append(i.raw("generation"), i.payloads)
-    path = table_folder(spark, "raw_evolving", "raw_monthly_generation")
-    write_partitioned(out, path)
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    """Upsert landed records of all feeds keeping every extra field as a new column."""
+    i, out = Inputs(spark, data_dir), None
+    for feed, spec in FEEDS.items():
+        path = table_folder(spark, "raw_evolving", spec.table)
+        write_partitioned(ingest.evolve_append(i.raw(feed), i.payloads, feed), path)
+        part = spark.read.parquet(path).withColumn("dataset", F.lit(spec.table))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("dataset", *RAW_COLUMNS, *[c for c in out.columns if c not in ("dataset", *RAW_COLUMNS)])
 
 
 def resume_ingest_after_stop(spark, data_dir, state_dir=None, chunk_size: int = 500):

@@ -1,9 +1,6 @@
-"""Table sinks: whole-table replacement and partition-level merges.
+"""Table sinks that replace a whole table, as Parquet folders under the output folder.
 
-Marts are replaced whole as Parquet folders under the output folder.  Raw
-feed tables are Parquet folders partitioned by ``year``; an upsert rewrites
-only the years its batch touches (dynamic partition overwrite).  Because
-``year`` is part of every key, a row never moves between partitions.
+Tables that change by merges are kept by ``voltaic.plans.versions``.
 """
 
 from __future__ import annotations
@@ -11,11 +8,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from voltaic.operators.upsert import latest_per_key
-from voltaic.session import materialize, output_dir
+from voltaic.session import output_dir
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -49,14 +43,6 @@ def table_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_dir(spark), *parts)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> None:
     """Replace the Parquet folder at ``path`` with ``df``, partitioned by ``partition_by``.
 
@@ -65,24 +51,3 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> N
     sensible size instead of one file per task and value.
     """
     df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-
-
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-               partition_by: str = "year", order: list[str] | None = None) -> None:
-    """Upsert ``batch`` into the partitioned Parquet table at ``path``.
-
-    Only partitions holding a batch key are read and rewritten.  The merged
-    rows are first written to the shared checkpoint folder, which cuts the
-    lineage to the files about to be replaced.
-    """
-    latest = latest_per_key(batch, keys, order)
-    if not path_exists(spark, path):
-        write_partitioned(latest, path, partition_by)
-        return
-    stored = spark.read.parquet(path).select(*latest.columns)
-    touched = latest.select(partition_by).distinct()
-    affected = stored.join(F.broadcast(touched), partition_by, "left_semi")
-    kept = affected.join(latest.select(*keys), keys, "left_anti")
-    merged = materialize(kept.unionByName(latest))
-    (merged.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))

@@ -78,22 +78,37 @@ class VersionedTable:
         folders = [f"{self.root}/{x}" for x in self.last_commit()["applied"]]
         return self.spark.read.schema("payload_id long").parquet(*folders) if folders else self.spark.createDataFrame([], "payload_id long")
 
-    def merge(self, batch: DataFrame, keys: list[str], applied: DataFrame, order: list[str] | None = None) -> None:
-        """Upsert ``batch`` by ``keys`` and record ``applied`` in the same commit.
+    def _delete(self, name: str) -> None:
+        path, store = self._path(name)
+        store.delete(path, True)
+
+    def merge(self, batch: DataFrame, keys: list[str], applied: DataFrame | None = None, order: list[str] | None = None) -> None:
+        """Upsert ``batch`` by ``keys`` and record the inputs ``applied`` in the same commit; start the table if there is none.
 
-        Only partitions that the batch touches are read and written again.
-        Replaced folders that this object wrote are removed afterwards.
+        The batch is computed once.  Only partitions that it touches are read
+        and written again.  Replaced folders that this object wrote are removed
+        afterwards.
         """
-        record = self.last_commit()
-        columns = self._read(record, []).columns
-        latest = latest_per_key(batch, keys, order).select(*columns)
+        record, reduced = self.last_commit(), f"batches/{uuid.uuid4().hex}"
+        latest = latest_per_key(batch, keys, order)
+        if record is None:
+            self.create(latest)
+            record = self.last_commit()
+            if applied is None:
+                return
+        latest = latest.select(*self._read(record, []).columns)
+        latest.write.parquet(f"{self.root}/{reduced}")
+        latest = self.spark.read.schema(latest.schema).parquet(f"{self.root}/{reduced}")
+        columns = latest.columns
         touched = [str(x[0]) for x in latest.select(self.partition_by).distinct().collect()]
         kept = salted_join(self._read(record, touched), latest.select(*keys), keys, "left_anti").select(*columns)
-        ids = f"applied/{uuid.uuid4().hex}"
-        applied.select("payload_id").write.parquet(f"{self.root}/{ids}")
+        ids = []
+        if applied is not None:
+            ids = [f"applied/{uuid.uuid4().hex}"]
+            applied.select("payload_id").write.parquet(f"{self.root}/{ids[0]}")
         parts = record["parts"] | (self._write(kept.unionByName(latest)) if touched else {})
-        self._publish(record | {"number": record["number"] + 1, "parts": parts, "applied": [*record["applied"], ids]})
+        self._publish(record | {"number": record["number"] + 1, "parts": parts, "applied": [*record["applied"], *ids]})
         for old in self._written & (set(record["parts"].values()) - set(parts.values())):
-            path, store = self._path(old)
-            store.delete(path, True)
+            self._delete(old)
             self._written.discard(old)
+        self._delete(reduced)

@@ -52,6 +52,21 @@ def parse_records(payloads: DataFrame) -> DataFrame:
                                    F.posexplode(body["data"]).alias("position", "rec"))
 
 
+def parse_texts(payloads: DataFrame) -> DataFrame:
+    """As ``parse_records``, with each element's JSON as ``record``, and never failing.
+
+    ``rec`` is null for an element that is no object.  A body that is not valid
+    JSON gives one such row, at position -1, with the body as its record.
+    """
+    body = F.from_json("body", "data array<string>, broken string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
+    parsed = spread(payloads).withColumn("_body", body)
+    broken = F.col("_body.broken").isNotNull()
+    texts = parsed.select("payload_id", "feed", "fetched_at", "status", broken.alias("_broken"),
+                          F.posexplode(F.when(broken, F.array("body")).otherwise(F.col("_body.data"))).alias("position", "record"))
+    rec = F.when(~F.col("_broken"), F.from_json("record", "map<string,string>"))
+    return texts.withColumn("rec", rec).withColumn("position", F.when(F.col("_broken"), -1).otherwise(F.col("position")))
+
+
 def _measure_key(specs: list[FeedSpec]) -> Column:
     expr = None
     for spec in specs:
@@ -93,12 +108,15 @@ def normalise_records(payloads: DataFrame, feeds=None, *, on_bad_date: str = "fa
     Records whose ``entity_code`` is absent, null or empty are skipped before
     their date is read.  ``on_bad_date='fail'`` raises on a kept record whose
     date does not give an integer year and month; ``'flag'`` keeps it with
-    null year and month and ``date_ok`` false, for quarantine.
+    null year and month and ``date_ok`` false, for quarantine.  ``keep_record``
+    adds each record's text, its fields and whether its measure is a number
+    (``value_ok``); what is no record at all then counts as one without a date.
     """
     specs = _specs(feeds)
     names = [s.name for s in specs]
     src = payloads.where((F.col("status") == 200) & F.col("feed").isin(names))
-    recs = parse_records(src).where(_field("entity_code") != "")
+    recs = (parse_texts(src).where(F.col("rec").isNull() | (_field("entity_code") != "")) if keep_record
+            else parse_records(src).where(_field("entity_code") != ""))
     year, month = year_month_parts(_field("date"))
     date_ok = year.isNotNull() & month.isNotNull()
     if on_bad_date == "fail":
@@ -127,7 +145,9 @@ def normalise_records(payloads: DataFrame, feeds=None, *, on_bad_date: str = "fa
     if on_bad_date == "flag":
         cols += [date_ok.alias("date_ok"), _field("date").alias("date_text")]
     if keep_record:
-        cols += [F.to_json(F.col("rec")).alias("record"), F.col("position").cast("int").alias("position")]
+        measure = _field(_measure_key(specs))
+        cols += ["record", F.col("position").cast("int").alias("position"), F.col("rec").alias("fields"),
+                 (measure.isNull() | measure.try_cast("double").isNotNull()).alias("value_ok")]
     return recs.select(*cols)
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import PAYLOADS_SCHEMA
 from voltaic.sources.payloads import normalise_records
 from voltaic.streaming.common import merge_sink, read_stream
@@ -26,7 +27,7 @@ def start_freshness_stream(spark: SparkSession, payloads_path: str, folder: str,
     """Start the stream continuously; the table under ``folder``/freshness stays current."""
     stream = read_stream(spark, payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
     return merge_sink(freshness_updates(stream), os.path.join(folder, "freshness"),
-                      os.path.join(folder, "checkpoint"), ["feed", "country_code"], "feed",
+                      os.path.join(folder, "progress"), ["feed", "country_code"], "feed",
                       order=["last_seen"], available_now=False)
 
 
@@ -35,7 +36,7 @@ def run_freshness_stream(spark: SparkSession, payloads_path: str, folder: str,
     """Process the available responses, then return the freshness table."""
     stream = read_stream(spark, payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
     table = os.path.join(folder, "freshness")
-    query = merge_sink(freshness_updates(stream), table, os.path.join(folder, "checkpoint"),
+    query = merge_sink(freshness_updates(stream), table, os.path.join(folder, "progress"),
                        ["feed", "country_code"], "feed", order=["last_seen"])
     query.awaitTermination()
-    return spark.read.parquet(table).select("feed", "country_code", "latest_period", "last_seen", "n_records")
+    return VersionedTable(spark, table, "feed").read().select("feed", "country_code", "latest_period", "last_seen", "n_records")

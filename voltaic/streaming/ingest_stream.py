@@ -4,7 +4,7 @@ The stream keeps, per key, the record from the response with the latest
 ``fetched_at`` (then the greatest payload id, then the greatest value) in
 its aggregation state, so a response that arrives late but was fetched
 earlier never replaces a newer one.  Each micro-batch merges its changed
-keys into the partitioned raw table.
+keys into the raw table in one commit.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.plans.storage import path_exists, write_partitioned
+from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import FEEDS, PAYLOADS_SCHEMA, RAW_COLUMNS
 from voltaic.sources.payloads import normalise_records
 from voltaic.streaming.common import merge_sink, read_stream
@@ -36,10 +36,11 @@ def start_ingest_stream(spark: SparkSession, payloads_path: str, stored: DataFra
     """Start the continuous upsert; the raw table under ``folder``/table stays current."""
     spec = FEEDS[feed]
     table = os.path.join(folder, "table")
-    if not path_exists(spark, table):
-        write_partitioned(stored.select(*RAW_COLUMNS), table)
+    kept = VersionedTable(spark, table)
+    if kept.last_commit() is None:
+        kept.create(stored.select(*RAW_COLUMNS))
     stream = read_stream(spark, payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
-    return merge_sink(latest_record_updates(stream, feed), table, os.path.join(folder, "checkpoint"),
+    return merge_sink(latest_record_updates(stream, feed), table, os.path.join(folder, "progress"),
                       spec.key, "year", order=["fetched_at", "value"], available_now=False)
 
 
@@ -51,10 +52,11 @@ def run_ingest_stream(spark: SparkSession, payloads_path: str, stored: DataFrame
     """
     spec = FEEDS[feed]
     table = os.path.join(folder, "table")
-    if not path_exists(spark, table):
-        write_partitioned(stored.select(*RAW_COLUMNS), table)
+    kept = VersionedTable(spark, table)
+    if kept.last_commit() is None:
+        kept.create(stored.select(*RAW_COLUMNS))
     stream = read_stream(spark, payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
-    query = merge_sink(latest_record_updates(stream, feed), table, os.path.join(folder, "checkpoint"),
+    query = merge_sink(latest_record_updates(stream, feed), table, os.path.join(folder, "progress"),
                        spec.key, "year", order=["fetched_at", "value"])
     query.awaitTermination()
-    return spark.read.parquet(table).select(*RAW_COLUMNS)
+    return kept.read().select(*RAW_COLUMNS)
