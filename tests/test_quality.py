@@ -124,3 +124,26 @@ def test_freshness_clock_from_session_setting(spark, data_root):
     finally:
         spark.conf.unset("voltaic.freshness.asOf")
     assert all(r.latest_period is None or r.latest_period <= dt.date(2000, 1, 31) for r in out)
+
+
+def test_contracts_name_the_columns_tables_have(spark, data_root):
+    from voltaic.operators.rulesets import CONTRACTS
+    from voltaic.plans.jobs import Inputs, _model_tables
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    tables = inputs.raw_tables() | _model_tables(inputs)
+    assert set(CONTRACTS) == set(tables)
+    for name, rules in CONTRACTS.items():
+        assert {r.column for r in rules if r.column} == set(tables[name].columns), name
+
+
+def test_contracts_report_what_breaks_them(spark):
+    """One sound row passes every rule of its table; a made-up bad one fails those it breaks."""
+    import datetime as dt
+    from voltaic.operators.quality import evaluate_suite
+    from voltaic.operators.rulesets import CONTRACTS
+    from voltaic.schemas import RAW_SCHEMA
+    name, at = "raw_monthly_demand", dt.datetime(2026, 1, 1)
+    sound, bad = ("AAA", "A", 2024, 1, "Demand", 1.0, False, at), ("AAA", None, 1999, 1, "Demand", -1.0, False, at)
+    for row, failed in ((sound, set()), (bad, {"country_name", "year", "value"})):
+        report = evaluate_suite({name: spark.createDataFrame([row], RAW_SCHEMA)}, {name: CONTRACTS[name]}).collect()
+        assert {r.column_name for r in report if r.failures} == failed

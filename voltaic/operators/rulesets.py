@@ -8,6 +8,7 @@ contract naming a column its table lacks reports ``missing_column``.
 from __future__ import annotations
 
 from voltaic.operators.quality import CODE_PATTERN, Rule
+from voltaic.schemas import FEEDS, RAW_COLUMNS, FeedSpec
 
 CATEGORY_VALUES = ["renewable", "fossil", "nuclear", "other"]
 MART_KEY = ["country_code", "country_name", "region", "year_month"]
@@ -109,16 +110,11 @@ def _contract(columns: dict[str, str], allow_null: tuple[str, ...] = ()) -> list
     return rules
 
 
-def _raw(by_source: bool, first: str, extra: dict[str, str]) -> dict[str, str]:
-    cols = {"country_code": "text", "country_name": "text"}
-    if by_source:
-        cols["series_name"] = "text"
-    cols["period"] = f"period:{first}"
-    cols["value"] = "measure"
-    cols.update(extra)
-    cols["is_aggregate_series"] = "flag"
-    cols["fetched_at"] = "text"
-    return cols
+def _raw(spec: FeedSpec) -> list[Rule]:
+    """The contract of a raw table: every column of its schema, values nullable, periods from the feed's first."""
+    first = "period:{:04d}-{:02d}".format(*spec.first_period)
+    kinds = {"year": first, "value": "measure", "is_aggregate_series": "flag"}
+    return _contract({c: kinds.get(c, "text") for c in RAW_COLUMNS if c != "month"}, ("value",))
 
 
 _STAGE = {"id": "text", "country_code": "text", "country_name": "text", "region": "text"}
@@ -126,27 +122,18 @@ _SOURCE = {"source_series": "text", "source_name": "text", "category": "text", "
 _MART = {"country_code": "text", "country_name": "text", "region": "text", "year_month": "text"}
 
 CONTRACTS: dict[str, list[Rule]] = {
-    "raw_monthly_generation": _contract(_raw(True, "2000-01", {"is_aggregate_entity": "flag"}), ("value",)),
-    "raw_monthly_capacity": _contract(_raw(True, "2016-01", {"capacity_w_per_capita": "measure",
-                                                             "is_aggregate_entity": "flag"})),
-    "raw_monthly_demand": _contract(_raw(False, "2000-01", {"is_aggregate_entity": "flag"})),
-    "raw_monthly_emissions": _contract(_raw(True, "2000-01", {"share_of_emissions_pct": "pct",
-                                                              "is_aggregate_entity": "flag"})),
-    "raw_monthly_carbon_intensity": _contract(_raw(False, "2000-01", {"is_aggregate_entity": "flag"})),
+    **{spec.table: _raw(spec) for spec in FEEDS.values()},
     "stage_generation": _contract({**_STAGE, **_SOURCE, "generation_twh": "measure",
                                    "share_of_generation_pct": "pct", "is_aggregate_series": "flag",
-                                   "is_aggregate_entity": "flag", "fetched_at": "text"}),
-    "stage_capacity": _contract({**_STAGE, **_SOURCE, "capacity_gw": "measure",
-                                 "capacity_w_per_capita": "measure", "is_aggregate_entity": "flag",
-                                 "is_aggregate_series": "flag", "fetched_at": "text"}),
+                                   "fetched_at": "text"}),
+    "stage_capacity": _contract({**_STAGE, **_SOURCE, "capacity_gw": "measure", "fetched_at": "text"}),
     "stage_demand": _contract({**_STAGE, "period": "text", "demand_twh": "measure",
                                "is_aggregate_entity": "flag", "fetched_at": "text"}),
     "stage_emissions": _contract({**_STAGE, **_SOURCE, "emissions_mtco2": "measure",
                                   "share_of_emissions_pct": "pct", "is_aggregate_series": "flag",
-                                  "is_aggregate_entity": "flag", "fetched_at": "text"}),
+                                  "fetched_at": "text"}),
     "stage_carbon_intensity": _contract({**_STAGE, "period": "text",
-                                         "emissions_intensity_gco2_per_kwh": "measure",
-                                         "is_aggregate_entity": "flag", "fetched_at": "text"}),
+                                         "emissions_intensity_gco2_per_kwh": "measure", "fetched_at": "text"}),
     "renewable_share": _contract({"country_code": "text", "country_name": "text", "region": "text",
                                   "period": "text", "renewable_twh": "measure", "fossil_twh": "measure",
                                   "nuclear_twh": "measure", "total_twh": "measure",
