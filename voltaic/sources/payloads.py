@@ -59,10 +59,11 @@ def parse_texts(payloads: DataFrame) -> DataFrame:
     JSON gives one such row, at position -1, with the body as its record.
     """
     body = F.from_json("body", "data array<string>, broken string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
-    parsed = spread(payloads).withColumn("_body", body)
-    broken = F.col("_body.broken").isNotNull()
-    texts = parsed.select("payload_id", "feed", "fetched_at", "status", broken.alias("_broken"),
-                          F.posexplode(F.when(broken, F.array("body")).otherwise(F.col("_body.data"))).alias("position", "record"))
+    keys, broken = ["payload_id", "feed", "fetched_at", "status"], F.col("_body.broken").isNotNull()
+    # Bodies end before the explode: every record would carry a copy of its whole body.
+    parsed = spread(payloads).select(*keys, "body", body.alias("_body")).select(
+        *keys, broken.alias("_broken"), F.when(broken, F.array("body")).otherwise(F.col("_body.data")).alias("_texts"))
+    texts = parsed.select(*keys, "_broken", F.posexplode("_texts").alias("position", "record"))
     rec = F.when(~F.col("_broken"), F.from_json("record", "map<string,string>"))
     return texts.withColumn("rec", rec).withColumn("position", F.when(F.col("_broken"), -1).otherwise(F.col("position")))
 
