@@ -98,12 +98,9 @@ def count_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str) -> Data
     that repeat it, each gets the edits.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        count = encoder(tokenizer).count
         names = ["doc_id", "tokens_before", "tokens_after", "n_edits", "chars_encoded"]
 
-        def count(texts: list[str]) -> list[int]:
-            return [len(x) for x in encode(pa.array(texts, pa.string()))]
-
         def close() -> list[tuple]:
             return [(now, before, tree.tokens, n_edits, tree.encoded - whole) for tree, before, whole in trees]
 

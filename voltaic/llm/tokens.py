@@ -25,6 +25,9 @@ CACHE_WORDS = 1_000_000
 #: Longest stretch of text, in characters, that the library encodes in one call.
 LONGEST = 200_000
 
+#: What sends a text through the library whole.
+_BEYOND = "[^\t\n\r -~\u00a1-\u00ff]|<\\|"
+
 _loaded: dict[str, "Encoder"] = {}
 
 
@@ -61,6 +64,7 @@ class Encoder:
         self.split = regex.compile(self.pattern or "").findall
         self.known: dict[str, bytes] = {}
         self.letters = _byte_letters()
+        self.beyond = regex.compile(_BEYOND).search
 
     @staticmethod
     def _pattern(parts: dict) -> str | None:
@@ -112,13 +116,20 @@ class Encoder:
         bounds = np.append(0, ends)[np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))]
         return table[at], bounds
 
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of ids of each of a few short texts, without the cost of Arrow columns."""
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
+        return [len(self._whole(text)) if self.pattern is None or self.beyond(text) else sum(len(self._ids(word)) for word in text.lower().split()) // 4
+                for text in texts]
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
         if self.pattern is None:
             whole = np.ones(len(texts), bool)
         else:
-            whole = pc.match_substring_regex(texts, r"[^\t\n\r -~\x{A1}-\x{FF}]|<\|").to_numpy(zero_copy_only=False)
+            whole = pc.match_substring_regex(texts, _BEYOND).to_numpy(zero_copy_only=False)
         ids, bounds = self._by_word(texts.filter(pa.array(~whole))) if not whole.all() else (None, None)
         i = 0
         for row, alone in enumerate(whole):
