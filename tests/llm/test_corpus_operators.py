@@ -157,6 +157,14 @@ def test_quality_model_on_held_out_documents(spark, data_root):
     assert rates[1] > 0.9 and rates[0] < 0.2
 
 
+def test_toxic_documents_are_caught(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.train_quality(docs, labels.where("doc_id % 3 <> 0"), sample_rows=2000)
+    judged = docs.select("doc_id", quality.judge(F.col("text"), model).alias("v")).join(labels.where("doc_id % 3 = 0 and quality = 1"), "doc_id")
+    kept = {r.toxic: r.kept for r in judged.groupBy("toxic").agg(F.avg(F.col("v.kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] < 0.1 and kept[0] > 0.9
+
+
 def test_quality_without_labels_and_with_odd_texts(spark):
     labels = spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int")
     model = quality.train_quality(made(spark, ODD), labels)
