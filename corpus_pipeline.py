@@ -15,7 +15,7 @@ from voltaic.llm.packing import pack_documents
 from voltaic.llm.quality import judge, train_quality
 from voltaic.llm.repeats import cut_repeats, kept_text
 from voltaic.llm.scratch import Scratch
-from voltaic.llm.simhash import near_duplicate_groups
+from voltaic.llm.simhash import one_of_each_group
 from voltaic.llm.tokens import default_path
 
 
@@ -26,9 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id."""
+    return one_of_each_group(docs, shingle_words=3, max_distance=2)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +37,11 @@ def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    found = find_contamination(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain an item of the benchmark; they are known by their text, as ids may repeat or be null."""
+    known = F.xxhash64("text")
+    found = find_contamination(docs.select(known.alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
+    texts = found.select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(texts, known == F.col("found"), "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltaic.llm import (chat, components, decontaminate, edit_counts, html_text, kneser_ney, packing, quality, repeats, scratch, simhash,
                          text_bytes, token_files, tokens)
 
@@ -101,6 +102,23 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(1, 41)} | {100: 90} or found == {i: 0 for i in range(41)} | {100: 90, 90: 90}
 
 
+def test_stages_with_repeated_rows_and_null_ids(spark, tmp_folder):
+    item, texts = prose(70, 40), [prose(s, 200) for s in range(60, 66)]
+    leaked = texts[5] + " " + item
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (3, texts[4]), (3, leaked), (None, leaked + " x")]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
+    one = corpus_pipeline.near_duplicates(spark, docs, tmp_folder)
+    expected = [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (3, texts[4])]
+    assert one.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in one.collect() if item not in r.text and r.doc_id) == sorted(x for x in expected if x[0])
+    assert sorted(r.text for r in one.collect() if item not in r.text) == sorted(t for _, t in expected)
+    whole = corpus_pipeline.repeated_text(spark, one.where(~F.col("text").contains(item)), tmp_folder)
+    assert sorted(r.text for r in whole.collect()) == sorted(t for _, t in expected)
+    clean = corpus_pipeline.decontamination(spark, docs, tmp_folder)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows if item not in t)
+
+
 def covered(texts, size):
     """Byte by byte: the places covered by a string that also starts elsewhere."""
     raw, seen = [(t or "").encode() for t in texts], {}

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import connected_components
-from voltaic.llm.scratch import Scratch
+from voltaic.llm.scratch import Scratch, spare_name
 
 SEGMENTS = 16
 _WIDTH = 64 // SEGMENTS
@@ -47,14 +47,15 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, bits) of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int, row: Column | None = None) -> DataFrame:
+    """(doc_id, row, bits) of every row; ``row`` is a number to know it by, or null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [text_fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(bits, pa.int64())], ["doc_id", "row", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, bits long")
+    number = (F.lit(None) if row is None else row).cast("long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), number.alias("row"), "text").mapInArrow(run, "doc_id long, row long, bits long")
 
 
 def _cell(bits: Column) -> Column:
@@ -89,6 +90,13 @@ def close_pairs(bits: DataFrame, max_distance: int) -> DataFrame:
     return one.join(other, met).select(F.col("one.bits").alias("one"), F.col("other.bits").alias("other"))
 
 
+def _rooted(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """``distinct``, which has each fingerprint once in ``bits``, with the ``root`` that linked fingerprints share."""
+    roots = connected_components(close_pairs(distinct.select("bits"), max_distance), scratch)
+    return (distinct.join(roots, distinct["bits"] == roots["node"], "left")
+            .select(*[distinct[c] for c in distinct.columns], F.coalesce("component", "bits").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """(doc_id, bits, component_id) of every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
@@ -100,10 +108,36 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     marked = scratch.save(fingerprints(docs, shingle_words), "fingerprints")
     distinct = scratch.save(marked.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct")
-    roots = connected_components(close_pairs(distinct.select("bits"), max_distance), scratch)
-    rooted = distinct.join(roots, distinct["bits"] == roots["node"], "left").select(
-        "bits", "least", F.coalesce("component", "bits").alias("root"))
+    rooted = _rooted(distinct, max_distance, scratch)
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = scratch.save(rooted.join(groups, "root").select("bits", "component_id"), "groups")
     scratch.drop("distinct")
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """Exactly one row of each near-duplicate group, with all columns of ``docs``.
+
+    It is the one with the smallest ``doc_id``, then the smallest hash of the
+    whole row; null ids come last.  Rows are told apart by id and hash, so ids
+    may repeat or be null.
+    """
+    scratch, row = Scratch(docs.sparkSession, "one-of-each"), spare_name(docs, "row")
+    number = F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))])
+    marked = scratch.save(fingerprints(docs, shingle_words, number), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    distinct = scratch.save(marked.groupBy("bits").agg(first), "distinct")
+    chosen = scratch.save(_rooted(distinct, max_distance, scratch).groupBy("root").agg(F.min("first").alias("first"))
+                          .select("first.doc_id", "first.row"), "chosen")
+    repeated = scratch.save(marked.groupBy("doc_id", "row").count().where("count > 1").select("doc_id", "row"), "repeated")
+
+    def same(one: DataFrame, other: DataFrame, name: str) -> Column:
+        return (one[name] == other["row"]) & one["doc_id"].eqNullSafe(other["doc_id"])
+
+    single = scratch.save(chosen.join(repeated, same(chosen, repeated, "row"), "left_anti"), "single")
+    several = scratch.save(chosen.join(repeated, same(chosen, repeated, "row"), "left_semi"), "several")
+    scratch.drop("fingerprints", "distinct", "chosen", "repeated")
+    numbered = docs.withColumn(row, number)
+    once = numbered.join(single, same(numbered, single, row), "left_semi")
+    copies = numbered.join(several, same(numbered, several, row), "left_semi").dropDuplicates(["doc_id", row])
+    return once.union(copies).drop(row)
