@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.collocations import mine_phrases
 from voltaic.llm.decontaminate import find_contamination
 from voltaic.llm.html_text import extract_text
 from voltaic.llm.kneser_ney import score_held_out
@@ -14,6 +15,7 @@ from voltaic.llm.repeats import cut_repeats
 from voltaic.llm.simhash import near_duplicate_groups
 from voltaic.llm.token_files import token_lengths
 from voltaic.llm.tokens import default_path
+from voltaic.llm.toxicity import toxicity, train_toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,3 +66,17 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a model of the documents outside one fold in five."""
     return score_held_out(read(spark, data_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return mine_phrases(read(spark, data_dir, "documents"), min_count=30, max_words=4, per_lang=2000)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document to be toxic, from labelled documents outside one fold in four."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    index = train_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), index).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.evidence")
