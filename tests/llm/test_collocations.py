@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 
 from voltaic.llm import collocations
-from voltaic.llm.collocations import count_pairs, mine_phrases, number_by_count
-from voltaic.llm.scratch import Scratch
+from voltaic.llm.collocations import count_pairs, mine_phrases
 
 
 def plain_phrases(rows, min_count, max_words, per_lang, cover_pct=80):
@@ -76,9 +75,3 @@ def test_scores_are_exact_beyond_64_bits(spark):
     cut = row.select(collocations._weakest_cut().alias("cut")).first().cut
     assert (cut.score, cut.k, cut.l, cut.r) == (2000000 * a // (6 * a - 5), 1, 3 * a - 7, 3 * a + 2)
 
-
-def test_numbers_follow_the_counts(spark, tmp_folder):
-    counted = spark.createDataFrame([(i % 7, f"w{i:03}") for i in range(200)], "a long, word string")
-    got = number_by_count(counted, ["word"], Scratch(spark, "numbers"), "ranked").collect()
-    want = sorted((-r.a, r.word) for r in got)
-    assert [(-r.a, r.word) for r in sorted(got, key=lambda r: r.id)] == want and sorted(r.id for r in got) == list(range(200))

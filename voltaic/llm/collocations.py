@@ -1,6 +1,6 @@
 """Phrases of two to four words that keep together, per language.
 
-Words are numbered by falling frequency.  Counting pairs of neighbours then
+The frequent words of a text are numbered by falling frequency.  Counting pairs of neighbours then
 means counting points in a plane whose common pairs crowd into one corner, so
 the plane is cut into square tiles: crowded tiles are counted in a dense array,
 the rest by sorting (``count_pairs``).  Frequent pairs are numbered in the same
@@ -114,20 +114,22 @@ def _codes(units: np.ndarray, paired: bool) -> np.ndarray:
 
 
 def _renumber(blocks: DataFrame, found: DataFrame, paired: bool) -> DataFrame:
-    """Blocks with the ids of ``found`` (block, code, id) as units: numbers within the block by rising id, and the ids."""
-    known = found.groupBy("block").agg(F.collect_list("code").alias("codes"), F.collect_list("id").alias("ids"))
+    """Blocks with what ``found`` (block, code, id, a) names as units: numbers within the block by falling ``a``, and their ids."""
+    known = found.groupBy("block").agg(*[F.collect_list(c).alias(c) for c in ("code", "id", "a")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 places = _codes(np.frombuffer(batch["units"][i].as_buffer(), np.int32), paired)
-                codes, ids = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("codes", "ids"))
-                order = np.argsort(codes)
-                codes, rank = codes[order], np.argsort(np.argsort(ids))[order]
+                codes, ids, counts = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("code", "id", "a"))
+                common, order = np.lexsort((ids, -counts)), np.argsort(codes)
+                rank = np.empty(len(ids), np.int64)
+                rank[common] = np.arange(len(ids))
+                codes, rank = codes[order], rank[order]
                 at = np.minimum(np.searchsorted(codes, places), len(codes) - 1)
                 units = np.where(codes[at] == places, rank[at], -1).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch["block"].slice(i, 1), pa.array([units.tobytes()], pa.binary()),
-                                                  pa.array([np.sort(ids).tobytes()], pa.binary())], ["block", "units", "ids"])
+                                                  pa.array([ids[common].tobytes()], pa.binary())], ["block", "units", "ids"])
 
     return blocks.select("block", "units").join(known, "block").mapInArrow(run, "block long, units binary, ids binary")
 
@@ -149,17 +151,15 @@ def _count_neighbours(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(run, "block long, code long, left long, right long, n long")
 
 
-def number_by_count(counted: DataFrame, ties: list[str], scratch: Scratch, name: str) -> DataFrame:
-    """``counted`` with ``id``: 0, 1, 2, ... by falling column ``a``, then ``ties``; no task sees all rows."""
-    order = [F.desc("a"), *ties]
-    laid = scratch.save(counted.repartitionByRange(split_count(counted.sparkSession), *order).sortWithinPartitions(*order)
-                        .withColumn("place", F.monotonically_increasing_id()), name)
-    part = F.shiftright("place", 33)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
-    firsts = (laid.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
-              .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first")))
-    inside = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    return laid.join(F.broadcast(firsts), part == F.col("part")).withColumn("id", F.col("first") + inside).drop("place", "part", "first")
+def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+    """Rows of keys whose ``n`` adds up to ``min_count`` or more, with that sum as ``a`` and an ``id`` of the key; ``first`` marks one row of each.
+
+    One shuffle serves the sums and the way back to the blocks.  Ids hold only for one reading of the result, so store it.
+    """
+    same = Window.partitionBy(*keys)
+    numbered = counted.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
+    return (numbered.select("block", "code", *keys, "row", F.sum("n").over(same).alias("a"), F.min("row").over(same).alias("id"))
+            .where(F.col("a") >= min_count).withColumn("first", F.col("row") == F.col("id")).drop("row"))
 
 
 def _phrases(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -206,21 +206,19 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, per_l
     blocks = scratch.save(_read_blocks(texts, block_bytes), "texts")
     listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry")).select(
         "block", F.col("code").cast("long"), "lang", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
-    sums = scratch.save(listed.groupBy("lang", "word").agg(F.sum("n").alias("a")), "words")
-    totals = sums.groupBy("lang").agg(F.sum("a").alias("n"))
-    units = scratch.save(number_by_count(sums.where(F.col("a") >= min_count), ["lang", "word"], scratch, "ranked-1").select(
-        "id", "lang", "word", F.array("word").alias("words"), "a", F.array("a").alias("fronts"), F.array("a").alias("backs")), "phrases-1")
-    found, levels = listed.select("block", "code", "lang", "word").join(units.select("lang", "word", "id"), ["lang", "word"]), []
+    totals = scratch.save(blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n"))
+                          .groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    found = scratch.save(_frequent(listed, ["lang", "word"], min_count), "found-1")
+    units = scratch.save(found.where("first").select("id", "lang", F.array("word").alias("words"), "a", F.array("a").alias("fronts"),
+                                                     F.array("a").alias("backs")), "phrases-1")
+    levels = []
     for length in range(2, max_words + 1):
         blocks = scratch.save(_renumber(blocks, found, length > 2), f"units-{length}")
-        pairs = scratch.save(_count_neighbours(blocks), f"pairs-{length}")
-        scratch.drop("texts", f"units-{length - 1}", f"pairs-{length - 1}", f"ranked-{length - 1}")
-        frequent = pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-        longer = number_by_count(frequent, ["left", "right"], scratch, f"ranked-{length}")
-        units = scratch.save(_phrases(longer, units), f"phrases-{length}")
+        scratch.drop("texts", f"units-{length - 1}", f"found-{length - 1}")
+        found = scratch.save(_frequent(_count_neighbours(blocks), ["left", "right"], min_count), f"found-{length}")
+        units = scratch.save(_phrases(found.where("first"), units), f"phrases-{length}")
         levels.append(units)
-        found = pairs.select("block", "code", "left", "right").join(units.select("left", "right", "id"), ["left", "right"])
-    scratch.drop(f"units-{max_words}", f"pairs-{max_words}", f"ranked-{max_words}")
+    scratch.drop(f"units-{max_words}", f"found-{max_words}")
 
     kept = None
     for phrases, longer in zip(levels, [*levels[1:], None], strict=True):
