@@ -1,7 +1,7 @@
 """Toxicity of a text by the votes of its nearest labelled examples.
 
 Texts are compared by the cosine of their TF-IDF vectors over the words and word
-beginnings that tell toxic examples from others.  An inverted index lists, for
+beginnings that mostly toxic examples have.  An inverted index lists, for
 each term, the examples that have it.  Examples are dealt into blocks, and each
 term knows its greatest weight in every block; blocks that can't hold a nearer
 example than those found are skipped, so the neighbours are exact.  Near examples
@@ -29,7 +29,7 @@ from voltaic.llm.text_bytes import find_words, flat, lower_ascii, mix, prefix_ha
 STEMS = (4, 5, 6, 7)
 #: Examples in a block of the index.
 BLOCK = 64
-#: Standard deviations by which a term's toxic examples must differ from chance.
+#: Standard deviations by which a term's toxic examples must exceed chance; they must also lie over halfway from the overall share to all.
 SIGN = 5
 #: Distance at which a neighbour's vote counts half as much as an equal text's.
 HALF = 0.2
@@ -223,10 +223,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 20_000, m
     seen = ~held if (~held).any() else held | True
     share = toxic[seen].mean() if len(ids) else 0.0
     judged = rows if seen.all() else rows.where("not held")
-    apart = F.col("toxic_docs") - F.lit(float(share)) * F.col("docs")
-    sign = F.abs(apart) / F.sqrt(F.col("docs") * float(share * (1 - share)) + 1e-9)
+    sign = (F.col("toxic_docs") - float(share) * F.col("docs")) / F.sqrt(F.col("docs") * float(share * (1 - share)) + 1e-9)
+    telling = (F.col("docs") >= 4) & (sign > SIGN) & (F.col("toxic_docs") > (1 + float(share)) / 2 * F.col("docs"))
     best = (judged.where("term is not null").groupBy("term").agg(F.count("*").alias("docs"), F.count_if("toxic").alias("toxic_docs"))
-            .where((sign > SIGN) & (F.col("docs") >= 4)).orderBy(F.desc(sign), "term").limit(most_terms).collect())
+            .where(telling).orderBy(F.desc(sign), "term").limit(most_terms).collect())
     best.sort(key=lambda r: r.term % 2**64)
     terms = np.array([r.term for r in best], np.int64).view(np.uint64)
     rarity = np.log(1 + seen.sum() / np.array([r.docs for r in best], float))
