@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.llm.scratch import Scratch, spare_name
+from voltaic.llm.scratch import Scratch, quoted, spare_name
 from voltaic.llm.text_bytes import flat, mix, prefix_hash, runs, span_hash
 
 #: Starts that share the choice of an anchor; a power of two.
 WINDOW = 128
 _GRAM = 8
+_HOT = 10_000
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -94,50 +95,83 @@ def _hash_starts(docs: DataFrame, probes: DataFrame, min_bytes: int) -> DataFram
     return docs.select(_row_id().alias("row"), "text").join(asked, "row").mapInArrow(run, "row long, start long, many boolean, hash long")
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
-    """(row, spans): per text, the stretches (start, count) of places where a repeated string starts."""
+def _shared(stretches: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stretches whose key is in ``keys``, with its columns.
+
+    At most ``_HOT`` keys can have over one in ``_HOT`` of all rows.  Those are sent
+    to every task, so a key that holds a third of the rows is no single task's work.
+    """
+    hot = keys.where(F.col("n") > stretches.count() / _HOT)
+    common = stretches.join(F.broadcast(hot), "key")
+    others = stretches.join(F.broadcast(hot.select("key")), "key", "left_anti").join(keys, "key")
+    return common.union(others.select(common.columns))
+
+
+def repeated_spans(docs: DataFrame, min_bytes: int, scratch: Scratch, spare_first: bool = False) -> DataFrame:
+    """(row, spans): per text, the stretches (start, count, spared) of places where a repeated string starts.
+
+    With ``spare_first`` the places where each string starts for the first time, by row and start, are listed as spared too.
+    """
     stretches = scratch.save(_find_stretches(docs, min_bytes), "stretches")
-    keys = (stretches.groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-            .where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = scratch.save(stretches.join(keys, "key"), "shared")
+    place = F.struct("row", "start", "count")
+    keys = scratch.save(stretches.groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.min(place).alias("first"))
+                        .where("n > 1").select("key", "n", (F.col("low") != F.col("high")).alias("mixed"), "first"), "keys")
+    shared = scratch.save(_shared(stretches, keys).drop("n", "first"), "shared")
     scratch.drop("stretches")
 
     mixed = shared.where("mixed")
-    contents = scratch.save(mixed.groupBy("key", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "start", "count")).alias("place")), "contents")
+    contents = scratch.save(mixed.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(place).alias("place")), "contents")
     copied = mixed.join(contents.where("n > 1").select("key", "whole"), ["key", "whole"])
     starts = scratch.save(_hash_starts(docs, contents.select("place.*", (F.col("n") > 1).alias("many")), min_bytes), "starts")
-    again = starts.groupBy("hash").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n")).where("n > 1").select("hash")
+    again = (starts.groupBy("hash").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n"), F.min(F.struct("row", "start")).alias("first"))
+             .where("n > 1").select("hash", "first"))
+    if spare_first:
+        again = scratch.save(again, "again")
     edges = starts.where("not many").join(again, "hash").select("row", "start", F.lit(1).cast("long").alias("count"))
 
     proven = shared.where("not mixed").select("row", "start", "count").union(copied.select("row", "start", "count")).union(edges)
-    return scratch.save(proven.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "spans")
+    proven = proven.withColumn("spared", F.lit(False))
+    if spare_first:
+        whole = keys.where("not mixed").select("first.*")
+        proven = proven.union(whole.union(again.select("first.*", F.lit(1).cast("long"))).withColumn("spared", F.lit(True)))
+    return scratch.save(proven.groupBy("row").agg(F.collect_list(F.struct("start", "count", "spared")).alias("spans")), "spans")
+
 
+def _cover(n: int, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Marks the places of 0 to n - 1 that any of the stretches covers."""
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + count, -1)
+    return np.cumsum(change[:-1]) > 0
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+
+def cut_repeats(docs: DataFrame, min_bytes: int = 400, spare_first: bool = False) -> DataFrame:
     """``docs`` with its columns as they are and one more, ``cut``: kept, n_bytes, n_removed, n_spans.
 
     ``cut.kept`` holds the bytes left of ``text`` in order (a cut may fall
     inside a character), ``n_spans`` the number of separate gaps.  Needs columns
     ``doc_id`` and ``text``.  A null text is empty.  A repeated row is a copy
     like any other.  Should ``cut`` be taken, underscores are added to it.
+
+    With ``spare_first`` one copy of every repeated string stays: the first by a
+    hash of its row.  Rows with the same id and text are then one row.
     """
     if min_bytes < 2 * WINDOW:
         raise ValueError(f"min_bytes must be at least {2 * WINDOW}")
     spans = repeated_spans(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), min_bytes,
-                           Scratch(docs.sparkSession, "repeats"))
+                           Scratch(docs.sparkSession, "repeats"), spare_first)
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for text, found in zip(texts, spans, strict=True):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
+            gone = np.zeros(len(data), bool)
             if found.is_valid:
-                start, count = (np.asarray(x) for x in found.values.flatten())
-                np.add.at(change, start, 1)
-                np.add.at(change, start + count - 1 + min_bytes, -1)
-            gone = np.cumsum(change[:-1]) > 0
+                start, count, spared = (x.to_numpy(zero_copy_only=False) for x in found.values.flatten())
+                begins = _cover(len(data), start[~spared], count[~spared]) & ~_cover(len(data), start[spared], count[spared])
+                at = np.flatnonzero(begins)
+                gone = _cover(len(data), at, np.full(len(at), min_bytes))
             n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             rows.append((data[~gone].tobytes(), len(data), int(gone.sum()), n_spans))
         kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
@@ -147,7 +181,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     row, found, out = spare_name(docs, "row"), spare_name(docs, "spans"), spare_name(docs, "cut")
     text = F.coalesce("text", F.lit(""))
     joined = docs.withColumn(row, F.xxhash64("doc_id", text)).join(spans.toDF(row, found), row, "left")
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], cut(text, F.col(found)).alias(out))
+    return joined.select(*[F.col(quoted(c)) for c in docs.columns], cut(text, F.col(found)).alias(out))
 
 
 def kept_text(kept: Column) -> Column:
