@@ -5,6 +5,7 @@ All texts here are made up for the tests, control strings and odd rows included.
 
 import hashlib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -160,6 +161,27 @@ def plain_counts(text):
     return len(words), sum(len(w.decode()) for w in words), sum((text or "").count(c) for c in "#*$%&|<>"), dup, len(marked)
 
 
+def test_one_copy_of_a_repeated_passage_stays(spark):
+    passage, other = prose(71, 90), prose(72, 200)
+    texts = [prose(80 + i, 50) + " " + passage + " " + prose(90 + i, 50) for i in range(5)] + [other, "x " + other, None, prose(73, 5)]
+    whole = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, cut string, `a.b` int")
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, whole, "").collect()}
+    assert sum(passage in t for t in left.values()) == 1 and sum(other in t for t in left.values()) == 1
+    # Texts may agree in a few letters beside the passage, too.
+    assert all(prose(80 + i, 50)[:-9] in left[i] and prose(90 + i, 50)[9:] in left[i] for i in range(5)) and left[7] == "" and left[8] == texts[8]
+
+
+def test_the_pipeline_runs_from_start_to_end(spark, data_root, tmp_folder):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(150)
+    odd = docs.limit(20).withColumn("doc_id", F.lit(None).cast("long")).union(docs.limit(5))
+    docs.union(odd).select("*", *[F.lit(1).alias(c) for c in ("cut", "found", "a.b", "row", "Spans")]).write.parquet(f"{tmp_folder}/documents.parquet")
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").write.parquet(f"{tmp_folder}/{table}.parquet")
+    placed = corpus_pipeline.run(spark, tmp_folder)
+    assert placed.count() > 20
+    assert placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
 def test_quality_counts_against_plain_python():
     texts = ODD + ["x y\nx y\n\n\nx y\n a", (prose(4, 9) + " ") * 3, "# a | b\n# a | b"]
     found = quality.count_rules(pa.array(texts, pa.string()))
@@ -259,6 +281,25 @@ def test_contamination_by_whole_and_changed_items(spark):
     assert {r.doc_id: r.similarity for r in rows}[len(ODD)] == 1
 
 
+def test_most_changed_items_are_found_and_others_left_alone(spark):
+    draw, items, texts, planted = random.Random(5), [], [], set()
+    for i in range(60):
+        words = prose(100 + i, draw.choice([1, 3, 4, 12, 40, 90]), 3000).replace("\n", "").split(" ")
+        items.append((i % 40, " ".join(words)))  # ids repeat with other texts
+        if draw.random() < 0.7:
+            if len(words) == 90:  # five of 86 runs of five words change: still over 0.8 alike
+                words[draw.randrange(len(words))] = "changed"
+            texts.append(f"{prose(500 + i, 80, 3000)} x {' '.join(words)} x {prose(600 + i, 30, 3000)}")
+            planted.add((len(texts) - 1, i % 40))
+    def plain(text):
+        return [w for w in re.split(r"[^\w]+|_", text.lower()) if w]
+    exact = {(d, i) for d, text in enumerate(texts) for i, item in items if f" {' '.join(plain(item))} " in f" {' '.join(plain(text))} "}
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(made(spark, texts), bench).collect()}
+    assert exact <= found and len(found & planted) >= 0.9 * len(planted)
+    assert found <= exact | planted
+
+
 PAGE = """<html><head><title>T</title><script>var x = "<p>no</p>";</script></head><body><nav><ul><li>Home</ul></nav>
 <div class="ad">Buy now</div>{body}<footer>&copy; us</footer></body></html>"""
 

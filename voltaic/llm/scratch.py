@@ -54,3 +54,8 @@ def spare_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def quoted(name: str) -> str:
+    """``name`` as Spark reads it whole, dots and all."""
+    return "`" + name.replace("`", "``") + "`"

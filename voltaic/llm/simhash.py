@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import connected_components
-from voltaic.llm.scratch import Scratch, spare_name
+from voltaic.llm.scratch import Scratch, quoted, spare_name
 
 SEGMENTS = 16
 _WIDTH = 64 // SEGMENTS
@@ -123,7 +123,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int
     may repeat or be null.
     """
     scratch, row = Scratch(docs.sparkSession, "one-of-each"), spare_name(docs, "row")
-    number = F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))])
+    number = F.xxhash64(*[x for c in map(quoted, docs.columns) for x in (F.col(c).isNull(), F.col(c))])
     marked = scratch.save(fingerprints(docs, shingle_words, number), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     distinct = scratch.save(marked.groupBy("bits").agg(first), "distinct")
