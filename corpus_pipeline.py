@@ -14,13 +14,13 @@ from voltaic.llm.jobs import read
 from voltaic.llm.packing import pack_documents
 from voltaic.llm.quality import judge, train_quality
 from voltaic.llm.repeats import cut_repeats, kept_text
-from voltaic.llm.scratch import Scratch
+from voltaic.llm.scratch import Scratch, quoted, spare_name
 from voltaic.llm.simhash import one_of_each_group
 from voltaic.llm.tokens import default_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the rules or the classifier reject."""
+    """Drop documents that the rules or the classifier reject; null and empty texts fail the rules, repeated rows share their fate."""
     model = train_quality(docs, read(spark, data_dir, "labels"))
     return docs.where(judge(F.col("text"), model)["kept"])
 
@@ -31,21 +31,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once."""
-    cut = cut_repeats(docs, min_bytes=400).withColumn("text", kept_text(F.col("cut.kept"))).drop("cut")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut passages of 400 bytes and more that occur more than once, but for one copy; a null text becomes empty, and all rows stay."""
+    cut = cut_repeats(docs, min_bytes=400, spare_first=True)
+    text = kept_text(F.col(quoted(cut.columns[-1]))["kept"])
+    changed = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return changed.select(*map(quoted, docs.columns))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark; they are known by their text, as ids may repeat or be null."""
-    known = F.xxhash64("text")
+    known, name = F.xxhash64("text"), spare_name(docs, "found")
     found = find_contamination(docs.select(known.alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
-    texts = found.select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(texts, known == F.col("found"), "left_anti")
+    texts = found.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(texts, known == F.col(name), "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place what is left in sequences of 2048 tokens."""
+    """Place what is left in sequences of 2048 tokens; an empty or null text is its end token alone, repeated rows are placed again."""
     return pack_documents(docs, default_path(), size=2048, end_id=0)
 
 
