@@ -1,6 +1,8 @@
 """Hand-worked examples: generation through to ranking, rounding, labels and upsert."""
 
 import datetime as dt
+import hashlib
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,95 +12,71 @@ from voltaic.operators import marts, reports, staging
 from voltaic.operators.upsert import upsert
 from voltaic.schemas import RAW_SCHEMA
 
-# Invented dimension rows and raw rows for the example.
-COUNTRIES = [("DAV", "Davenia", "Low Coast"), ("FEN", "Fenmark", "Low Coast"),
-             ("NAL", "Nalland", "Low Coast"), ("DOR", "Dorrin", "High Coast"),
-             ("NYR", "Nyrholm", "High Coast"), ("ELM", "Elmora", "Inland")]
-SOURCES = [("Straw", "renewable"), ("River", "renewable"), ("Other Green", "renewable"),
-           ("Sunlight", "renewable"), ("Wind", "renewable"), ("Lignite", "fossil"), ("Methane", "fossil"),
-           ("Other Burnt", "fossil"), ("Fission", "nuclear")]
-T0 = dt.datetime(2024, 3, 1, 12, 0)
+# Made up for these tests: each row is there for one case.
+COUNTRIES = [("QUO", "Quorland", "Delta"), ("VEX", "Vexony", "Delta"), ("ZIM", "Zimbria", "Plateau"), ("OPA", "Opaline", "Plateau")]
+SOURCES = [("Kite", "renewable"), ("Tide", "renewable"), ("Peat", "fossil"), ("Ion", "nuclear"), ("Flywheel", "other")]
+FETCHED = dt.datetime(2023, 8, 9, 7, 30)
 RAW = [
-    ("DAV", 1, "Sunlight", 3.0, False), ("DAV", 1, "Wind", 15.0, False), ("DAV", 1, "Lignite", 12.0, False),
-    ("DAV", 1, "River", 30.0, True), ("DAV", 1, "Methane", None, False), ("DAV", 1, "Other burnt", 1.0, False),
-    ("DAV", 2, "Wind", 10.0, False), ("DAV", 2, "Lignite", 20.0, False), ("DOR", 1, "Wind", 2.0, False),
-    ("ELM", 2, "Sunlight", 0.0, False), ("FEN", 2, "Fission", 30.0, False), ("FEN", 2, "River", 10.0, False),
-    ("FEN", 2, "Wind", 4.0, None), ("NAL", 2, "Methane", 5.0, False), ("NYR", 2, "River", 12.0, False),
-    ("UMB", 2, "Sunlight", 9.0, False),
+    # A full mix, with rows that don't count: a summary, no value, a label in the wrong case, no flag.
+    ("QUO", 5, "Kite", 6.0, False), ("QUO", 5, "Tide", 2.0, False), ("QUO", 5, "Peat", 8.0, False), ("QUO", 5, "Ion", 4.0, False),
+    ("QUO", 5, "Tide", 99.0, True), ("QUO", 5, "Kite", None, False), ("QUO", 5, "kite", 7.0, False), ("QUO", 5, "Peat", 5.0, None),
+    ("QUO", 6, "Kite", 1.0, False), ("QUO", 6, "Peat", 2.0, False),  # a share that needs rounding
+    ("VEX", 5, "Flywheel", -1.0, False), ("VEX", 6, "Kite", 5.0, False),  # a negative total; one source alone
+    ("ZIM", 6, "Peat", 7.0, False), ("ZIM", 6, "Ion", 1.0, False),  # nothing renewable
+    ("OPA", 5, "Tide", 2.0, False), ("OPA", 5, "Tide", 2.0, False), ("OPA", 6, "Tide", 0.0, False),  # a repeated row; a zero total
+    ("???", 6, "Kite", 9.0, False),  # no listed country
 ]
 
 
+def plain_id(text):
+    return str(uuid.UUID(hashlib.md5(text.encode()).hexdigest()))
+
+
 @pytest.fixture(scope="module")
 def example(spark):
     countries = spark.createDataFrame(COUNTRIES, "code string, name string, region string")
-    sources = spark.createDataFrame([(c, c.lower().replace(" ", "_"), k) for c, k in SOURCES],
-                                    "code string, name string, category string")
-    raw = spark.createDataFrame([(c, "x", 2024, m, s, v, a, T0) for c, m, s, v, a in RAW], RAW_SCHEMA)
+    sources = spark.createDataFrame([(c, c.lower(), k) for c, k in SOURCES], "code string, name string, category string")
+    raw = spark.createDataFrame([(c, "x", 2023, m, s, v, a, FETCHED) for c, m, s, v, a in RAW], RAW_SCHEMA)
     return raw, countries, sources
 
 
-def test_stage_generation_keeps_eleven_rows_with_shares(example):
-    raw, countries, sources = example
-    rows = staging.stage_generation(raw, countries, sources).collect()
-    assert len(rows) == 11
-    shares = {(r.country_code, r.period.month, r.source_series): r.share_of_generation_pct for r in rows}
-    assert shares[("DAV", 1, "Sunlight")] == 10.0
-    assert shares[("DAV", 1, "Wind")] == 50.0
-    assert shares[("DAV", 1, "Lignite")] == 40.0
-    assert shares[("DAV", 2, "Wind")] == 33.33
-    assert shares[("DAV", 2, "Lignite")] == 66.67
-    assert shares[("ELM", 2, "Sunlight")] == 0.0
-    first = [r for r in rows if (r.country_code, r.period.month, r.source_series) == ("DAV", 1, "Sunlight")][0]
-    assert first.id == "41f8d77d-777c-b02c-bbba-21200c1bbd74"
-    assert first.country_name == "Davenia" and first.category == "renewable"
+def test_staged_rows_and_their_shares(example):
+    rows = staging.stage_generation(*example).collect()
+    got = sorted((r.country_code, r.period.month, r.source_series, r.share_of_generation_pct) for r in rows)
+    assert got == [("OPA", 5, "Tide", 50.0), ("OPA", 5, "Tide", 50.0), ("OPA", 6, "Tide", 0.0),
+                   ("QUO", 5, "Ion", 20.0), ("QUO", 5, "Kite", 30.0), ("QUO", 5, "Peat", 40.0), ("QUO", 5, "Tide", 10.0),
+                   ("QUO", 6, "Kite", 33.33), ("QUO", 6, "Peat", 66.67), ("VEX", 5, "Flywheel", 0.0), ("VEX", 6, "Kite", 100.0),
+                   ("ZIM", 6, "Ion", 12.5), ("ZIM", 6, "Peat", 87.5)]
+    kite = next(r for r in rows if (r.country_code, r.period.month, r.source_series) == ("QUO", 5, "Kite"))
+    assert kite.id == plain_id("QUOKite20235") and (kite.country_name, kite.category) == ("Quorland", "renewable")
 
 
 def test_production_and_co2_marts(example):
-    raw, countries, sources = example
-    prod = marts.production_summary(staging.renewable_share(raw, countries, sources))
-    got = {(r.country_code, r.year_month.month): r for r in prod.collect()}
-    expected = {  # renewable, fossil, nuclear, total, share
-        ("DAV", 1): (18, 12, None, 30, 60.0), ("DAV", 2): (10, 20, None, 30, 33.33),
-        ("DOR", 1): (2, None, None, 2, 100.0), ("ELM", 2): (0, None, None, 0, 0.0),
-        ("FEN", 2): (10, None, 30, 40, 25.0), ("NAL", 2): (None, 5, None, 5, None),
-        ("NYR", 2): (12, None, None, 12, 100.0)}
-    assert set(got) == set(expected)
-    for key, (ren, fos, nuc, tot, share) in expected.items():
-        r = got[key]
-        assert (r.total_renewable_gwh, r.total_fossil_gwh, r.total_nuclear_gwh, r.total_production_gwh,
-                r.renewable_share_pct) == (ren, fos, nuc, tot, share), key
-    co2 = {(r.country_code, r.year_month.month): r for r in marts.co2_savings(prod).collect()}
-    expected_co2 = {("DAV", 1): (8.1, 2, 386), ("DAV", 2): (4.5, 1, 214), ("DOR", 1): (0.9, 0, 43),
-                    ("ELM", 2): (0.0, 0, 0), ("FEN", 2): (4.5, 1, 214), ("NAL", 2): (None, None, None),
-                    ("NYR", 2): (5.4, 1, 257)}
-    for key, (tons, cars, trees) in expected_co2.items():
-        r = co2[key]
-        assert r.co2_avoided_tons == pytest.approx(tons) if tons is not None else r.co2_avoided_tons is None
-        assert (r.equivalent_cars_removed, r.equivalent_trees_planted) == (cars, trees), key
+    prod = marts.production_summary(staging.renewable_share(*example))
+    got = {(r.country_code, r.year_month.month): (r.total_renewable_gwh, r.total_fossil_gwh, r.total_nuclear_gwh, r.total_production_gwh,
+                                                  r.renewable_share_pct) for r in prod.collect()}
+    assert got == {("QUO", 5): (8, 8, 4, 20, 40.0), ("QUO", 6): (1, 2, None, 3, 33.33), ("VEX", 5): (None, None, None, -1, 0.0),
+                   ("VEX", 6): (5, None, None, 5, 100.0), ("ZIM", 6): (None, 7, 1, 8, None), ("OPA", 5): (4, None, None, 4, 100.0),
+                   ("OPA", 6): (0, None, None, 0, 0.0)}
+    co2 = {(r.country_code, r.year_month.month): (r.co2_avoided_tons and round(r.co2_avoided_tons, 9), r.equivalent_cars_removed, r.equivalent_trees_planted)
+           for r in marts.co2_savings(prod).collect()}
+    assert co2 == {("QUO", 5): (3.6, 1, 171), ("QUO", 6): (0.45, 0, 21), ("VEX", 5): (None, None, None), ("VEX", 6): (2.25, 0, 107),
+                   ("ZIM", 6): (None, None, None), ("OPA", 5): (1.8, 0, 86), ("OPA", 6): (0.0, 0, 0)}
 
 
 def test_country_ranking(example):
-    raw, countries, sources = example
-    prod = marts.production_summary(staging.renewable_share(raw, countries, sources))
-    got = {r.country_code: r for r in marts.country_ranking(prod).collect()}
-    expected = {"DOR": (100.0, 2, 2, 2, 1, 4), "NYR": (100.0, 12, 12, 12, 1, 2),
-                "DAV": (46.67, 30, 60, 28, 3, 1), "FEN": (25.0, 40, 40, 10, 4, 3),
-                "ELM": (0.0, 0, 0, 0, 5, 5), "NAL": (None, 5, 5, None, 6, 6)}
-    for code, exp in expected.items():
-        r = got[code]
-        assert (r.avg_renewable_share_pct, r.avg_monthly_production_gwh, r.total_production_gwh,
-                r.total_renewable_gwh, r.rank_renewable_share, r.rank_total_renewable) == exp, code
+    prod = marts.production_summary(staging.renewable_share(*example))
+    got = {r.country_code: (r.avg_renewable_share_pct, r.avg_monthly_production_gwh, r.total_production_gwh, r.total_renewable_gwh,
+                            r.rank_renewable_share, r.rank_total_renewable) for r in marts.country_ranking(prod).collect()}
+    assert got == {"VEX": (50.0, 2, 4, 5, 1, 2), "OPA": (50.0, 2, 4, 4, 1, 3), "QUO": (36.67, 11.5, 23, 9, 3, 1), "ZIM": (None, 8, 8, None, 4, 4)}
 
 
 def test_latest_kpis_and_labels(example):
-    raw, countries, sources = example
-    prod = marts.production_summary(staging.renewable_share(raw, countries, sources))
-    k = reports.latest_kpis(prod).first()
-    assert k.latest_month == dt.date(2024, 2, 1) and k.n_countries == 5
-    assert k.renewable_pct == pytest.approx(39.5825)
-    assert (k.total_renewable, k.total_fossil, k.total_nuclear) == (32, 25, 30)
-    labels = reports.kpi_labels(reports.latest_kpis(prod)).first()
-    assert tuple(labels) == ("39.6%", "32", "25", "30")
+    kpis = reports.latest_kpis(marts.production_summary(staging.renewable_share(*example)))
+    k = kpis.first()
+    assert (k.latest_month, k.n_countries) == (dt.date(2023, 6, 1), 4)
+    assert k.renewable_pct == pytest.approx(133.33 / 3) and (k.total_renewable, k.total_fossil, k.total_nuclear) == (6, 9, 1)
+    assert tuple(reports.kpi_labels(kpis).first()) == ("44.4%", "6", "9", "1")
 
 
 def test_latest_kpis_on_empty_input(example, spark):
@@ -141,9 +119,9 @@ def test_labels_round_half_even_on_exact_binary_values(spark):
 
 def test_surrogate_id_null_part_gives_null(spark):
     row = spark.range(1).select(
-        surrogate_id(F.lit("DAV"), F.lit("Sunlight"), F.lit(2024), F.lit(1)).alias("a"),
-        surrogate_id(F.lit("DAV"), F.lit(None).cast("string"), F.lit(2024), F.lit(1)).alias("b")).first()
-    assert row.a == "41f8d77d-777c-b02c-bbba-21200c1bbd74" and row.b is None
+        surrogate_id(F.lit("VEX"), F.lit("Ion"), F.lit(2021), F.lit(12)).alias("a"),
+        surrogate_id(F.lit("VEX"), F.lit(None).cast("string"), F.lit(2021), F.lit(12)).alias("b")).first()
+    assert row.a == plain_id("VEXIon202112") and row.b is None
 
 
 def test_upsert_replaces_keys_and_is_idempotent(spark):

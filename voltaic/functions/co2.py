@@ -11,6 +11,9 @@ DEFAULT_GRID_FACTOR = 0.45
 TONNES_PER_CAR = 4.6
 TONNES_PER_TREE = 0.021
 
+# Tonnes of CO2 per MWh generated, by source; sources not listed count as free of emissions.
+EMISSION_FACTORS = {"Coal": 0.91, "Gas": 0.41, "Oil": 0.75, "Bioenergy": 0.23, "Other Fossil": 0.65}
+
 
 def co2_avoided(energy, factor: float = DEFAULT_GRID_FACTOR) -> Column:
     """Energy times the grid factor."""

@@ -107,7 +107,11 @@ def _with_country(sums: DataFrame, countries: DataFrame, cols: list) -> DataFram
 
 def capacity_summary(raw: DataFrame, countries: DataFrame, energy_sources: DataFrame) -> DataFrame:
     """Monthly installed capacity per country: category sums and mean per source row."""
-    sums = category_sums(raw, energy_sources, ["renewable", "fossil"])
+    return capacity_from_sums(category_sums(raw, energy_sources, ["renewable", "fossil"]), countries)
+
+
+def capacity_from_sums(sums: DataFrame, countries: DataFrame) -> DataFrame:
+    """The capacity mart from category sums per country and month."""
     return _with_country(sums, countries, [
         F.col("_sum_renewable").alias("renewable_capacity_gw"),
         F.col("_sum_fossil").alias("fossil_capacity_gw"),

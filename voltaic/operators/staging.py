@@ -148,12 +148,12 @@ def category_sums(raw: DataFrame, energy_sources: DataFrame, categories: list[st
     return sums.select("*", *[from_nano(f"_nano_{c}").alias(f"_sum_{c}") for c in [*categories, "total"]])
 
 
-def share_from_sums(sums: DataFrame, countries: DataFrame) -> DataFrame:
+def share_from_sums(sums: DataFrame, countries: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """``renewable_share`` rows from per-country-month category sums.
 
     The share divides the three-decimal renewable sum by the three-decimal
     total.  It is 0 when the total is not positive and null when there is
-    no renewable row.
+    no renewable row.  ``extra`` columns of the sums pass through.
     """
     d_ren, d_tot = nano_round3("_nano_renewable"), nano_round3("_nano_total")
     share = (F.when(F.col("_sum_total") > 0,
@@ -164,7 +164,7 @@ def share_from_sums(sums: DataFrame, countries: DataFrame) -> DataFrame:
         *COUNTRY_COLS, month_start().alias("period"),
         F.col("_sum_renewable").alias("renewable_twh"), F.col("_sum_fossil").alias("fossil_twh"),
         F.col("_sum_nuclear").alias("nuclear_twh"), F.col("_sum_total").alias("total_twh"),
-        share.alias("renewable_share_pct"))
+        share.alias("renewable_share_pct"), *(extra or []))
 
 
 def renewable_share(raw: DataFrame, countries: DataFrame, energy_sources: DataFrame) -> DataFrame:

@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import analytics, marts, quality, reports, staging, validation
-from voltaic.operators import clustering, forecast, neighbours
+from voltaic.operators import clustering, forecast, history, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
-from voltaic.plans import ingest
-from voltaic.plans.storage import table_folder, write_partitioned, write_table
+from voltaic.plans import dashboard, incremental, ingest
+from voltaic.plans.storage import files_mark, table_folder, write_partitioned, write_table
 from voltaic.plans.versions import VersionedTable
-from voltaic.schemas import FEEDS, RAW_COLUMNS, RAW_TABLES
+from voltaic.schemas import EMISSION_FACTORS_SCHEMA, FEEDS, RAW_COLUMNS, RAW_TABLES
 from voltaic.sources import payloads as payload_source
 from voltaic.sources import tables
 from voltaic.sources.tables import read_countries, read_energy_sources, read_payloads, read_raw, read_table
-from voltaic.streaming import freshness, ingest_stream, production
+from voltaic.streaming import capacity, freshness, ingest_stream, intensity, production, silence
 
 STAGE_NAMES = {"generation": "stage_generation", "capacity": "stage_capacity", "demand": "stage_demand",
                "emissions": "stage_emissions", "carbon_intensity": "stage_carbon_intensity"}
@@ -118,9 +118,14 @@ class Inputs:
         return value.date()
 
 
-def _state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The folder where a stateful job over ``data_dir`` keeps its state between calls."""
-    return table_folder(spark, "state", job, hashlib.md5(data_dir.rstrip("/").encode()).hexdigest())
+def _state_folder(spark: SparkSession, job: str, data_dir: str, *start: DataFrame) -> str:
+    """The folder where a stateful job over ``data_dir`` keeps its state between calls.
+
+    ``start`` are the tables that the state starts from: when their files change, so
+    does the folder, and the job starts anew from them.
+    """
+    mark = [files_mark(*start)] if start else []
+    return table_folder(spark, "state", job, hashlib.md5(data_dir.rstrip("/").encode()).hexdigest(), *mark)
 
 
 # -- staging -----------------------------------------------------------------
@@ -348,6 +353,25 @@ def mix_similarity_neighbours(spark, data_dir, k: int = 3):
     return neighbours.mix_similarity_neighbours(i.source_sums(), k=k)
 
 
+def production_vintages(spark, data_dir):
+    """Generation and renewable share per country and month as known after each month of loading."""
+    i = Inputs(spark, data_dir)
+    return history.production_vintages(i.raw("generation"), i.countries, i.sources)
+
+
+def complete_emissions_series(spark, data_dir, factors_path=None):
+    """Monthly emissions per country without holes; ``factors_path`` may name a CSV file with ``code,tco2_per_mwh``."""
+    i = Inputs(spark, data_dir)
+    factors = tables.read_csv_dimension(spark, factors_path, EMISSION_FACTORS_SCHEMA) if factors_path else None
+    return history.complete_emissions_series(i.raw("generation"), i.mart("emissions_summary"), i.countries, i.sources, factors)
+
+
+def emissions_change_drivers(spark, data_dir):
+    """Why each country's emissions changed over twelve months."""
+    i = Inputs(spark, data_dir)
+    return history.emissions_change_drivers(i.raw("generation"), i.raw("emissions"), i.countries, i.sources)
+
+
 # -- quality -------------------------------------------------------------------
 
 def check_not_null(spark, data_dir):
@@ -411,6 +435,12 @@ def check_negative_production(spark, data_dir):
     return quality.check_negative_production(Inputs(spark, data_dir).production())
 
 
+def reconcile_stored_with_landed(spark, data_dir):
+    """Keys of the stored raw tables held against those of the landed responses."""
+    i = Inputs(spark, data_dir)
+    return history.reconcile(i.raw_tables(), payload_source.normalise_records(i.payloads))
+
+
 def check_row_counts(spark, data_dir):
     """Row counts of the raw tables and dimensions."""
     i = Inputs(spark, data_dir)
@@ -477,7 +507,7 @@ def normalise_payload_records(spark, data_dir):
 def _ingest_job(feed):
     def job(spark, data_dir):
         i = Inputs(spark, data_dir)
-        table = VersionedTable(spark, _state_folder(spark, FEEDS[feed].table, data_dir))
+        table = VersionedTable(spark, _state_folder(spark, FEEDS[feed].table, data_dir, i.raw(feed)))
         if table.last_commit() is None:
             table.create(i.raw(feed))
         table.merge(payload_source.normalise_feed(i.payloads, feed), FEEDS[feed].key)
@@ -530,7 +560,7 @@ def schema_evolution_append(spark, data_dir):
 def resume_ingest_after_stop(spark, data_dir, state_dir=None, chunk_size: int = 500):
     """Apply landed generation responses in arrival order, going on where an earlier call stopped."""
     i = Inputs(spark, data_dir)
-    folder = state_dir or _state_folder(spark, "resume_ingest", data_dir)
+    folder = state_dir or _state_folder(spark, "resume_ingest", data_dir, i.raw("generation"))
     return ingest.resume_ingest(spark, i.payloads, i.raw("generation"), folder, chunk_size=chunk_size)
 
 
@@ -554,7 +584,7 @@ def streaming_ingest_generation(spark, data_dir, state_dir=None):
     """Generation records upserted continuously as responses land."""
     from voltaic.sources.tables import table_path
     i = Inputs(spark, data_dir)
-    folder = state_dir or _state_folder(spark, "streaming_ingest_generation", data_dir)
+    folder = state_dir or _state_folder(spark, "streaming_ingest_generation", data_dir, i.raw("generation"))
     return ingest_stream.run_ingest_stream(spark, table_path(data_dir, "feed_payloads"),
                                            i.raw("generation"), folder)
 
@@ -563,3 +593,35 @@ def refresh_all(spark, data_dir, as_of=None):
     """End-to-end refresh; returns the combined quality report of the refreshed tables."""
     from voltaic.plans.refresh import refresh
     return refresh(spark, data_dir, as_of=as_of)
+
+
+def incremental_refresh(spark, data_dir, state_dir=None):
+    """Merge new responses of all feeds, update the stored marts where they changed, and return each country's monthly profile."""
+    i = Inputs(spark, data_dir)
+    folder = state_dir or _state_folder(spark, "incremental_refresh", data_dir, *i.raw_tables().values(), i.countries, i.sources)
+    return incremental.incremental_refresh(spark, i.payloads, {feed: i.raw(feed) for feed in FEEDS}, i.countries, i.sources, folder)
+
+
+def publish_dashboard(spark, data_dir, refresh: bool = True):
+    """Store the dashboard's marts and views; return one overview row per country."""
+    folder = _state_folder(spark, "dashboard", data_dir)
+    return dashboard.publish_dashboard(spark, folder, Inputs(spark, data_dir).production() if refresh else None)
+
+
+def streaming_capacity_summary(spark, data_dir, state_dir=None):
+    """The capacity mart kept current from raw capacity read as a stream."""
+    i = Inputs(spark, data_dir)
+    folder = state_dir or _state_folder(spark, "streaming_capacity_summary", data_dir)
+    return capacity.run_capacity_stream(spark, tables.table_path(data_dir, "raw_monthly_capacity"), i.countries, i.sources, folder)
+
+
+def streaming_regional_intensity(spark, data_dir, state_dir=None):
+    """Cleanest and dirtiest country per region and month, kept current while corrections stream in."""
+    folder = state_dir or _state_folder(spark, "streaming_regional_intensity", data_dir)
+    return intensity.run_intensity_stream(spark, tables.table_path(data_dir, "raw_monthly_carbon_intensity"), Inputs(spark, data_dir).countries, folder)
+
+
+def streaming_silence_alarms(spark, data_dir, state_dir=None):
+    """Countries that have gone silent on a feed, as responses stream in."""
+    folder = state_dir or _state_folder(spark, "streaming_silence_alarms", data_dir)
+    return silence.run_silence_stream(spark, tables.table_path(data_dir, "feed_payloads"), folder)

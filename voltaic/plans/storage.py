@@ -5,9 +5,11 @@ Tables that change by merges are kept by ``voltaic.plans.versions``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltaic.session import output_dir
 
@@ -51,3 +53,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> N
     sensible size instead of one file per task and value.
     """
     df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+
+
+def files_mark(*tables: DataFrame) -> str:
+    """A mark of the files that tables are read from; it changes with any file's name, size or time of change."""
+    marks = []
+    for df in tables:
+        files = df.select(*[f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]).distinct()
+        marks.append("-".join(str(x) for x in files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()))
+    return hashlib.md5(" ".join(marks).encode()).hexdigest()

@@ -37,6 +37,11 @@ ENERGY_SOURCES_SCHEMA = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+EMISSION_FACTORS_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("tco2_per_mwh", T.DoubleType()),
+])
+
 PAYLOADS_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("feed", T.StringType()),
