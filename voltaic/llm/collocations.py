@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,61 +95,76 @@ def _read_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     if len(words):
                         coded = words.dictionary_encode()
                         numbers = coded.indices.to_numpy(zero_copy_only=False)
-                        units = np.insert(numbers, np.flatnonzero(begins), -1).astype(np.int32)
+                        units = np.insert(numbers, np.flatnonzero(begins), -1)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([_new_block()]), pa.array([lang], pa.string()), pa.array([units.tobytes()], pa.binary()),
+                            [pa.array([_new_block()]), pa.array([lang], pa.string()), pa.array([_pack(units)], pa.binary()),
                              pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary.cast(pa.string())),
                              pa.array([np.bincount(numbers)], pa.list_(pa.int64()))], ["block", "lang", "units", "words", "counts"])
 
     return docs.mapInArrow(run, "block long, lang string, units binary, words array<string>, counts array<long>")
 
 
-def _codes(units: np.ndarray, paired: bool) -> np.ndarray:
-    """What starts at each place: the unit there, or the unit and its neighbour; -1 for nothing."""
-    if not paired:
-        return units.astype(np.int64)
-    codes = np.full(len(units), -1, np.int64)
-    both = np.flatnonzero((units[:-1] >= 0) & (units[1:] >= 0))
-    codes[both] = units[both].astype(np.int64) << 32 | units[both + 1]
-    return codes
+def _pack(units: np.ndarray) -> bytes:
+    """Small numbers with equal bytes brought together, compressed: blocks travel once for every length of phrases."""
+    return zstandard.ZstdCompressor(level=1).compress(units.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _renumber(blocks: DataFrame, found: DataFrame, paired: bool) -> DataFrame:
-    """Blocks with what ``found`` (block, code, id, a) names as units: numbers within the block by falling ``a``, and their ids."""
-    known = found.groupBy("block").agg(*[F.collect_list(c).alias(c) for c in ("code", "id", "a")])
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
+def _local(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of ``wanted`` in ``ids``."""
+    order = np.argsort(ids)
+    return order[np.searchsorted(ids[order], wanted)]
+
+
+def _renumber(blocks: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Blocks with what ``found`` names as units: numbers within the block by falling ``a``, and their ids.
+
+    ``keys`` are the columns by which ``found`` knows what stands in a block: the
+    number of a word, or the ids of two neighbouring units.
+    """
+    known = found.groupBy("block").agg(*[F.collect_list(c).alias(c) for c in (*keys, "id", "a")])
+    paired = len(keys) == 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                places = _codes(np.frombuffer(batch["units"][i].as_buffer(), np.int32), paired)
-                codes, ids, counts = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("code", "id", "a"))
-                common, order = np.lexsort((ids, -counts)), np.argsort(codes)
+                units = _unpack(batch["units"][i]).astype(np.int64)
+                *named, ids, counts = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in (*keys, "id", "a"))
+                if paired:
+                    both = (units[:-1] >= 0) & (units[1:] >= 0)
+                    units = np.append(np.where(both, units[:-1] << 32 | units[1:] & 0xFFFFFFFF, -1), -1)
+                    old = np.frombuffer(batch["ids"][i].as_buffer(), np.int64)
+                    named = [_local(old, named[0]) << 32 | _local(old, named[1])]
+                common, order = np.lexsort((ids, -counts)), np.argsort(named[0])
                 rank = np.empty(len(ids), np.int64)
                 rank[common] = np.arange(len(ids))
-                codes, rank = codes[order], rank[order]
-                at = np.minimum(np.searchsorted(codes, places), len(codes) - 1)
-                units = np.where(codes[at] == places, rank[at], -1).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch["block"].slice(i, 1), pa.array([units.tobytes()], pa.binary()),
+                codes, rank = named[0][order], rank[order]
+                at = np.minimum(np.searchsorted(codes, units), len(codes) - 1)
+                yield pa.RecordBatch.from_arrays([batch["block"].slice(i, 1), pa.array([_pack(np.where(codes[at] == units, rank[at], -1))], pa.binary()),
                                                   pa.array([ids[common].tobytes()], pa.binary())], ["block", "units", "ids"])
 
-    return blocks.select("block", "units").join(known, "block").mapInArrow(run, "block long, units binary, ids binary")
+    held = ["block", "units", "ids"] if paired else ["block", "units"]
+    return blocks.select(*held).join(known, "block").mapInArrow(run, "block long, units binary, ids binary")
 
 
 def _count_neighbours(blocks: DataFrame) -> DataFrame:
-    """(block, code, left, right, n): each pair of neighbouring units of a block, once."""
+    """(block, left, right, n): each pair of neighbouring units of a block, once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, units, ids in zip(batch["block"], batch["units"], batch["ids"], strict=True):
-                units, ids = np.frombuffer(units.as_buffer(), np.int32), np.frombuffer(ids.as_buffer(), np.int64)
+                units, ids = _unpack(units), np.frombuffer(ids.as_buffer(), np.int64)
                 both = np.flatnonzero((units[:-1] >= 0) & (units[1:] >= 0))
                 codes, counts = count_pairs(units[both], units[both + 1])
                 for first in range(0, len(codes), 1 << 16):
                     part = codes[first:first + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), block.as_py())), pa.array(part), pa.array(ids[part >> 32]),
-                         pa.array(ids[part & 0xFFFFFFFF]), pa.array(counts[first:first + (1 << 16)])], ["block", "code", "left", "right", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block.as_py())), pa.array(ids[part >> 32]), pa.array(ids[part & 0xFFFFFFFF]),
+                                                      pa.array(counts[first:first + (1 << 16)])], ["block", "left", "right", "n"])
 
-    return blocks.mapInArrow(run, "block long, code long, left long, right long, n long")
+    return blocks.mapInArrow(run, "block long, left long, right long, n long")
 
 
 def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
@@ -158,8 +174,8 @@ def _frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
     """
     same = Window.partitionBy(*keys)
     numbered = counted.repartition(*keys).withColumn("row", F.monotonically_increasing_id())
-    return (numbered.select("block", "code", *keys, "row", F.sum("n").over(same).alias("a"), F.min("row").over(same).alias("id"))
-            .where(F.col("a") >= min_count).withColumn("first", F.col("row") == F.col("id")).drop("row"))
+    summed = numbered.withColumn("a", F.sum("n").over(same)).withColumn("id", F.min("row").over(same))
+    return summed.where(F.col("a") >= min_count).withColumn("first", F.col("row") == F.col("id")).drop("row", "n")
 
 
 def _phrases(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -213,7 +229,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, per_l
                                                      F.array("a").alias("backs")), "phrases-1")
     levels = []
     for length in range(2, max_words + 1):
-        blocks = scratch.save(_renumber(blocks, found, length > 2), f"units-{length}")
+        blocks = scratch.save(_renumber(blocks, found, ["left", "right"] if length > 2 else ["code"]), f"units-{length}")
         scratch.drop("texts", f"units-{length - 1}", f"found-{length - 1}")
         found = scratch.save(_frequent(_count_neighbours(blocks), ["left", "right"], min_count), f"found-{length}")
         units = scratch.save(_phrases(found.where("first"), units), f"phrases-{length}")
