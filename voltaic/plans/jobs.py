@@ -20,10 +20,12 @@ from voltaic.operators import clustering, forecast, history, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
 from voltaic.plans import dashboard, incremental, ingest
 from voltaic.plans.storage import files_mark, table_folder, write_partitioned, write_table
+from voltaic.plans.typed_tables import TypedTables
 from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import EMISSION_FACTORS_SCHEMA, FEEDS, RAW_COLUMNS, RAW_TABLES
 from voltaic.sources import payloads as payload_source
 from voltaic.sources import tables
+from voltaic.sources.recorded import fetched_responses
 from voltaic.sources.tables import read_countries, read_energy_sources, read_payloads, read_raw, read_table
 from voltaic.streaming import capacity, freshness, ingest_stream, intensity, production, silence
 
@@ -493,6 +495,18 @@ def schema_validation(spark, data_dir):
 
 # -- ingestion -------------------------------------------------------------------
 
+def fetch_feeds_from_api(spark, data_dir):
+    """What each recorded fetch run got for each feed, with its time and the number of requests; stored as landed responses."""
+    return write_table(fetched_responses(read_table(spark, data_dir, "recorded_responses")), "fetched_responses")
+
+
+def land_typed_records(spark, data_dir, state_dir=None):
+    """Add the records of newly fetched responses to one typed table per feed; return every change of a column's type."""
+    store = TypedTables(spark, state_dir or _state_folder(spark, "typed_records", data_dir))
+    store.append(fetched_responses(read_table(spark, data_dir, "recorded_responses")))
+    return store.history()
+
+
 def flatten_payload_records(spark, data_dir):
     """Every landed record as text fields with presence flags."""
     return payload_source.flatten_payload_records(Inputs(spark, data_dir).payloads)
