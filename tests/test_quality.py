@@ -147,3 +147,62 @@ def test_contracts_report_what_breaks_them(spark):
     for row, failed in ((sound, set()), (bad, {"country_name", "year", "value"})):
         report = evaluate_suite({name: spark.createDataFrame([row], RAW_SCHEMA)}, {name: CONTRACTS[name]}).collect()
         assert {r.column_name for r in report if r.failures} == failed
+
+
+def test_rules_of_a_table_take_one_scan(spark, tmp_folder):
+    """Row, uniqueness, parent and freshness rules together read the table and each parent rule's parent once."""
+    spark.createDataFrame([("AAA", "1", dt.date(2024, 1, 1))], "country_code string, id string, period date").write.parquet(f"{tmp_folder}/t")
+    spark.createDataFrame([("AAA",)], "code string").write.parquet(f"{tmp_folder}/p")
+    rules = [Rule("row_count"), Rule("not_null", "id"), Rule("unique", "id"), Rule("freshness", "period", {"months": 3}),
+             Rule("unique_combination", None, {"columns": ["country_code", "period"]}),
+             Rule("relationship", "country_code", {"parent": "p", "field": "code"})]
+    report = evaluate_rules("t", spark.read.parquet(f"{tmp_folder}/t"), rules, {"p": spark.read.parquet(f"{tmp_folder}/p")}, "2024-02-01")
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2 and "Join" not in plan
+    assert {(r.failures, r.status) for r in report.collect()} == {(0, "pass")}
+
+
+def test_rules_count_like_plain_loops(spark):
+    """Null, repeated and orphaned keys, on rows drawn at random, on none at all, and with keys that hold separators."""
+    import random
+    from collections import Counter
+    rnd, codes = random.Random(5), ["AAA", "BBB", "A,A", "", None]
+    rows = [(rnd.choice(codes), rnd.choice(codes), rnd.choice([None, 1.0, -1.0]), rnd.choice([None, dt.date(2024, 1, 1), dt.date(2023, 1, 1)]))
+            for _ in range(60)]
+    rules = [Rule("row_count"), Rule("at_least", "v", {"min": 0}), Rule("unique", "id"), Rule("freshness", "period", {"months": 3}),
+             Rule("unique_combination", None, {"columns": ["country_code", "id"]}),
+             Rule("relationship", "country_code", {"parent": "p", "field": "code"})]
+    parent = spark.createDataFrame([("AAA",), ("AAA",), ("CCC",), (None,)], "code string")
+    for part in (rows, rows[:7], []):
+        latest = {c: max([p for x, _, _, p in part if x == c and p], default=None) for c in {x[0] for x in part}}
+        expected = {
+            "row_count": int(not part), "at_least": sum(v is not None and v < 0 for _, _, v, _ in part),
+            "unique": sum(n > 1 and key is not None for key, n in Counter(x[1] for x in part).items()),
+            "unique_combination": sum(n > 1 for n in Counter(x[:2] for x in part).values()),
+            "relationship": sum(c not in ("AAA", None) for c, *_ in part),
+            "freshness": sum(p is None or p < dt.date(2023, 11, 15) for p in latest.values())}
+        table = spark.createDataFrame(part, "country_code string, id string, v double, period date")
+        assert {r.check: r.failures for r in evaluate_rules("t", table, rules, {"p": parent}, dt.date(2024, 2, 15)).collect()} == expected
+
+
+def test_model_suite_reports_what_breaks_it(spark):
+    """A sound staged row passes every test of its table; each made-up bad table fails those that it breaks."""
+    from voltaic.operators.quality import evaluate_suite
+    from voltaic.operators.rulesets import MODEL_TESTS
+    columns = "id string, country_code string, period date, is_aggregate_entity boolean, demand_twh double"
+    parents = {"countries": spark.createDataFrame([("AAA",)], "code string"), "energy_sources": spark.createDataFrame([], "code string")}
+    sound, old = ("1", "AAA", dt.date(2024, 1, 1), False, 2.0), ("2", "AAAA", dt.date(2020, 1, 1), None, -1.0)
+    for rows, failed in (([sound], set()), ([sound, sound], {("unique", "id")}),
+                         ([sound, old], {("length", "country_code"), ("relationship", "country_code"), ("not_null", "is_aggregate_entity"),
+                                         ("at_least", "demand_twh"), ("freshness", "period")})):
+        report = evaluate_suite({"stage_demand": spark.createDataFrame(rows, columns)}, MODEL_TESTS, parents, "2024-03-01").collect()
+        assert len(report) == len(MODEL_TESTS["stage_demand"])
+        assert {(r.check, r.column_name) for r in report if r.failures} == failed
+
+
+def test_model_report_covers_every_table(spark, data_root):
+    from voltaic.operators.rulesets import MODEL_TESTS
+    from voltaic.plans import jobs
+    report = jobs.model_test_report(spark, f"{data_root}/sf0.001").collect()
+    assert {r.dataset: 0 for r in report} == dict.fromkeys(MODEL_TESTS, 0)
+    assert all(r.status in ("pass", "fail") for r in report)

@@ -228,88 +228,89 @@ def _missing(rule: Rule, cols: set[str]) -> bool:
     return any(n not in cols for n in needed)
 
 
+# The number of the entries that stand for whole rows; those of a key rule have its place in the list.
+_ROWS = -1
+
+
+def _key_columns(rule: Rule) -> list[str]:
+    """The columns whose values a key rule groups by; empty for rules on single rows."""
+    if rule.check == "unique_combination":
+        return rule.params["columns"]
+    if rule.check == "freshness":
+        return ["country_code"]
+    return [rule.column] if rule.check in ("unique", "relationship") else []
+
+
+def _failures(number: int, rule: Rule, as_of: dt.date | None) -> F.Column:
+    """Failures of one rule, summed over the groups that ``evaluate_rules`` forms."""
+    own, n, value = F.col("rule") == number, F.col("n"), F.get("key", F.lit(0))
+    if rule.check == "row_count":
+        return F.when(F.coalesce(F.sum(F.when(F.col("rule") == _ROWS, n)), F.lit(0)) > 0, 0).otherwise(1)
+    if rule.check == "unique":
+        return F.count_if(own & (n > 1) & value.isNotNull())
+    if rule.check == "unique_combination":
+        return F.count_if(own & (n > 1))
+    if rule.check == "relationship":
+        return F.sum(F.when(own & ~F.col("known") & value.isNotNull(), n))
+    if rule.check == "freshness":
+        recent = F.col("latest") >= F.add_months(F.lit(as_of), -rule.params["months"])
+        return F.count_if(own & ~F.coalesce(recent, F.lit(False)))
+    return F.sum(F.when((F.col("rule") == _ROWS) & F.array_contains("key", str(number)), n))
+
+
 def evaluate_rules(dataset: str, df: DataFrame, rules: list[Rule],
-                   parents: dict[str, DataFrame] | None = None, as_of=None,
-                   materialize_input: bool = True) -> DataFrame:
+                   parents: dict[str, DataFrame] | None = None, as_of=None) -> DataFrame:
     """Evaluate declared rules on one table: ``dataset, check, column_name, failures, status``.
 
-    Row-level rules share one aggregation; uniqueness, relationship and
-    freshness rules aggregate on their own.  When several aggregations read
-    the table, it is first written once to the checkpoint folder so that
-    its plan (staging joins, shares) is not recomputed per rule.  A rule
-    naming a column the table lacks reports ``missing_column`` with null
-    failures.
+    The table is read once.  Each row yields one entry that lists the row-level
+    rules it breaks and one entry per key rule with the row's key; parents add
+    their keys as known ones.  All entries are counted by rule and key in one
+    grouping, which shrinks them before the shuffle, so neither a frequent key
+    nor a large parent table needs a join.  Keys are compared as text.
+
+    A rule naming a column the table lacks reports ``missing_column`` with null
+    failures.  Freshness rules are left out when there is no ``as_of``.
     """
-    spark = df.sparkSession
-    cols = set(df.columns)
-    parents = parents or {}
-    row_rules, other_rules, missing = [], [], []
-    for r in rules:
-        if _missing(r, cols):
-            missing.append(r)
-        elif r.check in ("unique", "unique_combination", "relationship", "row_count", "freshness"):
-            other_rules.append(r)
-        else:
-            row_rules.append(r)
-    if materialize_input and len(other_rules) + (1 if row_rules else 0) > 1:
-        needed = sorted({c for r in row_rules + other_rules
-                         for c in ([r.column] if r.column else []) + r.params.get("columns", [])
-                         + ([r.params["other"]] if "other" in r.params else [])
-                         + (["year", "month"] if r.check == "from_period" else [])})
-        df = materialize(df.select(*needed)) if needed else df
-    frames = []
-    if row_rules:
-        agg = df.agg(*[F.count_if(_row_condition(r)).alias(f"c{i}") for i, r in enumerate(row_rules)])
-        frames.append(agg.select(F.explode(F.array(*[
-            F.struct(F.lit(r.name).alias("check"), F.lit(r.column).cast("string").alias("column_name"),
-                     F.col(f"c{i}").cast("long").alias("failures"))
-            for i, r in enumerate(row_rules)])).alias("r")).select("r.*"))
-    for r in other_rules:
-        if r.check == "row_count":
-            failures = df.agg(F.when(F.count(F.lit(1)) > 0, 0).otherwise(1).cast("long").alias("failures"))
-        elif r.check == "unique":
-            failures = (df.where(F.col(r.column).isNotNull()).groupBy(r.column).count()
-                        .where("count > 1").agg(F.count(F.lit(1)).alias("failures")))
-        elif r.check == "unique_combination":
-            failures = (df.groupBy(*r.params["columns"]).count().where("count > 1")
-                        .agg(F.count(F.lit(1)).alias("failures")))
-        elif r.check == "relationship":
-            parent = parents[r.params["parent"]].select(F.col(r.params["field"]).alias("_v")).distinct()
-            values = (df.where(F.col(r.column).isNotNull()).groupBy(F.col(r.column).alias("_v"))
-                      .agg(F.count(F.lit(1)).alias("n")))
-            failures = (values.join(bounded_broadcast(parent), "_v", "left_anti")
-                        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failures")))
-        else:  # freshness: countries whose latest period is too old
-            if as_of is None:
-                continue
-            stale = check_freshness({dataset: (df.withColumnRenamed(r.column, "period")
-                                               if r.column != "period" else df, r.params["months"])}, as_of)
-            failures = stale.agg(F.count_if(F.col("status") == "fail").cast("long").alias("failures"))
-        frames.append(failures.select(F.lit(r.name).alias("check"),
-                                      F.lit(r.column).cast("string").alias("column_name"), "failures"))
-    for r in missing:
-        frames.append(spark.range(1).select(F.lit(r.name).alias("check"),
-                                            F.lit(r.column).cast("string").alias("column_name"),
-                                            F.lit(None).cast("long").alias("failures")))
-    out = _union(frames)
-    return out.select(F.lit(dataset).alias("dataset"), "check", "column_name", "failures",
-                      F.when(F.col("failures").isNull(), F.lit("missing_column"))
-                      .when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+    if as_of is not None and not isinstance(as_of, dt.date):
+        as_of = dt.date.fromisoformat(str(as_of))
+    rules = [r for r in rules if r.check != "freshness" or as_of is not None]
+    present = {i: r for i, r in enumerate(rules) if not _missing(r, set(df.columns))}
+    no_day = F.lit(None).cast("date")
+
+    def entry(number: int, key: F.Column, day: F.Column = no_day) -> F.Column:
+        return F.struct(F.lit(number).alias("rule"), key.cast("array<string>").alias("key"), day.alias("day"))
+
+    def key_of(columns: list[str]) -> F.Column:
+        return F.array(*[F.col(c).cast("string") for c in columns])
+
+    broken = [F.when(_row_condition(r), F.lit(str(i))) for i, r in present.items()
+              if r.check != "row_count" and not _key_columns(r)]
+    entries = [entry(_ROWS, F.array_compact(F.array(*broken)) if broken else F.array())]
+    for i, r in present.items():
+        if r.check == "freshness":
+            entries.append(entry(i, key_of(_key_columns(r)), F.when(F.col(r.column) <= F.lit(as_of), F.col(r.column)).cast("date")))
+        elif _key_columns(r):
+            entries.append(entry(i, key_of(_key_columns(r))))
+    keyed = df.select(F.inline(F.array(*entries))).select("*", F.lit(1).alias("n"), F.lit(False).alias("known"))
+    for i, r in present.items():
+        if r.check == "relationship":
+            parent = parents[r.params["parent"]]
+            keyed = keyed.unionByName(parent.select(F.inline(F.array(entry(i, key_of([r.params["field"]])))))
+                                      .select("*", F.lit(0).alias("n"), F.lit(True).alias("known")))
+    groups = keyed.groupBy("rule", "key").agg(F.sum("n").alias("n"), F.max("known").alias("known"), F.max("day").alias("latest"))
+    counts = groups.agg(F.count(F.lit(1)).alias("groups"), *[
+        F.coalesce(_failures(i, r, as_of), F.lit(0)).cast("long").alias(f"f{i}") for i, r in present.items()])
+    report = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(dataset).alias("dataset"), F.lit(r.name).alias("check"), F.lit(r.column).cast("string").alias("column_name"),
+                 (F.col(f"f{i}") if i in present else F.lit(None).cast("long")).alias("failures"))
+        for i, r in enumerate(rules)])))
+    return report.withColumn("status", F.when(F.col("failures").isNull(), F.lit("missing_column")).otherwise(status("failures")))
 
 
 def evaluate_suite(tables: dict[str, DataFrame], suite: dict[str, list[Rule]],
-                   parents: dict[str, DataFrame] | None = None, as_of=None,
-                   materialize_tables: set[str] | None = None) -> DataFrame:
-    """Evaluate a rule set over many tables into one report.
-
-    Only the tables named in ``materialize_tables`` are written once before
-    their rules run; pass the row-level pipelines there and leave out plain
-    scans and small aggregates, which are cheaper to read again.
-    """
-    keep = materialize_tables or set()
+                   parents: dict[str, DataFrame] | None = None, as_of=None) -> DataFrame:
+    """Evaluate a rule set over many tables into one report."""
     # Each table's report is a few rows: store it, so the final union stays a
     # small plan instead of one tree holding every table's pipeline.
-    return _union([materialize(evaluate_rules(name, tables[name], rules, parents, as_of,
-                                              materialize_input=name in keep))
+    return _union([materialize(evaluate_rules(name, tables[name], rules, parents, as_of))
                    for name, rules in suite.items() if name in tables])
-

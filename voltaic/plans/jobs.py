@@ -23,6 +23,7 @@ from voltaic.plans.storage import files_mark, table_folder, write_partitioned, w
 from voltaic.plans.typed_tables import TypedTables
 from voltaic.plans.versions import VersionedTable
 from voltaic.schemas import EMISSION_FACTORS_SCHEMA, FEEDS, RAW_COLUMNS, RAW_TABLES
+from voltaic.session import materialize
 from voltaic.sources import payloads as payload_source
 from voltaic.sources import tables
 from voltaic.sources.recorded import fetched_responses
@@ -450,6 +451,8 @@ def check_row_counts(spark, data_dir):
 
 
 def _model_tables(i: Inputs) -> dict[str, DataFrame]:
+    """Staged feeds and marts; the production mart, which two others are built from, is stored once."""
+    i.stored_marts.setdefault("production_summary", materialize(i.production()))
     tables = {STAGE_NAMES[f]: i.stage(f) for f in FEEDS}
     tables["renewable_share"] = i.share()
     for name in ("production_summary", "country_ranking", "co2_savings", "capacity_summary",
@@ -462,15 +465,14 @@ def model_test_report(spark, data_dir, as_of=None):
     """The declared test suite over the staged feeds and marts: failures per test."""
     i = Inputs(spark, data_dir)
     parents = {"countries": i.countries, "energy_sources": i.sources}
-    return quality.evaluate_suite(_model_tables(i), MODEL_TESTS, parents, as_of or i.load_date(),
-                                  materialize_tables=set(STAGE_NAMES.values()))
+    return quality.evaluate_suite(_model_tables(i), MODEL_TESTS, parents, as_of or i.load_date())
 
 
 def contract_report(spark, data_dir):
     """The eighteen column contracts over raw, staged and mart tables."""
     i = Inputs(spark, data_dir)
     tables = {**i.raw_tables(), **_model_tables(i)}
-    return quality.evaluate_suite(tables, CONTRACTS, materialize_tables=set(STAGE_NAMES.values()))
+    return quality.evaluate_suite(tables, CONTRACTS)
 
 
 def record_validation(spark, data_dir):
