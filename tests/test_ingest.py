@@ -142,12 +142,8 @@ def test_quarantine_routes_bad_records_and_never_fails(spark):
               ' {"entity": "A", "entity_code": "AAA", "date": "junk", "series": "Solar", "generation_twh": 2.0},'
               ' {"entity": "A", "entity_code": "AAA", "date": "1999-01-01", "series": "Wind", "generation_twh": 3.0},'
               ' {"entity_code": "AAA", "date": "2024-07-01", "series": "Wind", "generation_twh": 4.0}]}']
-    p = _payloads(spark, bodies)
-    stored = spark.createDataFrame([], "country_code string, country_name string, year int, month int, "
-                                       "series_name string, value double, is_aggregate_series boolean, "
-                                       "fetched_at timestamp_ntz")
-    merged, bad = ingest.quarantine_ingest(p, stored)
-    assert [(r.year, r.month, r.value) for r in merged.collect()] == [(2024, 6, 1.0)]
+    good, bad = ingest.split_quarantine(_payloads(spark, bodies))
+    assert [(r.year, r.month, r.value) for r in good.collect()] == [(2024, 6, 1.0)]
     reasons = sorted(tuple(r.reasons) for r in bad.collect())
     assert reasons == [("date_unparseable", "year_range", "month_range"), ("name_empty",), ("year_range",)]
     assert all(r.record and r.payload_id == 1 for r in bad.collect())
@@ -157,8 +153,8 @@ def test_quarantine_takes_what_is_no_record(spark):
     # Made-up responses: elements that are no object, a measure that is no number, and a body cut short.
     good = '{"entity": "A", "entity_code": "AAA", "date": "2024-06", "series": "Solar", "generation_twh": 1.5}'
     bodies = [f'{{"data": [{good}, 7, "text", {good.replace("1.5", chr(34) + "n/a" + chr(34))}]}}', '{"data": [{"entity_code": "AAA"']
-    merged, bad = ingest.quarantine_ingest(_payloads(spark, bodies), spark.createDataFrame([], RAW_SCHEMA))
-    assert [r.value for r in merged.collect()] == [1.5]
+    rows, bad = ingest.split_quarantine(_payloads(spark, bodies))
+    assert [r.value for r in rows.collect()] == [1.5]
     assert sorted((r.payload_id, r.position, *r.reasons) for r in bad.collect()) == [
         (1, 1, "not_a_record"), (1, 2, "not_a_record"), (1, 3, "value_unparseable"), (2, -1, "not_a_record")]
     assert bodies[1] in [r.record for r in bad.collect()]
@@ -172,18 +168,37 @@ def test_evolving_columns_keep_clashing_keys(spark):
     assert (row.value, row.year, row.value_, row.year_, row.Unit, row.unit_, row.x_y) == (1.0, 2024, "v", "7", "b", "a", "true")
 
 
-def test_ingest_job_keeps_earlier_rows(spark, tmp_folder, monkeypatch):
+@pytest.mark.parametrize("job, feed", [("ingest_demand", "demand"), ("quarantine_ingest", "generation")])
+def test_ingest_job_keeps_earlier_rows(spark, tmp_folder, monkeypatch, job, feed):
     """A second call with other responses keeps what the first one merged."""
     from voltaic.plans import jobs
-    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_folder}/raw_monthly_demand.parquet")
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_folder}/raw_monthly_{feed}.parquet")
     monkeypatch.setattr(jobs, "_state_folder", lambda *_: f"{tmp_folder}/state")
     for month in (1, 2):  # made-up responses
-        body = f'{{"data": [{{"entity_code": "AAA", "date": "2024-0{month}", "demand_twh": {month}}}]}}'
-        _payloads(spark, [body], feed="demand").write.mode("overwrite").parquet(f"{tmp_folder}/feed_payloads.parquet")
-        out = jobs.ingest_demand(spark, tmp_folder)
+        body = f'{{"data": [{{"entity": "A", "entity_code": "AAA", "series": "Wind", "date": "2024-0{month}", "{feed}_twh": {month}}}]}}'
+        _payloads(spark, [body], feed=feed).write.mode("overwrite").parquet(f"{tmp_folder}/feed_payloads.parquet")
+        out = getattr(jobs, job)(spark, tmp_folder)
     assert sorted((r.month, r.value) for r in out.collect()) == [(1, 1.0), (2, 2.0)]
 
 
+def test_evolving_tables_keep_rows_and_columns(spark, tmp_folder, monkeypatch):
+    """Each call adds its new responses; two keys that would share a column name keep apart, whichever call they come in."""
+    from voltaic.plans import jobs
+    for spec in FEEDS.values():
+        spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_folder}/{spec.table}.parquet")
+    monkeypatch.setattr(jobs, "_state_folder", lambda *_: f"{tmp_folder}/state")
+    landed = None
+    for number, extra in enumerate(['"a-b": "x"', '"a b": "y"', '"a-b": "z"', None], 1):  # made-up responses, and a call without a new one
+        if extra:
+            body = f'{{"data": [{{"entity_code": "AAA", "date": "2024-0{number}", "demand_twh": 1, {extra}}}]}}'
+            one = spark.createDataFrame([(number, "demand", dt.datetime(2026, 1, number), 200, body)], PAYLOADS_SCHEMA)
+            landed = one if landed is None else landed.unionByName(one)
+            landed.write.mode("overwrite").parquet(f"{tmp_folder}/feed_payloads.parquet")
+        out = jobs.schema_evolution_append(spark, tmp_folder)
+    assert out.columns == ["dataset", *RAW_COLUMNS, "a_b", "a_b_"]
+    assert sorted((r.month, r.a_b, r.a_b_) for r in out.collect()) == [(1, "x", None), (2, None, "y"), (3, "z", None)]
+
+
 def _expected_sequential(stored, payload_rows):
     """Apply responses one at a time in (fetched_at, payload_id) order."""
     table = [tuple(r) for r in stored]

@@ -19,9 +19,9 @@ from voltaic.operators import analytics, marts, quality, reports, staging, valid
 from voltaic.operators import clustering, forecast, history, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
 from voltaic.plans import dashboard, incremental, ingest
-from voltaic.plans.storage import files_mark, table_folder, write_partitioned, write_table
+from voltaic.plans.storage import files_mark, table_folder, write_table
 from voltaic.plans.typed_tables import TypedTables
-from voltaic.plans.versions import VersionedTable
+from voltaic.plans.versions import TableSet, VersionedTable
 from voltaic.schemas import EMISSION_FACTORS_SCHEMA, FEEDS, RAW_COLUMNS, RAW_TABLES
 from voltaic.session import materialize
 from voltaic.sources import payloads as payload_source
@@ -520,14 +520,19 @@ def normalise_payload_records(spark, data_dir):
         "feed", "payload_id", *RAW_COLUMNS)
 
 
+def _merge_into_kept(i: Inputs, name: str, feed: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the table ``name`` kept from earlier calls; it starts as the raw table of ``feed``."""
+    table = VersionedTable(i.spark, _state_folder(i.spark, name, i.data_dir, i.raw(feed)))
+    if table.last_commit() is None:
+        table.create(i.raw(feed))
+    table.merge(batch, FEEDS[feed].key)
+    return table.read().select(*RAW_COLUMNS)
+
+
 def _ingest_job(feed):
     def job(spark, data_dir):
         i = Inputs(spark, data_dir)
-        table = VersionedTable(spark, _state_folder(spark, FEEDS[feed].table, data_dir, i.raw(feed)))
-        if table.last_commit() is None:
-            table.create(i.raw(feed))
-        table.merge(payload_source.normalise_feed(i.payloads, feed), FEEDS[feed].key)
-        return table.read().select(*RAW_COLUMNS)
+        return _merge_into_kept(i, FEEDS[feed].table, feed, payload_source.normalise_feed(i.payloads, feed))
     job.__name__ = f"ingest_{feed}"
     job.__doc__ = f"Upsert landed {feed} responses into the {feed} table kept from earlier calls; it starts as the raw one."
     return job
@@ -553,22 +558,29 @@ def full_reload_raw_tables(spark, data_dir):
 
 
 def quarantine_ingest(spark, data_dir):
-    """Upsert landed generation records, routing bad ones to a stored quarantine."""
+    """Upsert landed generation records into the table kept from earlier calls, routing bad ones to a stored quarantine."""
     i = Inputs(spark, data_dir)
-    merged, bad = ingest.quarantine_ingest(i.payloads, i.raw("generation"))
+    good, bad = ingest.split_quarantine(i.payloads)
     write_table(bad, "generation_quarantine")
-    path = table_folder(spark, "raw_quarantined", "raw_monthly_generation")
-    write_partitioned(merged, path)
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    return _merge_into_kept(i, "quarantine_ingest", "generation", good)
 
 
 def schema_evolution_append(spark, data_dir):
-    """Upsert landed records of all feeds keeping every extra field as a new column."""
+    """Upsert newly landed records of all feeds into the tables kept from earlier calls, every extra field as a new column.
+
+    The tables start as the raw ones.  All five and the ids of the responses
+    they hold change in one commit.
+    """
     i, out = Inputs(spark, data_dir), None
-    for feed, spec in FEEDS.items():
-        path = table_folder(spark, "raw_evolving", spec.table)
-        write_partitioned(ingest.evolve_append(i.raw(feed), i.payloads, feed), path)
-        part = spark.read.parquet(path).withColumn("dataset", F.lit(spec.table))
+    store = TableSet(spark, _state_folder(spark, "schema_evolution", data_dir, *i.raw_tables().values()))
+    landed = i.payloads.join(store.applied(), "payload_id", "left_anti")
+    if not store.tables or not landed.isEmpty():
+        for feed, spec in FEEDS.items():
+            stored = store.read(spec.table) if spec.table in store.tables else i.raw(feed)
+            store.replace(spec.table, ingest.evolve_append(stored, landed, feed), F.col("year"))
+        store.publish(landed)
+    for table in store.tables:
+        part = store.read(table).withColumn("dataset", F.lit(table))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out.select("dataset", *RAW_COLUMNS, *[c for c in out.columns if c not in ("dataset", *RAW_COLUMNS)])
 
