@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from voltaic.sources.api import fetch_feeds, land_responses
 from voltaic.sources.payloads import normalise_records
 
@@ -24,3 +26,20 @@ def test_fetch_lands_one_row_per_feed(spark, tmp_folder):
     landed = spark.read.parquet(os.path.join(tmp_folder, "landed"))
     recs = normalise_records(landed).collect()
     assert [(r.country_code, r.year, r.month, r.value) for r in recs] == [("AAA", 2024, 1, 1.5)]
+
+
+def test_only_the_key_is_sent():
+    """The request carries no parameter of the library's own."""
+    from voltaic.sources import api
+    sent = []
+
+    def transport(url, params, timeout):
+        sent.append((url, params))
+        return 200, "{}"
+
+    reader = api.FeedReader({"base_url": "https://api.invalid/v1/", "api_key": "not-a-real-key"})
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(api, "_resolve", lambda *_: transport)
+        rows = [row for part in reader.partitions() for row in reader.read(part)]
+    assert [r[1] for r in rows] == list(api.FEED_ENDPOINTS)
+    assert sent == [("https://api.invalid/v1" + path, {"api_key": "not-a-real-key"}) for path in api.FEED_ENDPOINTS.values()]

@@ -105,7 +105,7 @@ def capacity_factor(generation_sums: DataFrame, capacity_sums: DataFrame) -> Dat
     out = out.withColumn("hours", hours)
     return out.withColumn("capacity_factor_pct", F.when(
         F.col("capacity_gw") > 0,
-        F.col("generation_twh") * F.lit(1e6) / (F.col("capacity_gw") * F.col("hours")) * F.lit(100.0)))
+        F.col("generation_twh") * F.lit(1e6) / (F.col("capacity_gw") * F.lit(1e3) * F.col("hours")) * F.lit(100.0)))
 
 
 def implied_emission_factors(generation_sums: DataFrame, emissions_sums: DataFrame,

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.functions.co2 import DEFAULT_GRID_FACTOR
 from voltaic.operators import analytics, marts, quality, reports, staging, validation
 from voltaic.operators import clustering, forecast, history, neighbours
 from voltaic.operators.rulesets import CONTRACTS, MODEL_TESTS
@@ -195,16 +196,20 @@ def _mart_job(name):
 
 production_summary = _mart_job("production_summary")
 country_ranking = _mart_job("country_ranking")
-co2_savings = _mart_job("co2_savings")
 capacity_summary = _mart_job("capacity_summary")
 demand_summary = _mart_job("demand_summary")
 emissions_summary = _mart_job("emissions_summary")
 intensity_summary = _mart_job("intensity_summary")
 
 
-def co2_savings_converted_units(spark, data_dir):
+def co2_savings(spark, data_dir, factor: float = DEFAULT_GRID_FACTOR):
+    """Build the co2 savings mart at a grid factor and replace its stored table."""
+    return write_table(marts.co2_savings(Inputs(spark, data_dir).production(), factor), "co2_savings")
+
+
+def co2_savings_converted_units(spark, data_dir, factor: float = DEFAULT_GRID_FACTOR):
     """CO2 savings with TWh converted to MWh before the per-MWh factor."""
-    return marts.co2_savings_converted_units(Inputs(spark, data_dir).production())
+    return marts.co2_savings_converted_units(Inputs(spark, data_dir).production(), factor)
 
 
 # -- reports -------------------------------------------------------------------
@@ -303,9 +308,9 @@ def region_monthly_mix(spark, data_dir):
     return analytics.region_monthly_mix(i.raw("generation"), i.countries, i.sources)
 
 
-def co2_avoided_by_region(spark, data_dir):
-    """CO2 avoided per region and year."""
-    return analytics.co2_avoided_by_region(Inputs(spark, data_dir).mart("co2_savings"))
+def co2_avoided_by_region(spark, data_dir, factor: float = DEFAULT_GRID_FACTOR):
+    """CO2 avoided per region and year at a grid factor."""
+    return analytics.co2_avoided_by_region(marts.co2_savings(Inputs(spark, data_dir).production(), factor))
 
 
 def approx_intensity_quantiles(spark, data_dir):

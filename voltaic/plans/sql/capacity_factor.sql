@@ -26,6 +26,6 @@ csum AS (
 )
 SELECT g.country_code, g.series_name AS source_series, g.period, g.value AS generation_twh, c.capacity_gw,
        CAST(24 * day(last_day(g.period)) AS INTEGER) AS hours,
-       CASE WHEN c.capacity_gw > 0 THEN g.value * 1e6 / (c.capacity_gw * (24 * day(last_day(g.period)))) * 100 END
+       CASE WHEN c.capacity_gw > 0 THEN g.value * 1e6 / (c.capacity_gw * 1e3 * (24 * day(last_day(g.period)))) * 100 END
            AS capacity_factor_pct
 FROM gsum g JOIN csum c ON g.country_code = c.country_code AND g.series_name = c.series_name AND g.period = c.period

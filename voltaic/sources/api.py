@@ -45,7 +45,7 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
 
 def file_transport(folder: str):
     def get(url: str, params: dict, timeout: float) -> tuple[int, str]:
-        feed = params["_feed"]
+        feed = next(name for name, endpoint in FEED_ENDPOINTS.items() if url.endswith(endpoint))
         path = os.path.join(folder, f"{feed}.json")
         if not os.path.exists(path):
             return 404, '{"error": {"message": "not found"}}'
@@ -92,7 +92,7 @@ class FeedReader(DataSourceReader):
         feed = partition.feed
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
-            status, body = get(base + FEED_ENDPOINTS[feed], {"api_key": key, "_feed": feed}, timeout)
+            status, body = get(base + FEED_ENDPOINTS[feed], {"api_key": key}, timeout)
         except Exception as exc:
             message = str(exc).replace(key, "***") if key else str(exc)
             raise RuntimeError(f"request for feed {feed} failed: {message}") from None
