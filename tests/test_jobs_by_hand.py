@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from voltaic.plans import jobs
-from voltaic.schemas import COUNTRIES_SCHEMA, ENERGY_SOURCES_SCHEMA, FEEDS, RAW_SCHEMA
+from voltaic.schemas import COUNTRIES_SCHEMA, ENERGY_SOURCES_SCHEMA, FEEDS, PAYLOADS_SCHEMA, RAW_SCHEMA
 
 EARLY, LATE = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
 FEB22, FEB23 = dt.date(2022, 2, 1), dt.date(2023, 2, 1)
@@ -41,6 +41,9 @@ def folder(spark, scratch):
         spark.createDataFrame(full, RAW_SCHEMA).write.parquet(f"{root}/{FEEDS[feed].table}.parquet")
     spark.createDataFrame(COUNTRIES, COUNTRIES_SCHEMA).write.parquet(f"{root}/countries.parquet")
     spark.createDataFrame(SOURCES, ENERGY_SOURCES_SCHEMA).write.parquet(f"{root}/energy_sources.parquet")
+    landed = ['{"data": [{"entity": "Telmark", "entity_code": "TEL", "date": "2023-02", "demand_twh": 7.0}]}',
+              '{"data": [{"entity": "", "entity_code": "KOR", "date": "2023-02", "demand_twh": 5.0}]}']  # the second one lacks a name
+    spark.createDataFrame([(i, "demand", LATE, 200, body) for i, body in enumerate(landed)], PAYLOADS_SCHEMA).write.parquet(f"{root}/feed_payloads.parquet")
     return root
 
 
@@ -155,3 +158,23 @@ def test_a_rerun_replaces_the_stored_mart_and_its_view(spark, tmp_folder):
         assert [r.v for r in spark.table("kept_mart").collect()] == [value]
     create_view(spark.table("kept_mart").selectExpr("v * 10 AS v"), "tenfold")
     assert [r.v for r in spark.sql("SELECT v FROM tenfold").collect()] == [20]
+
+
+def test_refresh_stores_marts_and_reports_what_fails(spark, folder, tmp_folder):
+    """Landed demand replaces what is stored; every suite reports, and finds the faults put into the tables."""
+    from voltaic.plans.refresh import MART_NAMES, refresh
+    report = refresh(spark, folder, as_of="2023-03-01", folder=tmp_folder).collect()
+    stored = {name: spark.read.parquet(f"{tmp_folder}/tables/{name}") for name in MART_NAMES}
+    assert plain(stored["demand_summary"].collect()) == plain([
+        (*NORTH_BRU, FEB22, 0.003, 0.002), (*NORTH_TEL, FEB23, 7.0, 7.0), (*ISLES_KOR, FEB23, 5.0, 5.0)])
+    assert plain(stored["capacity_summary"].collect()) == plain(EXPECTED["capacity_summary"])
+    assert plain(spark.table("stage_emissions").collect()) == plain(EXPECTED["stage_emissions"])
+    assert {r.suite for r in report} == {"model_tests", "contracts", "batches", "records", "schemas"}
+    found = {(r.suite, r.dataset, r.check, r.column_name): r.failures for r in report}
+    assert found["model_tests", "stage_generation", "accepted_values", "category"] == 2
+    assert found["model_tests", "stage_generation", "unique", "id"] == 1
+    assert found["model_tests", "stage_demand", "freshness", "period"] == 1  # Brunland's demand ends a year before
+    assert found["contracts", "raw_monthly_capacity", "missing", "is_aggregate_series"] == 1
+    assert (found["batches", "demand", "valid", None], found["records", "raw_monthly_demand", "valid", None]) == (1, 1)
+    assert found["schemas", "raw_monthly_capacity", "valid", "is_aggregate_series"] == 1
+    assert found["schemas", "raw_monthly_capacity", "valid", "value"] == 0
