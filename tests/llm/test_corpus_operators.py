@@ -248,6 +248,36 @@ def test_edits_give_the_count_of_the_edited_text(spark, library):
     assert {r.doc_id: r.tokens_after for r in found} == expected
 
 
+def test_later_edits_encode_no_whole_text_again(spark, library, tmp_folder):
+    """A second round over the kept trees gives the same counts as whole texts, and encodes only what it touches."""
+    texts = [*ODD, prose(3, 6000), prose(3, 6000)]
+    def edit(seq, added):
+        return spark.createDataFrame([(i, seq, 700 * (i % 5), 40, added) for i in range(0, len(texts), 2)], "doc_id long, seq int, position int, removed int, inserted string")
+    def edited(text, i, added):
+        at = min(700 * (i % 5), len(text))
+        return text[:at] + added + text[at + 40:] if i % 2 == 0 else text
+    docs, now = made(spark, texts), [t or "" for t in texts]
+    for turn, added in enumerate(["", " new words ", prose(9, 900), ""]):
+        edit_counts.count_after_edits(docs, edit(turn, added), tokens.default_path(), keep_trees=True).write.parquet(f"{tmp_folder}/{turn}")
+        docs, before = spark.read.parquet(f"{tmp_folder}/{turn}"), now
+        now = [edited(text, i, added) for i, text in enumerate(now)]
+        rows = {r.doc_id: r for r in docs.collect()}
+        assert {i: r.text for i, r in rows.items()} == dict(enumerate(now))
+        for i, r in rows.items():
+            assert (r.tokens_before, r.tokens_after) == (len(ids_of(library, before[i])), len(ids_of(library, now[i])))
+            assert r.chars_built == (0 if turn else len(before[i]))
+            assert sum(r.leaf_chars) == len(now[i]) and sum(r.leaf_tokens) == r.tokens_after
+
+
+def test_tokenizers_with_tokens_over_white_space_are_refused(monkeypatch):
+    """Counted apart, the parts of a text would have other tokens."""
+    class Joined:
+        count = staticmethod(lambda texts: [len(re.findall(r" ?\w+| ", t)) for t in texts])
+    monkeypatch.setattr(edit_counts, "encoder", lambda _: Joined)
+    with pytest.raises(ValueError, match="white space"):
+        edit_counts.count_after_edits(None, None, "joined")
+
+
 def test_an_edit_encodes_only_what_it_touches():
     tree = edit_counts.CountTree(prose(1, 5000), lambda texts: [len(t.split()) for t in texts])
     before = tree.encoded

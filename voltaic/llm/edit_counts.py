@@ -3,7 +3,8 @@
 A text is held as leaves that end at white space, with a segment tree over
 them: each node sums the characters and tokens below it.  An edit re-encodes the
 leaves it touches (and the next one, if it joins two words across their border)
-and updates the sums above them.
+and updates the sums above them.  The leaves' lengths and tokens can be kept beside
+the text, so that a later round of edits encodes no whole text either.
 """
 
 from __future__ import annotations
@@ -26,9 +27,20 @@ _LEAVES = regex.compile(rf"(?s).{{{LEAF}}}[^ \n]*+[ \n]?|.+")
 class CountTree:
     """Characters and tokens of one text; ``count`` gives the tokens of each of several texts."""
 
-    def __init__(self, text: str, count: Callable[[list[str]], list[int]]):
+    def __init__(self, text: str, count: Callable[[list[str]], list[int]], kept: tuple[list[int], list[int]] | None = None):
+        """``kept`` holds the leaves' lengths and tokens, as an earlier tree of the same text gave them."""
         self.count, self.encoded = count, 0
-        self._build(_LEAVES.findall(text) or [""])
+        if kept is None:
+            self._build(_LEAVES.findall(text) or [""])
+        else:
+            ends = np.cumsum(kept[0]).tolist()
+            self._build([text[begin:end] for begin, end in zip([0, *ends], ends)], kept[1])
+
+    def kept(self) -> tuple[list[int], list[int]]:
+        """Length and tokens of each leaf; leaves that edits emptied are left out, but for one."""
+        sums = self.sums[self.width:self.width + len(self.leaves)]
+        sums = sums[sums[:, 0] > 0] if sums[:, 0].any() else sums[:1]
+        return sums[:, 0].tolist(), sums[:, 1].tolist()
 
     def _build(self, leaves: list[str], tokens: list[int] | None = None) -> None:
         self.leaves, self.width = leaves, 1 << (len(leaves) - 1).bit_length()
@@ -87,8 +99,22 @@ class CountTree:
         self._set(first, text, self.count([text])[0])
 
 
-def count_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: doc_id, tokens before and after its edits, edits applied, characters encoded for them.
+_COUNTS = "doc_id long, tokens_before long, tokens_after long, n_edits long, chars_built long, chars_encoded long"
+_TREE = "text string, leaf_chars array<int>, leaf_tokens array<int>"
+
+
+def _counter(tokenizer: str) -> Callable[[list[str]], list[int]]:
+    """Counts tokens of texts; refuses tokenizers whose tokens reach over white space, as leaves are counted apart."""
+    count = encoder(tokenizer).count
+    for space in " \n":
+        whole, *parts = count([f"word{space}word", f"word{space}", "word"])
+        if whole != sum(parts):
+            raise ValueError(f"{tokenizer} has tokens that begin with white space: texts can't be counted leaf by leaf")
+    return count
+
+
+def count_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str, keep_trees: bool = False) -> DataFrame:
+    """Per document: doc_id, tokens before and after its edits, edits applied, characters encoded to build its tree and for its edits.
 
     ``docs`` has doc_id and text; ``edits`` has doc_id, seq, position, removed
     and inserted, positions in code points of the text as the edits before left
@@ -96,38 +122,53 @@ def count_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str) -> Data
     other columns.  A null text is empty, a null number 0, a null insertion
     empty; edits of unknown documents are ignored.  ``doc_id`` is a key: of rows
     that repeat it, each gets the edits.
+
+    With ``keep_trees`` the result also has the edited text and its leaves
+    (leaf_chars, leaf_tokens).  Store it and pass it as ``docs`` for the next
+    edits: texts that come with their leaves are not encoded again.
     """
+    _counter(tokenizer)
+    schema = f"{_COUNTS}, {_TREE}" if keep_trees else _COUNTS
+    types = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())] * keep_trees
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = encoder(tokenizer).count
-        names = ["doc_id", "tokens_before", "tokens_after", "n_edits", "chars_encoded"]
+        names = [field.split()[0] for field in schema.split(", ")]
 
         def close() -> list[tuple]:
-            return [(now, before, tree.tokens, n_edits, tree.encoded - whole) for tree, before, whole in trees]
+            rows = [(now, before, tree.tokens, n_edits, built, tree.encoded - built) for tree, before, built in trees]
+            return [(*row, "".join(tree.leaves), *tree.kept()) for row, (tree, _, _) in zip(rows, trees)] if keep_trees else rows
+
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
 
         now, trees, n_edits = None, [], 0
         for batch in batches:
             rows = []
-            for doc_id, is_edit, position, removed, text in zip(*(batch[c] for c in ("doc_id", "is_edit", "position", "removed", "text")), strict=True):
-                if doc_id.as_py() != now:
+            for values in zip(*(batch[c] for c in ("doc_id", "is_edit", "position", "removed", "text", "leaf_chars", "leaf_tokens")), strict=True):
+                doc_id, is_edit, position, removed, text, *leaves = (x.as_py() for x in values)
+                if doc_id != now:
                     rows += close()
-                    now, trees, n_edits = doc_id.as_py(), [], 0
-                if not is_edit.as_py():
-                    tree = CountTree(text.as_py(), count)
+                    now, trees, n_edits = doc_id, [], 0
+                if not is_edit:
+                    tree = CountTree(text, count, None if None in leaves else leaves)
                     trees.append((tree, tree.tokens, tree.encoded))
                     continue
                 n_edits += 1
                 for tree, _, _ in trees:
-                    tree.edit(position.as_py(), removed.as_py(), text.as_py())
+                    tree.edit(position, removed, text)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names)
+                yield packed(rows)
         if trees:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*close(), strict=True)], names)
+            yield packed(close())
 
     zero, empty = F.lit(0).cast("long"), F.lit("")
+    leaves = ["leaf_chars", "leaf_tokens"]
+    known = leaves if {*leaves} <= {*docs.columns} else [F.lit(None).cast("array<int>").alias(c) for c in leaves]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(False).alias("is_edit"), zero.alias("seq"), zero.alias("position"),
-                        zero.alias("removed"), F.coalesce("text", empty).alias("text"))
+                        zero.alias("removed"), F.coalesce("text", empty).alias("text"), *known)
     changes = edits.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), F.lit(True), *(F.coalesce(F.col(c).cast("long"), zero) for c in ("seq", "position", "removed")), F.coalesce("inserted", empty))
+        F.col("doc_id").cast("long"), F.lit(True), *(F.coalesce(F.col(c).cast("long"), zero) for c in ("seq", "position", "removed")),
+        F.coalesce("inserted", empty), *[F.lit(None).cast("array<int>")] * 2)
     order = ["doc_id", "is_edit", "seq", "position", "removed", "text"]
-    return texts.union(changes).repartition("doc_id").sortWithinPartitions(*order).mapInArrow(
-        run, "doc_id long, tokens_before long, tokens_after long, n_edits long, chars_encoded long")
+    return texts.union(changes).repartition("doc_id").sortWithinPartitions(*order).mapInArrow(run, schema)
