@@ -97,6 +97,11 @@ def test_close_pairs_miss_none(spark):
         assert {(r.one, r.other) for r in rows} == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= distance}
 
 
+def test_cells_of_fingerprints_are_not_broadcast(spark):
+    pairs = simhash.close_pairs(spark.range(100).withColumnRenamed("id", "bits"), 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5), (None, 3)], "one long, other long")
     found = {r.node: r.component for r in components.connected_components(links, scratch.Scratch(spark, "test")).collect()}

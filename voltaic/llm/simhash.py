@@ -87,7 +87,8 @@ def close_pairs(bits: DataFrame, max_distance: int) -> DataFrame:
     # Two with the same home meet in all their cells: only the home counts.
     once = F.col("one.own") | (_cell(F.col("one.bits")) != _cell(F.col("other.bits")))
     met = (F.col("one.cell") == F.col("other.cell")) & (F.col("one.bits") < F.col("other.bits")) & (apart <= max_distance) & once
-    return one.join(other, met).select(F.col("one.bits").alias("one"), F.col("other.bits").alias("other"))
+    # A cell table is many times the stored one, by whose size Spark would choose to broadcast it.
+    return one.join(other.hint("merge"), met).select(F.col("one.bits").alias("one"), F.col("other.bits").alias("other"))
 
 
 def _rooted(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
