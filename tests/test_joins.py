@@ -31,6 +31,12 @@ def test_salted_join_equals_plain_join(spark, how):
     assert got == want
 
 
+def test_repeated_side_is_not_broadcast(spark):
+    keys = spark.range(100).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan(keys.join(keys.alias("other"), "k", "left_anti"))
+    assert "Broadcast" not in plan(salted_join(keys, keys, ["k"], "left_anti", buckets=7))
+
+
 def test_group_sum_is_exact_and_keeps_rows(spark):
     df = spark.createDataFrame([("a", 0.1)] * 10 + [("b", 0.3)], "k string, v double")
     out = with_group_sum(df, ["k"], "v", "t", buckets=4).collect()
