@@ -269,6 +269,13 @@ def test_command_line_lists_every_job():
     assert "Inputs" not in names
 
 
+def test_each_record_is_parsed_once(spark):
+    from voltaic.sources.payloads import normalise_records
+    recs = normalise_records(_payloads(spark, ['{"data": []}']), "generation", keep_record=True)
+    plan = recs._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("from_json(StructField"), plan.count("from_json(MapType")) == (1, 1)
+
+
 def test_spread_only_when_fewer_splits_than_cores(spark):
     from voltaic.sources.payloads import spread
     cores = spark.sparkContext.defaultParallelism
