@@ -204,12 +204,23 @@ def test_quality_model_on_held_out_documents(spark, data_root):
 
 def test_toxic_documents_are_caught(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    model = quality.train_quality(docs, labels.where("doc_id % 3 <> 0"), sample_rows=2000)
+    model = quality.train_quality(docs, labels.where("doc_id % 3 <> 0"))
     judged = docs.select("doc_id", quality.judge(F.col("text"), model).alias("v")).join(labels.where("doc_id % 3 = 0 and quality = 1"), "doc_id")
     kept = {r.toxic: r.kept for r in judged.groupBy("toxic").agg(F.avg(F.col("v.kept").cast("int")).alias("kept")).collect()}
     assert kept[1] < 0.1 and kept[0] > 0.9
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up texts: only a word that 20 of the 20,000 share tells their quality, which too few of a part of them would show.
+    draw = random.Random(5)
+    marks = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12)) for _ in range(1000)]
+    rows = [(i, f"the same words stand here {marks[i % 1000]}", i % 2, 0) for i in range(20_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    model = quality.train_quality(table.select("doc_id", "text"), table.drop("text"))
+    good = model.probabilities(pa.array([r[1] for r in rows[:1000]]))[0] >= 0.5
+    assert np.mean(good == [r[2] == 1 for r in rows[:1000]]) > 0.95
+
+
 def test_quality_without_labels_and_with_odd_texts(spark):
     labels = spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int")
     model = quality.train_quality(made(spark, ODD), labels)

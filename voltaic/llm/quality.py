@@ -2,10 +2,15 @@
 
 The classifier is a logistic regression over hashed words, word pairs and 6-byte
 grams inside words (present or not) and 4-byte grams (their share of the text).
-It has two targets, good quality and toxic, each calibrated on labelled rows held
-back from training, and scores texts in Arrow batches.  Few words make a text
-toxic, so that target uses only the features that clearly go with it, and the
-probability from which a text counts as toxic is set on the rows held back.
+It has two targets, good quality and toxic, and scores texts in Arrow batches.
+Few words make a text toxic, so that target uses only the features that clearly
+go with it.
+
+Every labelled document counts: three in four train the weights, the fourth sets
+the calibration and the probability from which a text counts as toxic.  They are
+read in parts; in each round every part takes gradient steps from the common
+weights, batch by batch, and the weights of all parts are averaged.  So a task
+holds one batch and the weights, however many documents are labelled.
 """
 
 from __future__ import annotations
@@ -28,6 +33,12 @@ LEAST_DOCS = 8
 LEAST_TOXIC_DOCS = 4
 #: Standard deviations by which the toxic documents of a feature must differ from chance for it to tell toxic texts.
 TOXIC_SIGN = 5
+#: Step sizes for quality, which many common features tell a little, and toxic, which few rare ones tell clearly.
+STEPS = (0.02, 0.3)
+#: Labelled documents for each gradient step.
+STEP_ROWS = 64
+#: Numbers in each piece of an array that tasks add up.
+PIECE = 1 << 14
 #: Bytes of the grams inside words: enough for the stem that inflected words share.
 STEM = 6
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -88,9 +99,9 @@ def count_rules(texts: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
 
 def _distinct(text: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each slot once for each text that has it."""
-    pairs = np.sort(text.astype(np.int64) * SLOTS + slots.astype(np.int64))
+    pairs = np.sort(text.astype(np.int64) * 3 * SLOTS + slots.astype(np.int64))
     pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
-    return pairs // SLOTS, pairs % SLOTS
+    return pairs // (3 * SLOTS), pairs % (3 * SLOTS)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -120,6 +131,10 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield of, slots, (1 / np.maximum(size, 1)).astype(np.float32)[of]
 
 
+def _chance(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights per target and slot, each target's calibration (slope, shift), and the probability from which a text is toxic."""
@@ -128,131 +143,133 @@ class QualityModel:
     calibration: np.ndarray
     most_toxic: float = 0.5
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Per target and text, the calibrated probability."""
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """Per target and text, the sum of the weights of its features."""
         margin = np.zeros((len(self.weights), len(texts)))
         for text, slots, values in _features(texts):
             for target, weights in enumerate(self.weights):
                 margin[target] += np.bincount(text, weights[slots] * values, len(texts))
+        return margin
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """Per target and text, the calibrated probability."""
         slope, shift = self.calibration.T
-        return 1 / (1 + np.exp(-np.clip(slope[:, None] * margin + shift[:, None], -30, 30)))
+        return _chance(slope[:, None] * self.margins(texts) + shift[:, None])
 
 
-def _choose(labels: DataFrame, rows: int) -> DataFrame:
-    """(doc_id, targets) of at most ``rows`` labelled documents, dealt evenly over the combinations of quality and toxic.
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text, quality, toxic and held (back from training) of every labelled document, dealt by id and in random order.
 
-    Combinations with few documents are taken whole, from others those with the
-    smallest hash of their id.  ``targets`` has quality, toxic, whether the row is
-    held back from training, and how many labelled rows it stands for.
+    Labels may be as many as documents, so they aren't broadcast; a hash join spares sorting the texts that have none.
     """
-    known = labels.where("doc_id is not null and quality is not null and toxic is not null")
-    held = F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(4)) == 3
+    known = labels.where("doc_id is not null and quality is not null and toxic is not null").select(
+        "doc_id", *[(F.col(c) > 0).alias(c) for c in ("quality", "toxic")], (F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(4)) == 3).alias("held"))
+    joined = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id")
+    return joined.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").drop("doc_id")
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Texts and targets (a row for quality, one for toxic) of a few documents at a time."""
+    for batch in batches:
+        targets, done = np.array([batch[c].to_numpy(zero_copy_only=False) for c in ("quality", "toxic")], np.float64), 0
+        for first in range(0, batch.num_rows, STEP_ROWS):
+            for texts in runs(batch["text"].slice(first, STEP_ROWS)):
+                yield texts, targets[:, done:done + len(texts)]
+                done += len(texts)
+
+
+def _pieces(numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """An array cut into numbered pieces, for ``_total``."""
+    for i, first in enumerate(range(0, len(numbers), PIECE)):
+        yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "numbers": pa.array([numbers[first:first + PIECE].astype(np.float32).tobytes()], pa.binary())})
 
-    def rated(part: DataFrame, weight: float) -> DataFrame:
-        return part.select("doc_id", F.array(*[x.cast("double") for x in (F.col("quality"), F.col("toxic"), held, F.lit(weight))]).alias("targets"))
 
-    sizes = sorted((row["count"], row.quality, row.toxic) for row in known.groupBy("quality", "toxic").count().collect())
-    chosen, left = rated(known.limit(0), 0.0), rows
-    for i, (size, quality, toxic) in enumerate(sizes):
-        taken = min(size, left // (len(sizes) - i))
-        left -= taken
-        if taken:
-            same = known.where((F.col("quality") == quality) & (F.col("toxic") == toxic))
-            chosen = chosen.union(rated(same.orderBy(F.xxhash64("doc_id"), "doc_id").limit(taken), size / taken))
-    return chosen
+def _total(pieces: DataFrame) -> np.ndarray:
+    """The sum of the arrays of all tasks, added up piece by piece on the executors; empty if there are none."""
+    def add(same: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in same["numbers"])
+        return pa.table({"piece": same["piece"][:1], "numbers": pa.array([total.tobytes()], pa.binary())})
 
+    rows = pieces.groupBy("piece").applyInArrow(add, "piece int, numbers binary").collect()
+    return np.concatenate([np.zeros(0), *(np.frombuffer(r.numbers) for r in sorted(rows, key=lambda r: r.piece))])
 
-def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Targets and features of at most ``rows`` labelled documents."""
+
+def _useful_slots(training: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Slots to tell quality and toxic texts by, and for every slot what brings its mean value, where present, to 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(batch["text"]):
-                slots, values = [np.zeros(0, np.uint32)], [np.zeros(0, np.float32)]
-                for _, slot, value in _features(pa.array([text.as_py()], pa.string())):
-                    found, at = np.unique(slot, return_inverse=True)
-                    slots.append(found.astype(np.uint32))
-                    values.append(np.bincount(at, value, len(found)).astype(np.float32))
-                yield pa.RecordBatch.from_arrays([batch["targets"].slice(i, 1), pa.array([np.concatenate(slots).tobytes()], pa.binary()),
-                                                  pa.array([np.concatenate(values).tobytes()], pa.binary())], ["targets", "slots", "values"])
-
-    return (docs.select("doc_id", "text").join(F.broadcast(_choose(labels, rows)), "doc_id").select("text", "targets")
-            .mapInArrow(run, "targets array<double>, slots binary, values binary"))
-
-
-def _useful_slots(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Slots to tell quality and toxic texts by, from the rows that train; counted in a few tasks."""
+        docs, values, rows = np.zeros(6 * SLOTS), np.zeros(3 * SLOTS), np.zeros(2)
+        for texts, (_, toxic) in _steps(batches):
+            rows += len(toxic) - toxic.sum(), toxic.sum()
+            for text, slots, value in _features(texts):
+                np.add.at(values, slots, value.astype(np.float64))
+                text, slots = _distinct(text, slots)
+                np.add.at(docs, slots + 3 * SLOTS * toxic[text].astype(np.int64), 1.0)
+        if rows.any():
+            yield from _pieces(np.concatenate([docs, values, rows]))
+
+    total = _total(training.mapInArrow(run, "piece int, numbers binary"))
+    if not len(total):
+        return (np.zeros(0, np.int64), np.zeros(0, np.int64)), np.ones(3 * SLOTS)
+    (clean, toxic, values), rows = total[:-2].reshape(3, -1), total[-2:]
+    docs, share = clean + toxic, rows[1] / rows.sum()
+    sign = np.abs(toxic - share * docs) > TOXIC_SIGN * np.sqrt(share * (1 - share) * docs)
+    useful = np.flatnonzero(docs[:2 * SLOTS] >= LEAST_DOCS), np.flatnonzero(sign & (docs >= LEAST_TOXIC_DOCS))
+    return useful, docs / np.maximum(values, 1e-12)
+
+
+def _learn(training: DataFrame, useful: tuple[np.ndarray, ...], scale: np.ndarray, state: list[np.ndarray]) -> list[np.ndarray]:
+    """One round of logistic regression: the mean of what each part makes of the common state, larger parts counting more.
+
+    The state has for each target a row of weights and one of summed squared
+    slopes, by which steps shrink (AdaGrad); the last column is the bias.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs = np.zeros((2, 3 * SLOTS), np.int32)
-        rows = np.zeros(2, np.int64)
-        for batch in batches:
-            for slots, targets in zip(batch["slots"], batch["targets"], strict=True):
-                _, toxic, held, _ = targets.as_py()
-                if not held:
-                    docs[int(toxic > 0), np.frombuffer(slots.as_buffer(), np.uint32)] += 1
-                    rows[int(toxic > 0)] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([docs.tobytes()], pa.binary()), pa.array([rows.tolist()], pa.list_(pa.int64()))], ["docs", "n_rows"])
-
-    total, rows = np.zeros((2, 3 * SLOTS), np.int64), np.zeros(2, np.int64)
-    for row in sample.select("slots", "targets").repartition(8).mapInArrow(run, "docs binary, n_rows array<long>").toLocalIterator():
-        total += np.frombuffer(row.docs, np.int32).reshape(2, -1)
-        rows += row.n_rows
-    docs, share = total.sum(axis=0), rows[1] / max(1, rows.sum())
-    sign = np.abs(total[1] - share * docs) > TOXIC_SIGN * np.sqrt(share * (1 - share) * docs)
-    return np.flatnonzero(docs[:2 * SLOTS] >= LEAST_DOCS), np.flatnonzero(sign & (docs >= LEAST_TOXIC_DOCS))
-
-
-#: One target's known features in a part of the sample: where each row's entries begin and end, their features and values.
-Part = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def _parts(batches: Iterator[pa.RecordBatch], useful: tuple[np.ndarray, ...], rows: int = 256) -> tuple[np.ndarray, list[list[Part]]]:
-    """The targets of all rows, and for each target its features in parts of ``rows`` documents."""
-    numbers = np.full((len(useful), 3 * SLOTS), -1, np.int32)
-    for number, slots in zip(numbers, useful, strict=True):
-        number[slots] = np.arange(len(slots))
-    targets, parts = [], [[] for _ in useful]
-    for batch in batches:
-        for part in (batch.slice(first, rows) for first in range(0, batch.num_rows, rows)):
-            targets += part["targets"].to_pylist()
-            slots, values = ([np.frombuffer(x.as_buffer(), kind) for x in part[name]] for name, kind in (("slots", np.uint32), ("values", np.float32)))
-            bounds = np.append(0, np.cumsum([len(x) for x in slots]))
-            slots, values = np.concatenate(slots), np.concatenate(values)
-            for number, own in zip(numbers, parts, strict=True):
-                at = number[slots]
-                known = at >= 0
-                own.append((np.append(0, np.cumsum(known))[bounds], at[known], values[known]))
-    return np.array(targets, np.float64).reshape(-1, 4), parts
-
-
-def _margins(parts: list[Part], weights: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.diff(np.append(0.0, np.cumsum(weights[at] * values))[bounds]) for bounds, at, values in parts])
-
-
-def _fit(parts: list[Part], target: np.ndarray, fitted: np.ndarray, n_slots: int, steps: int) -> np.ndarray:
-    """Weights of a logistic regression over the fitted rows, by gradient steps with momentum on features brought to one size."""
-    squares = sum(np.bincount(at, values**2, n_slots) for _, at, values in parts)
-    scale = np.sqrt(len(target) / np.maximum(squares, 1e-12))
-    stride = 4 * len(target) / max(1.0, float((squares * scale**2).sum()))
-    ends = np.cumsum([len(bounds) - 1 for bounds, _, _ in parts])[:-1]
-    weights, speed, bias, n = np.zeros(n_slots), np.zeros(n_slots), 0.0, fitted.sum()
-    for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(_margins(parts, weights * scale) + bias, -30, 30))) - target) * fitted
-        slope = np.zeros(n_slots)
-        for (bounds, at, values), wrong in zip(parts, np.split(error, ends), strict=True):
-            slope += np.bincount(at, np.repeat(wrong, np.diff(bounds)) * values, n_slots)
-        speed = 0.9 * speed - stride / n * slope * scale
-        weights, bias = weights + speed, bias - error.sum() / n
-    return weights * scale
+        own, rows = [x.copy() for x in state], 0
+        numbers = np.full((len(useful), 3 * SLOTS), -1, np.int32)
+        for number, slots in zip(numbers, useful, strict=True):
+            number[slots] = np.arange(len(slots))
+        for texts, targets in _steps(batches):
+            rows += len(texts)
+            features = [(text, slots, values * scale[slots]) for text, slots, values in _features(texts)]
+            for (weights, squares), number, target, step in zip(own, numbers, targets, STEPS, strict=True):
+                known = []
+                for text, slots, values in features:
+                    at = number[slots]
+                    hit = np.flatnonzero(at >= 0)
+                    known.append((text[hit], at[hit], values[hit]))
+                text, at, values = (np.concatenate(x) for x in zip(*known, strict=True))
+                wrong = _chance(np.bincount(text, weights[at] * values, len(texts)) + weights[-1]) - target
+                slope = np.bincount(at, wrong[text] * values, len(weights))
+                slope[-1] = wrong.sum()
+                squares += slope**2
+                weights -= step * slope / np.sqrt(squares + 1e-8)
+        if rows:
+            yield from _pieces(rows * np.append(np.concatenate([x.ravel() for x in own]), 1))
+
+    total = _total(training.mapInArrow(run, "piece int, numbers binary"))
+    parts = np.split(total[:-1] / total[-1], np.cumsum([x.size for x in state])[:-1])
+    return [part.reshape(x.shape) for part, x in zip(parts, state, strict=True)]
+
+
+def _margin_counts(held: DataFrame, model: QualityModel) -> list[np.ndarray]:
+    """For each target a row of margins to two decimals, one of labels (0 or 1), and one of how many documents have both."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, targets in _steps(batches):
+            for i, (margin, target) in enumerate(zip(model.margins(texts), targets, strict=True)):
+                yield pa.RecordBatch.from_pydict({"target": np.full(len(texts), i, np.int32), "margin": np.clip(margin, -100, 100).round(2) + 0.0, "label": target})
+
+    counts = held.mapInArrow(run, "target int, margin double, label double").groupBy("target", "margin", "label").count().collect()
+    return [np.array(sorted((r.margin, r.label, r["count"]) for r in counts if r.target == i), np.float64).reshape(-1, 3).T for i in range(2)]
 
 
 def _calibrate(margin: np.ndarray, target: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve through held-back margins, by Newton steps on smoothed targets."""
-    good = target.sum()
-    aim = np.where(target > 0, (good + 1) / (good + 2), 1 / (len(target) - good + 2))
-    scale = margin.std() or 1.0
+    """Slope and shift of a logistic curve through margins that ``weight`` documents have, by Newton steps on smoothed targets."""
+    good, rows = target @ weight, weight.sum()
+    aim = np.where(target > 0, (good + 1) / (good + 2), 1 / (rows - good + 2))
+    scale = np.sqrt(weight @ (margin - weight @ margin / rows)**2 / rows) or 1.0
     x, at = np.column_stack([margin / scale, np.ones(len(margin))]), np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
+        p = _chance(x @ at)
         step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (weight * (p - aim)) + 1e-3 * at)
         at = at - step
     return at[0] / scale, at[1]
@@ -270,45 +287,31 @@ def _threshold(score: np.ndarray, target: np.ndarray, weight: np.ndarray) -> flo
     return float(score[best] + score[best + 1]) / 2
 
 
-def _fitted(sample: DataFrame, useful: tuple[np.ndarray, ...], steps: int) -> DataFrame:
-    """Per target its number, weights, calibration and the score that best parts the rows held back.
-
-    The sample is bounded, so one task on an executor holds its known features;
-    only the weights leave it.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, parts = _parts(batches, useful)
-        held = targets[:, 2] > 0
-        fitted, held = (~held, held) if 0 < held.sum() < len(held) else (held | True, held | True)
-        for i, (slots, own) in enumerate(zip(useful, parts, strict=True)):
-            if len(slots) and len(targets):
-                weights = _fit(own, targets[:, i], fitted, len(slots), steps)
-                margin, target, weight = _margins(own, weights)[held], targets[held, i], targets[held, 3]
-                slope, shift = _calibrate(margin, target, weight)
-                limit = _threshold(slope * margin + shift, target, weight)
-                yield pa.RecordBatch.from_pylist([{"target": i, "weights": weights.tobytes(), "slope": slope, "shift": shift, "threshold": limit}], schema)
-
-    schema = pa.schema([("target", pa.int32()), ("weights", pa.binary()), *((x, pa.float64()) for x in ("slope", "shift", "threshold"))])
-    return sample.coalesce(1).mapInArrow(run, "target int, weights binary, slope double, shift double, threshold double")
-
-
-def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, steps: int = 100) -> QualityModel:
-    """Fit both targets on at most ``sample_rows`` labelled documents; about every fourth only calibrates.
+def train_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3) -> QualityModel:
+    """Fit both targets on all labelled documents; about every fourth only calibrates.
 
     ``labels`` has doc_id, quality and toxic (0 or 1); rows with a null are
     left out.  Without labelled rows the model says 1/2 for everything.  Only
-    counts of slots and the fitted weights reach the driver.
+    counts of slots and of margins and the averaged weights reach the driver.
     """
     scratch = Scratch(docs.sparkSession, "quality")
-    sample = scratch.save(_sample(docs, labels, sample_rows), "sample")
+    labelled = scratch.save(_labelled(docs, labels), "labelled")
+    training, held = labelled.where("not held"), labelled.where("held")
+    useful, scale = _useful_slots(training)
     weights, calibration, most_toxic = np.zeros((2, 3 * SLOTS), np.float32), np.zeros((2, 2)), 0.5
-    useful = _useful_slots(sample)
-    for row in _fitted(sample, useful, steps).collect():
-        weights[row.target, useful[row.target]] = np.frombuffer(row.weights)
-        calibration[row.target] = row.slope, row.shift
-        if row.target == 1:
-            most_toxic = float(1 / (1 + np.exp(-row.threshold)))
-    scratch.drop("sample")
+    if any(map(len, useful)):
+        state = [np.zeros((2, len(slots) + 1)) for slots in useful]
+        for _ in range(rounds):
+            state = _learn(training, useful, scale, state)
+        for row, slots, (fitted, _) in zip(weights, useful, state, strict=True):
+            row[slots] = fitted[:-1] * scale[slots]
+        counts = _margin_counts(training if held.isEmpty() else held, QualityModel(weights, calibration))
+        for i, (slots, (margin, label, rows)) in enumerate(zip(useful, counts, strict=True)):
+            if len(slots):
+                calibration[i] = slope, shift = _calibrate(margin, label, rows)
+                if i == 1:
+                    most_toxic = float(_chance(_threshold(slope * margin + shift, label, rows)))
+    scratch.drop("labelled")
     return QualityModel(weights, calibration, most_toxic)
 
 
