@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.scratch import Scratch
-from voltaic.llm.text_bytes import find_words, flat, lower_ascii, mix, prefix_hash, runs, span_hash
+from voltaic.llm.text_bytes import SMALL_RUN, find_words, flat, lower_ascii, mix, prefix_hash, runs, span_hash
 
 SLOTS = 1 << 18
 #: Features in fewer labelled documents than this are left out of training.
@@ -336,7 +336,7 @@ def judge(text: Column, model: QualityModel, least_quality: float = 0.5, most_to
 
     @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, quality double, toxic double, kept boolean")
     def run(texts: pa.Array) -> pa.Array:
-        parts = [score(part) for part in runs(texts)]
+        parts = [score(part) for part in runs(texts, SMALL_RUN)]
         return pa.concat_arrays(parts) if parts else score(texts)
 
     return run(text)
