@@ -13,7 +13,7 @@ from voltaic.llm.decontaminate import find_contamination
 from voltaic.llm.jobs import read
 from voltaic.llm.packing import pack_documents
 from voltaic.llm.quality import judge, train_quality
-from voltaic.llm.repeats import cut_repeats, kept_text
+from voltaic.llm.repeats import cut_repeats
 from voltaic.llm.scratch import Scratch, quoted, spare_name
 from voltaic.llm.simhash import one_of_each_group
 from voltaic.llm.tokens import default_path
@@ -32,9 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 400 bytes and more that occur more than once, but for one copy; a null text becomes empty, and all rows stay."""
-    cut = cut_repeats(docs, min_bytes=400, spare_first=True)
-    text = kept_text(F.col(quoted(cut.columns[-1]))["kept"])
-    changed = cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    cut = cut_repeats(docs, min_bytes=400, spare_first=True, as_text=True)
+    changed = cut.withColumn("text", F.col(quoted(cut.columns[-1]))["kept"]).withColumn("n_chars", F.length("text").cast("long"))
     return changed.select(*map(quoted, docs.columns))
 
 

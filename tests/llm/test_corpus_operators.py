@@ -176,6 +176,16 @@ def test_one_copy_of_a_repeated_passage_stays(spark):
     assert all(prose(80 + i, 50)[:-9] in left[i] and prose(90 + i, 50)[9:] in left[i] for i in range(5)) and left[7] == "" and left[8] == texts[8]
 
 
+def test_each_task_that_cuts_text_needs_one_python_worker(spark):
+    # Made up: the last byte of the first letters is the same, so the cut goes through one of them.
+    docs = spark.createDataFrame([(1, "\u00e9" + prose(74, 90)), (2, "\u0129" + prose(74, 90)), (3, None)], "doc_id long, text string")
+    cut = corpus_pipeline.repeated_text(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    left = {r.doc_id: (r.text, r.n_chars) for r in cut.collect()}
+    assert sorted(len(left[i][0]) for i in (1, 2)) == [0, 1 + len(prose(74, 90))] and left[3] == ("", 0)
+    assert all(len(text) == n for text, n in left.values())
+
+
 def test_the_pipeline_runs_from_start_to_end(spark, data_root, tmp_folder):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(150)
     odd = docs.limit(20).withColumn("doc_id", F.lit(None).cast("long")).union(docs.limit(5))

@@ -24,7 +24,7 @@ from voltaic.llm.tokens import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
-PLACES = "length long, first long, uses long, times long, sequence long, offset long"
+PLACES = ("length", "first", "uses", "times", "sequence", "offset")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
@@ -120,7 +120,8 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     counts = {int(length): n for length, n in pieces.groupBy("length").count().collect()}
-    places = F.broadcast(spark.createDataFrame(_places(choose_patterns(counts, size)), PLACES))
+    rows = np.array(_places(choose_patterns(counts, size)), np.int64).reshape(-1, len(PLACES))
+    places = F.broadcast(spark.createDataFrame(pa.table(dict(zip(PLACES, rows.T, strict=True)))))  # an Arrow table needs no Python worker
 
     # Rank within a length, counted in parts so that no length is ranked by one task.
     parts = 64 + sum(counts.values()) // 1_000_000
