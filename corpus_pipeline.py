@@ -31,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once, but for one copy; a null text becomes empty, and all rows stay."""
-    cut = cut_repeats(docs, min_bytes=400, spare_first=True, as_text=True)
+    """Cut passages of 50 words or 400 bytes and more that occur more than once, but for one copy; a null text becomes empty, and all rows stay."""
+    cut = cut_repeats(docs, min_bytes=400, min_words=50, spare_first=True, as_text=True)
     changed = cut.withColumn("text", F.col(quoted(cut.columns[-1]))["kept"]).withColumn("n_chars", F.length("text").cast("long"))
     return changed.select(*map(quoted, docs.columns))
 

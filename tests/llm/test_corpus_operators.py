@@ -176,6 +176,37 @@ def test_one_copy_of_a_repeated_passage_stays(spark):
     assert all(prose(80 + i, 50)[:-9] in left[i] and prose(90 + i, 50)[9:] in left[i] for i in range(5)) and left[7] == "" and left[8] == texts[8]
 
 
+def test_passages_of_fifty_words_are_cut_though_short_in_bytes(spark):
+    draw = random.Random(75)
+    words = [["".join(draw.choice("aeioulnrst") for _ in range(3)) for _ in range(n)] for n in (56, 49)]
+    passage, shorter = map(" ".join, words)
+    texts = [f"{prose(100 + i, 60)} start{i} {p} end{i} {prose(110 + i, 60)}" for i, p in enumerate([passage, passage, "\n".join(words[0]), shorter, shorter])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, docs, "").collect()}
+    cut = [t.replace(" ".join(words[0]) + " ", "").replace("\n".join(words[0]) + " ", "") for t in texts]
+    assert len(passage) < 400 and sorted(left[i] == texts[i] for i in range(3)) == [False, False, True]
+    assert all(left[i] in (texts[i], cut[i]) for i in range(3)) and [left[3], left[4]] == texts[3:]
+
+
+def brute_words(texts, size):
+    """Words outside all strings of ``size`` words that also start elsewhere."""
+    split, seen = [t.split() for t in texts], {}
+    for i, words in enumerate(split):
+        for at in range(len(words) - size + 1):
+            seen.setdefault(tuple(words[at:at + size]), []).append((i, at))
+    gone = {(i, at + k) for places in seen.values() if len(places) > 1 for i, at in places for k in range(size)}
+    return [[w for k, w in enumerate(words) if (i, k) not in gone] for i, words in enumerate(split)]
+
+
+def test_repeated_words_against_brute_force(spark):
+    shared, draw = prose(7, 300, 40).split(), random.Random(10)
+    texts = [" ".join([*prose(120 + i, 30).split(), *shared[a:a + n], *prose(140 + i, 30).split()])
+             for i, (a, n) in enumerate((draw.randrange(200), draw.randint(40, 100)) for _ in range(25))]
+    texts += ["", "la " * 49, "la " * 70, " ".join(shared[:60] * 2)]
+    rows = repeats.cut_repeats(made(spark, texts), min_bytes=100_000, min_words=50).orderBy("doc_id").collect()
+    assert [r.cut_.kept.decode().split() for r in rows] == brute_words(texts, 50)
+
+
 def test_each_task_that_cuts_text_needs_one_python_worker(spark):
     # Made up: the last byte of the first letters is the same, so the cut goes through one of them.
     docs = spark.createDataFrame([(1, "\u00e9" + prose(74, 90)), (2, "\u0129" + prose(74, 90)), (3, None)], "doc_id long, text string")
